@@ -17,12 +17,13 @@ from custvalue.operators.ranking import cut_points, ranked_values, tier_of
 from custvalue.operators.report import share_pct
 from custvalue.plans.workspace import materialize
 
-# Each measure is oriented so that larger is better: recency is negated.
-MEASURES = {
-    "r": -F.col("recency_dt").cast("double"),
-    "f": F.col("frequency").cast("double"),
-    "m": F.try_divide(F.col("monetary_value"), F.col("frequency")),
-}
+def measures() -> dict[str, Column]:
+    """The three measures, oriented so that larger is better (recency is negated)."""
+    return {
+        "r": -F.col("recency_dt").cast("double"),
+        "f": F.col("frequency").cast("double"),
+        "m": F.try_divide(F.col("monetary_value"), F.col("frequency")),
+    }
 
 
 def _finish(base: DataFrame, tier_cols: dict[str, Column], tiers: int) -> DataFrame:
@@ -42,10 +43,10 @@ def _finish(base: DataFrame, tier_cols: dict[str, Column], tiers: int) -> DataFr
 def rfm_tiers(valued: DataFrame, tiers: int = 5) -> DataFrame:
     """Exact quantile tiers of recency, frequency and spend per purchase."""
     base = materialize(
-        valued.select("customer_id", *[expr.alias(f"_{k}") for k, expr in MEASURES.items()])
+        valued.select("customer_id", *[expr.alias(f"_{k}") for k, expr in measures().items()])
     )
     tier_cols = {}
-    for key in MEASURES:
+    for key in measures():
         ranked, n = ranked_values(base, f"_{key}")
         tier_cols[key] = tier_of(F.col(f"_{key}"), cut_points(ranked, n, tiers) if n else [])
     return _finish(base, tier_cols, tiers)
@@ -57,13 +58,13 @@ def rfm_tiers_approx(valued: DataFrame, tiers: int = 5, accuracy: int = 10_000)
     The cut points are one aggregate over the customers, attached as a scalar subquery.
     """
     fractions = [k / tiers for k in range(1, tiers)]
-    base = valued.select("customer_id", *[expr.alias(f"_{k}") for k, expr in MEASURES.items()])
+    base = valued.select("customer_id", *[expr.alias(f"_{k}") for k, expr in measures().items()])
     cuts = base.agg(
         F.struct(
-            *[F.percentile_approx(f"_{k}", fractions, accuracy).alias(k) for k in MEASURES]
+            *[F.percentile_approx(f"_{k}", fractions, accuracy).alias(k) for k in measures()]
         ).alias("q")
     ).scalar()
-    tier_cols = {k: _approx_tier(F.col(f"_{k}"), cuts[k], tiers) for k in MEASURES}
+    tier_cols = {k: _approx_tier(F.col(f"_{k}"), cuts[k], tiers) for k in measures()}
     return _finish(base, tier_cols, tiers)
 
 
