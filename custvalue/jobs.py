@@ -8,9 +8,13 @@ defaults of the shipped model: discount 0.1, run date 2023-03-25 and model ``pre
 
 from __future__ import annotations
 
+import datetime
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custvalue.defaults import AS_OF, PRESET_MODEL_ID
+from custvalue.functions.clv import register_clv_function
 from custvalue.operators import accounts as acc
 from custvalue.operators import lines as ln
 from custvalue.operators import profile as pr
@@ -19,6 +23,11 @@ from custvalue.operators import segments as sg
 from custvalue.operators import stats as st
 from custvalue.operators import tiers as tr
 from custvalue.operators import value as va
+from custvalue.plans import batch_job as bj
+from custvalue.plans import sinks as sk
+from custvalue.plans import snapshots as sn
+from custvalue.plans import stages as stg
+from custvalue.plans import workspace as ws
 from custvalue.sources import purchases as src
 
 
@@ -238,3 +247,100 @@ def rfm_tiers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     v = valued(spark, data_dir)
     return tr.rfm_by_segment(sg.assign_segments(v, preset(spark, data_dir)), tr.rfm_tiers(v))
+
+
+def clv_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CLV SQL function applied with its default discount and with 0.2."""
+    name = register_clv_function(spark)
+    return valued(spark, data_dir).selectExpr(
+        "customer_id",
+        f"{name}(monetary_value, frequency, recency_dt) AS clv_default",
+        f"{name}(monetary_value, frequency, recency_dt, 0.2D) AS clv_discount_20",
+    )
+
+
+# Snapshots ---------------------------------------------------------------------------
+
+MID_YEAR_CUT = datetime.datetime(2011, 7, 1)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sn.segment_migration(_purchases(spark, data_dir), preset(spark, data_dir), MID_YEAR_CUT)
+
+
+def segment_share_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sn.segment_share_by_month_end(
+        _purchases(spark, data_dir), preset(spark, data_dir),
+        datetime.date(2010, 12, 1), datetime.date(2011, 12, 1),
+    )
+
+
+# Whole jobs, sinks and catalog -----------------------------------------------------------
+
+PUBLISH_DATABASE = "customer_value"
+PUBLISH_TABLE = "customer_clv"
+
+
+def run_batch_job(spark: SparkSession, data_dir: str, work: str | None = None) -> bj.JobOutputs:
+    """The batch job over the folder's purchase lines, writing under a fresh work folder in
+    the shared checkpoint area and publishing ``customer_value.customer_clv``."""
+    work = work or ws.scratch_path(spark, "customer_value_batch_job")
+    return bj.run_customer_value_job(
+        spark,
+        src.table_path(data_dir, "purchase_lines"),
+        f"{work}/output",
+        f"{work}/report",
+        PUBLISH_DATABASE,
+        PUBLISH_TABLE,
+        preset(spark, data_dir),
+    )
+
+
+def customer_value_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_batch_job(spark, data_dir).scored(spark)
+
+
+def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_batch_job(spark, data_dir).report(spark)
+
+
+def publish_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = ws.scratch_path(spark, "published_scored")
+    return sk.publish_scored(scored(spark, data_dir), PUBLISH_DATABASE, PUBLISH_TABLE, folder)
+
+
+def audit_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    publish_scored_table(spark, data_dir)
+    return sk.audit_published(spark, PUBLISH_DATABASE, PUBLISH_TABLE)
+
+
+def publish_partitioned_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = ws.scratch_path(spark, "scored_by_segment")
+    return sk.write_partitioned_by_segment(scored(spark, data_dir), folder)
+
+
+def query_named_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers every stage as a view and runs an analyst's query over two of them."""
+    views = stg.register_stages(_purchases(spark, data_dir), preset(spark, data_dir))
+    return stg.query_stage(
+        spark,
+        f"""
+        SELECT s.kc_monetary_value AS cluster_number, count(*) AS customers,
+               round(avg(s.CLV_SQL), 2) AS avg_clv,
+               sum(p.frequency) AS purchases
+        FROM {views['scored_customers']} s
+        JOIN {views['customer_profiles']} p ON p.customer_id = s.customer_id
+        GROUP BY s.kc_monetary_value
+        """,
+    )
+
+
+# The shipped model as a SQL file, for deployments that keep models as reviewed SQL.
+PRESET_MODEL_FILE = os.path.join(os.path.dirname(__file__), "models", "preset_2011.sql")
+
+
+def score_with_model_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the folder's preset model to a SQL file, then scores valued customers with
+    that file (a CASE query over a named view)."""
+    path = stg.export_model_sql(spark, preset(spark, data_dir), ws.scratch_path(spark, "model_sql"))
+    return stg.score_with_sql_file(spark, valued(spark, data_dir), path)

@@ -21,39 +21,51 @@ _VALID = "InvoiceDate IS NOT NULL AND Quantity > 0 AND UnitPrice > 0"
 _EXACT = "CAST(Quantity AS DECIMAL(18,0)) * CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(18,6))"
 _REV = f"CAST({_EXACT} AS DECIMAL(38,4))"
 
-# Profiles of every group (anonymous included) over valid lines.
-_PROFILE_CTE = f"""
-v AS (SELECT CustomerID, InvoiceDate, Quantity, UnitPrice, {_REV} AS rev
-      FROM purchase_lines WHERE {_VALID}),
-agg AS (SELECT CustomerID AS customer_id, count(DISTINCT InvoiceDate) AS frequency,
+def _profile_cte(p: str = "", where: str = "TRUE") -> str:
+    """Profiles of every group (anonymous included) over the valid lines matching ``where``;
+    CTE names carry the prefix ``p``."""
+    return f"""
+{p}v AS (SELECT CustomerID, InvoiceDate, Quantity, UnitPrice, {_REV} AS rev
+      FROM purchase_lines WHERE {_VALID} AND ({where})),
+{p}agg AS (SELECT CustomerID AS customer_id, count(DISTINCT InvoiceDate) AS frequency,
                sum(rev) AS s, count(*) AS n, sum(Quantity) AS items,
                min(InvoiceDate) AS dt_first_Invoice, max(InvoiceDate) AS dt_last_Invoice
-        FROM v GROUP BY CustomerID),
-prof AS (SELECT customer_id, CAST(frequency AS BIGINT) AS frequency,
+        FROM {p}v GROUP BY CustomerID),
+{p}prof AS (SELECT customer_id, CAST(frequency AS BIGINT) AS frequency,
                 CAST(date_diff('day', CAST(dt_last_Invoice AS DATE), {_AS_OF}) AS INTEGER)
                     AS recency_now,
                 CAST(round(s, 2) AS DOUBLE) AS monetary_value,
                 {_half_up("CAST(s AS DOUBLE) / n")} AS avg_revenue,
                 dt_first_Invoice, dt_last_Invoice
-         FROM agg)"""
+         FROM {p}agg)"""
+
 
 _CLV = "(({m}) / ({f})) * (1.0 - (CAST(({r}) AS DOUBLE) + 1.0) / 365.0) / (1.0 + ({d}))"
 
-_VALUED_CTE = _PROFILE_CTE + f""",
-anchor AS (SELECT max(dt_last_Invoice) AS dt_current_date FROM prof),
-withr AS (SELECT prof.*, CAST(date_diff('day', CAST(dt_last_Invoice AS DATE),
+
+def _valued_cte(p: str = "", where: str = "TRUE") -> str:
+    """Valued customers (``{p}valued_out``) with the anchor taken over every group."""
+    clv = _half_up(_CLV.format(m="monetary_value", f="frequency", r="recency_dt",
+                               d="CAST(0.1 AS DOUBLE)"))
+    return _profile_cte(p, where) + f""",
+{p}anchor AS (SELECT max(dt_last_Invoice) AS dt_current_date FROM {p}prof),
+{p}withr AS (SELECT {p}prof.*, CAST(date_diff('day', CAST(dt_last_Invoice AS DATE),
                                         CAST(dt_current_date AS DATE)) AS FLOAT) AS recency_dt
-          FROM prof, anchor),
-valued AS (SELECT *, {_half_up(_CLV.format(m="monetary_value", f="frequency", r="recency_dt", d="CAST(0.1 AS DOUBLE)"))} AS CLV_SQL
-           FROM withr
+          FROM {p}prof, {p}anchor),
+{p}valued AS (SELECT *, {clv} AS CLV_SQL
+           FROM {p}withr
            WHERE customer_id IS NOT NULL AND frequency > 0 AND monetary_value > 0),
-valued_out AS (SELECT customer_id, frequency, recency_now, monetary_value, avg_revenue,
+{p}valued_out AS (SELECT customer_id, frequency, recency_now, monetary_value, avg_revenue,
                       dt_first_Invoice, dt_last_Invoice, recency_dt, CLV_SQL,
                       CAST(CLV_SQL AS FLOAT) AS CLV_UDF
-               FROM valued)"""
+               FROM {p}valued)"""
 
-_FEATURES_CTE = """
-feats AS (SELECT customer_id,
+
+def _features_cte(p: str = "") -> str:
+    """Rule evaluation by joining unpivoted features to the rule table; ``{p}scored`` holds
+    the preset model's label."""
+    return f"""
+{p}feats AS (SELECT customer_id,
                  CAST(frequency AS DOUBLE) AS frequency, CAST(recency_dt AS DOUBLE) AS recency_dt,
                  CAST(CLV_SQL AS DOUBLE) AS clv_sql, CAST(avg_revenue AS DOUBLE) AS avg_revenue,
                  CAST(year(dt_first_Invoice) AS DOUBLE) AS first_year,
@@ -62,36 +74,43 @@ feats AS (SELECT customer_id,
                  CAST(dayofyear(dt_first_Invoice) AS DOUBLE) AS first_doy,
                  CAST(month(dt_last_Invoice) AS DOUBLE) AS last_month,
                  CAST(dayofyear(dt_last_Invoice) AS DOUBLE) AS last_doy
-          FROM valued_out),
-long AS (SELECT customer_id, feature, value FROM feats
+          FROM {p}valued_out),
+{p}long AS (SELECT customer_id, feature, value FROM {p}feats
          UNPIVOT INCLUDE NULLS (value FOR feature IN (frequency, recency_dt, clv_sql, avg_revenue,
              first_year, first_month, first_day, first_doy, last_month, last_doy))),
-rules AS (SELECT * FROM segment_rules),
-rule_list AS (SELECT model_id, rule_order, min(segment) AS segment FROM rules
+{p}rules AS (SELECT * FROM segment_rules),
+{p}rule_list AS (SELECT model_id, rule_order, min(segment) AS segment FROM {p}rules
               GROUP BY model_id, rule_order),
-cond AS (SELECT l.customer_id, r.model_id, r.rule_order, r.feature,
+{p}cond AS (SELECT l.customer_id, r.model_id, r.rule_order, r.feature,
                 bool_or(l.value IS NOT NULL
                         AND (r.lower_bound IS NULL OR CASE WHEN coalesce(r.lower_closed, false)
                              THEN l.value >= r.lower_bound ELSE l.value > r.lower_bound END)
                         AND (r.upper_bound IS NULL OR CASE WHEN coalesce(r.upper_closed, false)
                              THEN l.value <= r.upper_bound ELSE l.value < r.upper_bound END))
                 OR (bool_or(l.value IS NULL) AND bool_or(r.accepts_null)) AS holds
-         FROM long l JOIN rules r ON l.feature = r.feature
+         FROM {p}long l JOIN {p}rules r ON l.feature = r.feature
          GROUP BY l.customer_id, r.model_id, r.rule_order, r.feature),
-rule_holds AS (SELECT c.customer_id, rl.model_id, rl.rule_order, rl.segment,
+{p}rule_holds AS (SELECT c.customer_id, rl.model_id, rl.rule_order, rl.segment,
                       coalesce(bool_and(cd.holds), true) AS holds
-               FROM (SELECT customer_id FROM valued_out) c CROSS JOIN rule_list rl
-               LEFT JOIN cond cd ON cd.customer_id = c.customer_id
+               FROM (SELECT customer_id FROM {p}valued_out) c CROSS JOIN {p}rule_list rl
+               LEFT JOIN {p}cond cd ON cd.customer_id = c.customer_id
                    AND cd.model_id = rl.model_id AND cd.rule_order = rl.rule_order
                GROUP BY c.customer_id, rl.model_id, rl.rule_order, rl.segment),
-labels AS (SELECT customer_id, model_id, CAST(arg_min(segment, rule_order) AS INTEGER) AS segment,
+{p}labels AS (SELECT customer_id, model_id, CAST(arg_min(segment, rule_order) AS INTEGER) AS segment,
                   min(rule_order) AS first_order
-           FROM rule_holds WHERE holds GROUP BY customer_id, model_id),
-scored AS (SELECT valued_out.*, CAST(lb.segment AS INTEGER) AS kc_monetary_value
-           FROM valued_out LEFT JOIN labels lb
-             ON lb.customer_id = valued_out.customer_id AND lb.model_id = 'preset_2011')"""
+           FROM {p}rule_holds WHERE holds GROUP BY customer_id, model_id),
+{p}scored AS (SELECT {p}valued_out.*, CAST(lb.segment AS INTEGER) AS kc_monetary_value
+           FROM {p}valued_out LEFT JOIN {p}labels lb
+             ON lb.customer_id = {p}valued_out.customer_id AND lb.model_id = 'preset_2011')"""
+
 
-_SCORED_CTE = _VALUED_CTE + "," + _FEATURES_CTE
+def _scored_cte(p: str = "", where: str = "TRUE") -> str:
+    return _valued_cte(p, where) + "," + _features_cte(p)
+
+
+_PROFILE_CTE = _profile_cte()
+_VALUED_CTE = _valued_cte()
+_SCORED_CTE = _scored_cte()
 
 VALID_PURCHASE_LINES_SQL = f"SELECT * FROM purchase_lines WHERE {_VALID}"
 
@@ -381,3 +400,54 @@ s AS (SELECT column_name, CAST(count(x) AS DOUBLE) AS "count", avg(x) AS mean,
 SELECT column_name, statistic, value FROM s
 UNPIVOT INCLUDE NULLS (value FOR statistic IN ("count", mean, stddev, "min", q1 AS '25%',
                                                q2 AS '50%', q3 AS '75%', "max"))"""
+
+CLV_FUNCTION_SQL = f"""
+WITH {_VALUED_CTE}
+SELECT customer_id, CAST(CLV_SQL AS FLOAT) AS clv_default,
+       CAST({_half_up(_CLV.format(m="monetary_value", f="frequency", r="recency_dt",
+                                  d="CAST(0.2 AS DOUBLE)"))} AS FLOAT) AS clv_discount_20
+FROM valued_out"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH {_scored_cte("b_", "InvoiceDate < TIMESTAMP '2011-07-01 00:00:00'")},
+{_scored_cte("a_")}
+SELECT coalesce(b.customer_id, a.customer_id) AS customer_id,
+       b.kc_monetary_value AS segment_before, a.kc_monetary_value AS segment_after,
+       b.kc_monetary_value IS DISTINCT FROM a.kc_monetary_value AS changed
+FROM b_scored b FULL OUTER JOIN a_scored a ON a.customer_id = b.customer_id"""
+
+
+def _month_end_sql() -> str:
+    months = [(2010, 12)] + [(2011, m) for m in range(1, 13)]
+    ctes, parts = [], []
+    for i, (y, m) in enumerate(months):
+        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
+        p = f"m{i}_"
+        ctes.append(_scored_cte(p, f"InvoiceDate < TIMESTAMP '{ny:04d}-{nm:02d}-01 00:00:00'"))
+        parts.append(
+            f"SELECT DATE '{y:04d}-{m:02d}-01' AS snapshot_month, kc_monetary_value AS cluster_number,"
+            f" count(*) AS customers FROM {p}scored GROUP BY kc_monetary_value"
+        )
+    return (
+        "WITH " + ",\n".join(ctes) + ",\nc AS (" + "\nUNION ALL\n".join(parts) + ")\n"
+        "SELECT snapshot_month, cluster_number, customers, "
+        + _half_up("customers * 100.0 / sum(customers) OVER (PARTITION BY snapshot_month)")
+        + " AS percent_of_customers FROM c"
+    )
+
+
+SEGMENT_SHARE_BY_MONTH_END_SQL = _month_end_sql()
+
+_SCORED_TYPES = (
+    ("customer_id", "bigint"), ("frequency", "bigint"), ("recency_now", "int"),
+    ("monetary_value", "double"), ("avg_revenue", "double"),
+    ("dt_first_Invoice", "timestamp_ntz"), ("dt_last_Invoice", "timestamp_ntz"),
+    ("recency_dt", "float"), ("CLV_SQL", "double"), ("CLV_UDF", "float"),
+    ("kc_monetary_value", "int"),
+)
+
+AUDIT_PUBLISHED_TABLE_SQL = f"WITH {_SCORED_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{name}' AS column_name, '{dtype}' AS data_type, "
+    f"count({name}) AS non_null FROM scored"
+    for i, (name, dtype) in enumerate(_SCORED_TYPES)
+)

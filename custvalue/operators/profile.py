@@ -62,9 +62,10 @@ def profile_aggregates(lines: DataFrame) -> DataFrame:
     )
 
 
-def finish_profile(aggregates: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Turn profile aggregates into the published profile columns."""
+def finish_profile(aggregates: DataFrame, as_of=AS_OF, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Turn profile aggregates into the published profile columns (after any ``keys``)."""
     return aggregates.select(
+        *keys,
         "customer_id",
         F.col("frequency").cast("bigint").alias("frequency"),
         recency_days("dt_last_Invoice", as_of).alias("recency_now"),

@@ -53,7 +53,7 @@ def with_recency_at_anchor(profile: DataFrame, anchor: Column | None = None) ->
 def recency_at_anchor(lines: DataFrame) -> DataFrame:
     """Per profile group (anonymous included): last purchase, anchor and days between."""
     profile = customer_profile(lines)
-    anchor = anchor_of(profile)
+    anchor = anchor_from_lines(lines)
     return profile.select(
         "customer_id",
         "dt_last_Invoice",
@@ -99,11 +99,20 @@ def value_profiles(
     )
 
 
+def anchor_from_lines(lines: DataFrame) -> Column:
+    """The anchor as a scalar Column computed straight from the lines.
+
+    Equal to the maximum over the profile, but planned as a partial max per task with no
+    shuffle, while the profile itself can skip anonymous lines entirely.
+    """
+    return anchor_date(lines).scalar()
+
+
 def value_customers(
     lines: DataFrame, as_of=AS_OF, discount: float = DISCOUNT, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """Valued customers with recency to the anchor and CLV, in no particular order."""
-    return value_profiles(customer_profile(lines, as_of), discount, horizon)
+    return value_profiles(customer_profile(lines, as_of), discount, horizon, anchor_from_lines(lines))
 
 
 def order_customers(valued: DataFrame) -> DataFrame:

@@ -49,6 +49,17 @@ CASES = {
                                   sql.SEGMENT_REPORT_BY_COUNTRY_SQL),
     "rfm_tiers": (jobs.rfm_tiers, sql.RFM_TIERS_SQL),
     "rfm_by_segment": (jobs.rfm_by_segment, sql.RFM_BY_SEGMENT_SQL),
+    "clv_function": (jobs.clv_function, sql.CLV_FUNCTION_SQL),
+    "segment_migration": (jobs.segment_migration, sql.SEGMENT_MIGRATION_SQL),
+    "segment_share_by_month_end": (jobs.segment_share_by_month_end,
+                                   sql.SEGMENT_SHARE_BY_MONTH_END_SQL),
+    "customer_value_batch_job": (jobs.customer_value_batch_job, sql.ASSIGN_SEGMENTS_SQL),
+    "segment_report_job": (jobs.segment_report_job, sql.SEGMENT_REPORT_SQL),
+    "publish_scored_table": (jobs.publish_scored_table, sql.ASSIGN_SEGMENTS_SQL),
+    "audit_published_table": (jobs.audit_published_table, sql.AUDIT_PUBLISHED_TABLE_SQL),
+    "publish_partitioned_by_segment": (jobs.publish_partitioned_by_segment,
+                                       sql.ASSIGN_SEGMENTS_SQL),
+    "score_with_model_file": (jobs.score_with_model_file, sql.ASSIGN_SEGMENTS_SQL),
 }
 
 
