@@ -28,6 +28,7 @@ from custvalue.plans import sinks as sk
 from custvalue.plans import snapshots as sn
 from custvalue.plans import stages as stg
 from custvalue.plans import workspace as ws
+from custvalue.sources import feed as fd
 from custvalue.sources import purchases as src
 
 
@@ -344,3 +345,30 @@ def score_with_model_file(spark: SparkSession, data_dir: str) -> DataFrame:
     that file (a CASE query over a named view)."""
     path = stg.export_model_sql(spark, preset(spark, data_dir), ws.scratch_path(spark, "model_sql"))
     return stg.score_with_sql_file(spark, valued(spark, data_dir), path)
+
+
+# Purchase feed -----------------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.read_feed(spark, src.table_path(data_dir, "purchase_feed"))
+
+
+def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.quarantine_feed_messages(_feed(spark, data_dir))
+
+
+def feed_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.feed_redelivery_audit(_feed(spark, data_dir))
+
+
+def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.feed_late_arrivals(fd.feed_lines(_feed(spark, data_dir)))
+
+
+def customer_value_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store lines and web-feed lines valued together as one purchase history."""
+    columns = src.PURCHASE_COLUMNS
+    store = _purchases(spark, data_dir).select(*columns)
+    web = fd.feed_lines(_feed(spark, data_dir)).select(*columns)
+    lines = store.unionByName(web)
+    return sg.assign_segments(va.value_customers(lines, AS_OF), preset(spark, data_dir))

@@ -16,6 +16,14 @@ def _half_up(x: str, places: int = 2) -> str:
     return f"CAST(round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38,18)), {places}) AS DOUBLE)"
 
 
+def _ratio_cents(num: str, den: str, scale: int = 0) -> str:
+    """``num / den`` rounded half up (away from zero) to cents, exactly: ``num`` is a
+    decimal with ``scale`` places, ``den`` a positive integer; integer arithmetic only."""
+    units = f"CAST(({num}) * {10 ** scale} AS HUGEINT) * 100"
+    d = f"CAST(({den}) AS HUGEINT) * {10 ** scale}"
+    return (f"CAST(sign({units}) * ((2 * abs({units}) + {d}) // (2 * {d})) AS DOUBLE) / 100.0")
+
+
 _AS_OF = "DATE '2023-03-25'"
 _VALID = "InvoiceDate IS NOT NULL AND Quantity > 0 AND UnitPrice > 0"
 _EXACT = "CAST(Quantity AS DECIMAL(18,0)) * CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(18,6))"
@@ -35,7 +43,7 @@ def _profile_cte(p: str = "", where: str = "TRUE") -> str:
                 CAST(date_diff('day', CAST(dt_last_Invoice AS DATE), {_AS_OF}) AS INTEGER)
                     AS recency_now,
                 CAST(round(s, 2) AS DOUBLE) AS monetary_value,
-                {_half_up("CAST(s AS DOUBLE) / n")} AS avg_revenue,
+                {_ratio_cents("s", "n", 4)} AS avg_revenue,
                 dt_first_Invoice, dt_last_Invoice
          FROM {p}agg)"""
 
@@ -148,7 +156,7 @@ CUSTOMER_PURCHASE_SPAN_SQL = (
 
 CUSTOMER_ITEM_STATS_SQL = f"""
 WITH {_PROFILE_CTE}
-SELECT customer_id, {_half_up("CAST(items AS DOUBLE) / n")} AS avg_items,
+SELECT customer_id, {_ratio_cents("items", "n")} AS avg_items,
        CAST(items AS BIGINT) AS total_items
 FROM agg"""
 
@@ -220,9 +228,10 @@ x AS (SELECT v.CLV_SQL, a.acquisition_cost,
       FROM valued_out v LEFT JOIN customer_accounts a ON a.CustomerID = v.customer_id)
 SELECT channel, count(*) AS customers,
        CAST(round(sum(CAST(CLV_SQL AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_clv,
-       {_half_up("CAST(sum(CAST(CLV_SQL AS DECIMAL(18,2))) AS DOUBLE) / count(*)")} AS avg_clv,
-       {_half_up("avg(CAST(CAST(acquisition_cost AS VARCHAR) AS DECIMAL(24,6)))")}
-           AS avg_acquisition_cost
+       {_ratio_cents("sum(CAST(CLV_SQL AS DECIMAL(18,2)))", "count(*)", 2)} AS avg_clv,
+       CASE WHEN count(acquisition_cost) > 0 THEN
+         {_ratio_cents("sum(CAST(CAST(acquisition_cost AS VARCHAR) AS DECIMAL(24,6)))",
+                       "count(acquisition_cost)", 6)} END AS avg_acquisition_cost
 FROM x GROUP BY channel"""
 
 LINES_WITHOUT_ACCOUNT_SQL = f"""
@@ -290,10 +299,14 @@ _SEGMENT_AGG = """
 seg AS (SELECT kc_monetary_value AS cluster_number, count(DISTINCT customer_id) AS customer_count,
                CAST(sum(CAST(CLV_SQL AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_clv,
                CAST(sum(CAST(monetary_value AS DECIMAL(18,2))) AS DOUBLE) / count(*)
-                   AS avg_monetary_value
+                   AS avg_monetary_value,
+               sum(CAST(CLV_SQL AS DECIMAL(18,2))) AS clv_sum,
+               sum(CAST(monetary_value AS DECIMAL(18,2))) AS monetary_sum, count(*) AS n
         FROM scored GROUP BY kc_monetary_value)"""
 
-SEGMENT_STATS_SQL = f"WITH {_SCORED_CTE}, {_SEGMENT_AGG} SELECT * FROM seg"
+SEGMENT_STATS_SQL = f"""
+WITH {_SCORED_CTE}, {_SEGMENT_AGG}
+SELECT cluster_number, customer_count, avg_clv, avg_monetary_value FROM seg"""
 
 SEGMENT_COUNTS_SQL = f"""
 WITH {_SCORED_CTE}
@@ -304,10 +317,10 @@ FROM scored GROUP BY kc_monetary_value"""
 SEGMENT_REPORT_SQL = f"""
 WITH {_SCORED_CTE}, {_SEGMENT_AGG},
 r AS (SELECT cluster_number,
-             {_half_up("customer_count * 100.0 / (SELECT sum(customer_count) FROM seg)")}
+             {_ratio_cents("customer_count * 100", "(SELECT sum(customer_count) FROM seg)")}
                  AS percent_of_customers,
-             {_half_up("avg_clv")} AS avg_clv,
-             {_half_up("avg_monetary_value")} AS avg_monetary_value
+             {_ratio_cents("clv_sum", "n", 2)} AS avg_clv,
+             {_ratio_cents("monetary_sum", "n", 2)} AS avg_monetary_value
       FROM seg)
 SELECT * FROM r ORDER BY avg_clv DESC, cluster_number"""
 
@@ -316,14 +329,15 @@ WITH {_SCORED_CTE},
 j AS (SELECT s.*, coalesce(a.Country, 'UNKNOWN') AS country
       FROM scored s LEFT JOIN customer_accounts a ON a.CustomerID = s.customer_id),
 g AS (SELECT country, kc_monetary_value AS cluster_number, count(*) AS customers,
-             CAST(sum(CAST(CLV_SQL AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS c,
-             CAST(sum(CAST(monetary_value AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS m
-      FROM j GROUP BY country, kc_monetary_value)
+             sum(CAST(CLV_SQL AS DECIMAL(18,2))) AS c,
+             sum(CAST(monetary_value AS DECIMAL(18,2))) AS m
+      FROM j GROUP BY country, kc_monetary_value),
+t AS (SELECT *, sum(customers) OVER (PARTITION BY country) AS country_total FROM g)
 SELECT country, cluster_number, customers,
-       {_half_up("customers * 100.0 / sum(customers) OVER (PARTITION BY country)")}
-           AS percent_of_country,
-       {_half_up("c")} AS avg_clv, {_half_up("m")} AS avg_monetary_value
-FROM g"""
+       {_ratio_cents("customers * 100", "country_total")} AS percent_of_country,
+       {_ratio_cents("c", "customers", 2)} AS avg_clv,
+       {_ratio_cents("m", "customers", 2)} AS avg_monetary_value
+FROM t"""
 
 _TIERS_CTE = """
 base AS (SELECT customer_id, -CAST(recency_dt AS DOUBLE) AS r, CAST(frequency AS DOUBLE) AS f,
@@ -347,11 +361,11 @@ RFM_TIERS_SQL = f"WITH {_VALUED_CTE}, {_TIERS_CTE} SELECT * FROM coded"
 RFM_BY_SEGMENT_SQL = f"""
 WITH {_SCORED_CTE}, {_TIERS_CTE},
 g AS (SELECT s.kc_monetary_value AS cluster_number, c.rfm_code, count(*) AS customers
-      FROM scored s JOIN coded c USING (customer_id) GROUP BY 1, 2)
+      FROM scored s JOIN coded c USING (customer_id) GROUP BY 1, 2),
+t AS (SELECT *, sum(customers) OVER (PARTITION BY cluster_number) AS seg_total FROM g)
 SELECT cluster_number, rfm_code, customers,
-       {_half_up("customers * 100.0 / sum(customers) OVER (PARTITION BY cluster_number)")}
-           AS share_of_segment
-FROM g"""
+       {_ratio_cents("customers * 100", "seg_total")} AS share_of_segment
+FROM t"""
 
 SEGMENT_RULES_VALIDATION_SQL = """
 WITH r AS (SELECT * FROM segment_rules),
@@ -431,8 +445,9 @@ def _month_end_sql() -> str:
     return (
         "WITH " + ",\n".join(ctes) + ",\nc AS (" + "\nUNION ALL\n".join(parts) + ")\n"
         "SELECT snapshot_month, cluster_number, customers, "
-        + _half_up("customers * 100.0 / sum(customers) OVER (PARTITION BY snapshot_month)")
-        + " AS percent_of_customers FROM c"
+        + _ratio_cents("customers * 100", "total")
+        + " AS percent_of_customers FROM (SELECT *, sum(customers) OVER "
+        "(PARTITION BY snapshot_month) AS total FROM c)"
     )
 
 
@@ -451,3 +466,88 @@ AUDIT_PUBLISHED_TABLE_SQL = f"WITH {_SCORED_CTE}\n" + "\nUNION ALL\n".join(
     f"count({name}) AS non_null FROM scored"
     for i, (name, dtype) in enumerate(_SCORED_TYPES)
 )
+
+# Purchase feed: the first copy of each event, and a payload check written with DuckDB's
+# JSON functions.
+_FEED_CTE = r"""
+first AS (SELECT event_id, payload, arrived_at FROM
+            (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, shard, seq) AS k
+             FROM purchase_feed)
+          WHERE k = 1),
+typed AS (SELECT *,
+            payload IS NULL OR regexp_replace(payload, '^\s+|\s+$', '', 'g') = '' AS is_missing,
+            coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false)
+                AS is_object,
+            CASE WHEN CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT'
+                 THEN payload END AS j
+          FROM first),
+fields AS (SELECT *,
+            json_type(j, '$.InvoiceNo') AS t_inv, json_type(j, '$.StockCode') AS t_stock,
+            json_type(j, '$.Quantity') AS t_qty, json_extract_string(j, '$.Quantity') AS s_qty,
+            json_type(j, '$.UnitPrice') AS t_price, json_type(j, '$.InvoiceDate') AS t_date,
+            json_extract_string(j, '$.InvoiceDate') AS s_date
+          FROM typed),
+dated AS (SELECT *,
+            CASE WHEN t_date = 'VARCHAR' AND regexp_full_match(s_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+                   THEN try_strptime(s_date, '%Y-%m-%dT%H:%M:%S')
+                 WHEN t_date = 'VARCHAR' AND regexp_full_match(s_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                   THEN try_strptime(s_date, '%Y-%m-%d %H:%M:%S')
+                 WHEN t_date = 'VARCHAR' AND regexp_full_match(s_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+                   THEN try_strptime(s_date, '%d/%m/%Y %H:%M') END AS ts
+          FROM fields),
+checked AS (SELECT *,
+              CASE WHEN is_missing THEN 'missing'
+                   WHEN NOT is_object THEN 'unparseable'
+                   WHEN NOT (coalesce(t_inv = 'VARCHAR', false) AND coalesce(t_stock = 'VARCHAR', false)
+                             AND (coalesce(t_qty IN ('BIGINT', 'UBIGINT'), false)
+                                  OR (coalesce(t_qty = 'VARCHAR', false)
+                                      AND regexp_full_match(s_qty, '[+-]?\d{1,18}')))
+                             AND coalesce(t_price IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
+                             AND ts IS NOT NULL) THEN 'invalid_field' END AS reason
+            FROM dated),
+feed_good AS (SELECT event_id,
+                json_extract_string(j, '$.InvoiceNo') AS InvoiceNo,
+                json_extract_string(j, '$.StockCode') AS StockCode,
+                json_extract_string(j, '$.Description') AS Description,
+                CAST(s_qty AS BIGINT) AS Quantity,
+                CAST(ts AS TIMESTAMP) AS InvoiceDate,
+                CAST(json_extract(j, '$.UnitPrice') AS DOUBLE) AS UnitPrice,
+                TRY_CAST(json_extract_string(j, '$.CustomerID') AS BIGINT) AS CustomerID,
+                json_extract_string(j, '$.Country') AS Country,
+                arrived_at
+              FROM checked WHERE reason IS NULL)"""
+
+QUARANTINE_FEED_MESSAGES_SQL = f"""
+WITH {_FEED_CTE}
+SELECT event_id, reason, payload, arrived_at FROM checked WHERE reason IS NOT NULL"""
+
+INGEST_PURCHASE_FEED_SQL = f"WITH {_FEED_CTE} SELECT * FROM feed_good"
+
+FEED_REDELIVERY_AUDIT_SQL = """
+WITH r AS (SELECT shard, event_id,
+                  row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, shard, seq) > 1
+                      AS redundant
+           FROM purchase_feed)
+SELECT shard, count(*) AS messages, count(*) FILTER (WHERE redundant) AS redundant_copies,
+       count(DISTINCT event_id) AS distinct_events
+FROM r GROUP BY shard"""
+
+FEED_LATE_ARRIVALS_SQL = f"""
+WITH {_FEED_CTE},
+d AS (SELECT arrived_at, epoch_us(arrived_at) - epoch_us(InvoiceDate) AS us FROM feed_good)
+SELECT CAST(arrived_at AS DATE) AS arrival_date, count(*) AS messages,
+       count(*) FILTER (WHERE us > 86400000000) AS late_messages,
+       max(us / 3600000000.0) AS max_delay_hours
+FROM d GROUP BY 1"""
+
+
+def _all_channels_sql() -> str:
+    union = (
+        "all_lines AS (SELECT CustomerID, InvoiceDate, Quantity, UnitPrice FROM purchase_lines "
+        "UNION ALL SELECT CustomerID, InvoiceDate, Quantity, UnitPrice FROM feed_good)"
+    )
+    scored = _scored_cte().replace("FROM purchase_lines WHERE", "FROM all_lines WHERE")
+    return f"WITH {_FEED_CTE},\n{union},\n{scored}\nSELECT * FROM scored"
+
+
+CUSTOMER_VALUE_ALL_CHANNELS_SQL = _all_channels_sql()

@@ -60,6 +60,11 @@ CASES = {
     "publish_partitioned_by_segment": (jobs.publish_partitioned_by_segment,
                                        sql.ASSIGN_SEGMENTS_SQL),
     "score_with_model_file": (jobs.score_with_model_file, sql.ASSIGN_SEGMENTS_SQL),
+    "quarantine_feed_messages": (jobs.quarantine_feed_messages, sql.QUARANTINE_FEED_MESSAGES_SQL),
+    "feed_redelivery_audit": (jobs.feed_redelivery_audit, sql.FEED_REDELIVERY_AUDIT_SQL),
+    "feed_late_arrivals": (jobs.feed_late_arrivals, sql.FEED_LATE_ARRIVALS_SQL),
+    "customer_value_all_channels": (jobs.customer_value_all_channels,
+                                    sql.CUSTOMER_VALUE_ALL_CHANNELS_SQL),
 }
 
 
