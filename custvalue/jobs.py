@@ -12,6 +12,7 @@ import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custvalue.defaults import AS_OF, PRESET_MODEL_ID
 from custvalue.functions.clv import register_clv_function
@@ -28,7 +29,11 @@ from custvalue.plans import sinks as sk
 from custvalue.plans import snapshots as sn
 from custvalue.plans import stages as stg
 from custvalue.plans import workspace as ws
+from custvalue.plans.versioned import VersionedTable
 from custvalue.sources import feed as fd
+from custvalue.streaming import feed as sf
+from custvalue.streaming import purchases as sp
+from custvalue.streaming.profile_store import STREAM_PROFILE_COLUMNS, ProfileStore
 from custvalue.sources import purchases as src
 
 
@@ -372,3 +377,69 @@ def customer_value_all_channels(spark: SparkSession, data_dir: str) -> DataFrame
     web = fd.feed_lines(_feed(spark, data_dir)).select(*columns)
     lines = store.unionByName(web)
     return sg.assign_segments(va.value_customers(lines, AS_OF), preset(spark, data_dir))
+
+
+# Streams over landed lines -----------------------------------------------------------
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.read_line_stream(spark, data_dir, glob="purchase_lines.parquet", files_per_trigger=1)
+
+
+def _streamed_store(spark: SparkSession, data_dir: str) -> ProfileStore:
+    work = ws.scratch_path(spark, "stream_customer_profiles")
+    store = ProfileStore(spark, f"{work}/store")
+    return sp.stream_customer_profiles(_line_stream(spark, data_dir), store, f"{work}/checkpoint")
+
+
+def stream_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.stream_profiles_table(_streamed_store(spark, data_dir))
+
+
+def stream_snapshot_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.score_snapshot(_streamed_store(spark, data_dir), preset(spark, data_dir))
+
+
+def stream_valid_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = ws.scratch_path(spark, "stream_valid_line_counts")
+    return sp.stream_valid_line_counts(
+        _line_stream(spark, data_dir), VersionedTable(spark, f"{work}/counts"), f"{work}/checkpoint"
+    )
+
+
+def stream_data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = ws.scratch_path(spark, "stream_data_freshness")
+    return sp.stream_data_freshness(
+        _line_stream(spark, data_dir), VersionedTable(spark, f"{work}/freshness"),
+        f"{work}/checkpoint",
+    )
+
+
+def upsert_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges every landing day into an empty store, then merges the last day again to
+    show that a repeated batch changes nothing."""
+    store = ProfileStore(spark, ws.scratch_path(spark, "upsert_customer_profiles"))
+    lines = _lines(spark, data_dir)
+    sp.upsert_daily_batches(store, lines)
+    last_day = lines.agg(F.max(F.to_date("ingested_at"))).scalar()
+    sp.upsert_daily_batches(store, lines.where(F.to_date("ingested_at") == last_day))
+    return store.profiles_now().select(*STREAM_PROFILE_COLUMNS)
+
+
+# Streams over the purchase feed ------------------------------------------------------
+
+def _ingested_feed(spark: SparkSession, data_dir: str, with_profiles: bool = False):
+    work = ws.scratch_path(spark, "ingest_purchase_feed")
+    stream = sf.read_feed_stream(spark, data_dir, glob="purchase_feed.parquet", files_per_trigger=1)
+    profiles = ProfileStore(spark, f"{work}/profiles") if with_profiles else None
+    feed = sf.ingest_feed(stream, sf.FeedStore(spark, f"{work}/feed"), f"{work}/checkpoint", profiles)
+    return feed, profiles
+
+
+def ingest_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed, _ = _ingested_feed(spark, data_dir)
+    return feed.lines()
+
+
+def stream_feed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, profiles = _ingested_feed(spark, data_dir, with_profiles=True)
+    return sp.stream_profiles_table(profiles)

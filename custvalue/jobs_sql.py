@@ -551,3 +551,28 @@ def _all_channels_sql() -> str:
 
 
 CUSTOMER_VALUE_ALL_CHANNELS_SQL = _all_channels_sql()
+
+_STREAM_PROFILE = """
+SELECT customer_id, frequency, monetary_value, avg_revenue, dt_first_Invoice, dt_last_Invoice
+FROM prof"""
+
+STREAM_CUSTOMER_PROFILES_SQL = f"WITH {_PROFILE_CTE} {_STREAM_PROFILE}"
+
+STREAM_VALID_LINE_COUNTS_SQL = """
+SELECT CASE WHEN InvoiceDate IS NULL THEN 'missing_date'
+            WHEN Quantity IS NULL OR Quantity <= 0 THEN 'bad_quantity'
+            WHEN UnitPrice IS NULL OR UnitPrice <= 0 THEN 'bad_price'
+            ELSE 'valid' END AS reason, count(*) AS lines
+FROM purchase_lines GROUP BY 1"""
+
+STREAM_DATA_FRESHNESS_SQL = f"""
+SELECT max(CAST(InvoiceDate AS DATE)) AS latest_purchase_date,
+       max(InvoiceDate) FILTER (WHERE {_VALID}) AS dt_current_date,
+       count(*) AS lines_seen
+FROM purchase_lines"""
+
+STREAM_FEED_PROFILES_SQL = (
+    f"WITH {_FEED_CTE},\n"
+    + _profile_cte().replace("FROM purchase_lines WHERE", "FROM feed_good WHERE")
+    + _STREAM_PROFILE
+)

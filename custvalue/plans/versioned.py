@@ -39,9 +39,16 @@ class VersionedTable:
         version = self.current_version()
         return None if version is None else self.spark.read.parquet(self._version_path(version))
 
-    def commit(self, df: DataFrame, note: str = "") -> int:
-        """Write ``df`` as the next version and make it current; returns the version."""
-        version = (self.current_version() or 0) + 1
+    def next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
+    def commit(self, df: DataFrame, note: str = "", version: int | None = None) -> int:
+        """Write ``df`` as the next version and make it current; returns the version.
+
+        Appending the log row is the commit point: companion tables written under the same
+        version number before it become visible together with it.
+        """
+        version = self.next_version() if version is None else version
         df.write.mode("overwrite").parquet(self._version_path(version))
         self.spark.createDataFrame(
             [(version, note)], "version INT, note STRING"

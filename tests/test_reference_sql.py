@@ -65,6 +65,13 @@ CASES = {
     "feed_late_arrivals": (jobs.feed_late_arrivals, sql.FEED_LATE_ARRIVALS_SQL),
     "customer_value_all_channels": (jobs.customer_value_all_channels,
                                     sql.CUSTOMER_VALUE_ALL_CHANNELS_SQL),
+    "stream_customer_profiles": (jobs.stream_customer_profiles, sql.STREAM_CUSTOMER_PROFILES_SQL),
+    "stream_snapshot_scoring": (jobs.stream_snapshot_scoring, sql.ASSIGN_SEGMENTS_SQL),
+    "stream_valid_line_counts": (jobs.stream_valid_line_counts, sql.STREAM_VALID_LINE_COUNTS_SQL),
+    "stream_data_freshness": (jobs.stream_data_freshness, sql.STREAM_DATA_FRESHNESS_SQL),
+    "upsert_customer_profiles": (jobs.upsert_customer_profiles, sql.STREAM_CUSTOMER_PROFILES_SQL),
+    "ingest_purchase_feed": (jobs.ingest_purchase_feed, sql.INGEST_PURCHASE_FEED_SQL),
+    "stream_feed_profiles": (jobs.stream_feed_profiles, sql.STREAM_FEED_PROFILES_SQL),
 }
 
 
