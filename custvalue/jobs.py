@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from custvalue.defaults import AS_OF, PRESET_MODEL_ID
 from custvalue.functions.clv import register_clv_function
 from custvalue.operators import accounts as acc
+from custvalue.operators import learning as lr
 from custvalue.operators import lines as ln
 from custvalue.operators import profile as pr
 from custvalue.operators import report as rp
@@ -443,3 +444,17 @@ def ingest_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     _, profiles = _ingested_feed(spark, data_dir, with_profiles=True)
     return sp.stream_profiles_table(profiles)
+
+
+# Learned models ----------------------------------------------------------------------
+
+def fit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lr.fit_segments(valued(spark, data_dir))
+
+
+def learn_segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lr.learn_segment_rules(scored(spark, data_dir))
+
+
+def model_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lr.model_quality_scores(scored(spark, data_dir))
