@@ -112,13 +112,15 @@ def _features_cte(p: str = "") -> str:
              ON lb.customer_id = {p}valued_out.customer_id AND lb.model_id = 'preset_2011')"""
 
 
-def _scored_cte(p: str = "", where: str = "TRUE") -> str:
+def scored_cte(p: str = "", where: str = "TRUE") -> str:
+    """CTEs ending in ``{p}scored``: valued and segmented customers over the lines matching
+    ``where``, every CTE name prefixed with ``p``."""
     return _valued_cte(p, where) + "," + _features_cte(p)
 
 
 _PROFILE_CTE = _profile_cte()
 _VALUED_CTE = _valued_cte()
-_SCORED_CTE = _scored_cte()
+_SCORED_CTE = scored_cte()
 
 VALID_PURCHASE_LINES_SQL = f"SELECT * FROM purchase_lines WHERE {_VALID}"
 
@@ -423,8 +425,8 @@ SELECT customer_id, CAST(CLV_SQL AS FLOAT) AS clv_default,
 FROM valued_out"""
 
 SEGMENT_MIGRATION_SQL = f"""
-WITH {_scored_cte("b_", "InvoiceDate < TIMESTAMP '2011-07-01 00:00:00'")},
-{_scored_cte("a_")}
+WITH {scored_cte("b_", "InvoiceDate < TIMESTAMP '2011-07-01 00:00:00'")},
+{scored_cte("a_")}
 SELECT coalesce(b.customer_id, a.customer_id) AS customer_id,
        b.kc_monetary_value AS segment_before, a.kc_monetary_value AS segment_after,
        b.kc_monetary_value IS DISTINCT FROM a.kc_monetary_value AS changed
@@ -437,7 +439,7 @@ def _month_end_sql() -> str:
     for i, (y, m) in enumerate(months):
         ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
         p = f"m{i}_"
-        ctes.append(_scored_cte(p, f"InvoiceDate < TIMESTAMP '{ny:04d}-{nm:02d}-01 00:00:00'"))
+        ctes.append(scored_cte(p, f"InvoiceDate < TIMESTAMP '{ny:04d}-{nm:02d}-01 00:00:00'"))
         parts.append(
             f"SELECT DATE '{y:04d}-{m:02d}-01' AS snapshot_month, kc_monetary_value AS cluster_number,"
             f" count(*) AS customers FROM {p}scored GROUP BY kc_monetary_value"
@@ -546,7 +548,7 @@ def _all_channels_sql() -> str:
         "all_lines AS (SELECT CustomerID, InvoiceDate, Quantity, UnitPrice FROM purchase_lines "
         "UNION ALL SELECT CustomerID, InvoiceDate, Quantity, UnitPrice FROM feed_good)"
     )
-    scored = _scored_cte().replace("FROM purchase_lines WHERE", "FROM all_lines WHERE")
+    scored = scored_cte().replace("FROM purchase_lines WHERE", "FROM all_lines WHERE")
     return f"WITH {_FEED_CTE},\n{union},\n{scored}\nSELECT * FROM scored"
 
 
