@@ -252,8 +252,7 @@ def rfm_tiers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = valued(spark, data_dir)
-    return tr.rfm_by_segment(sg.assign_segments(v, preset(spark, data_dir)), tr.rfm_tiers(v))
+    return tr.rfm_by_segment(scored(spark, data_dir))
 
 
 def clv_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Exact ranks and order statistics that never put a whole column into one task.
 
-``ranked_values`` counts rows per distinct value (map-side pre-aggregation collapses a value
-held by a third of all rows into one partial row per task), then splits the distinct values
-into range buckets at approximate quantiles.  Each bucket gets its row offset from the
-per-bucket totals (one number per bucket), and a window partitioned by bucket adds the
-running count inside it.  The result is, for every distinct value, the exact number of rows
-with a smaller value.  Cut points and order statistics are then single aggregates over it.
+``ranked_values`` unpivots one or more measures to (measure, value) rows and counts rows per
+distinct value (map-side pre-aggregation collapses a value held by a third of all rows into
+one partial row per task).  The distinct values of each measure are then split into range
+buckets at approximate quantiles; each bucket gets its row offset from the per-bucket totals
+(one number per bucket), and a window partitioned by (measure, bucket) adds the running count
+inside it.  The result gives, for every distinct value, the exact number of rows with a
+smaller value.  Cut points and order statistics are then single aggregates over it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -19,71 +20,95 @@ from pyspark.sql.window import Window
 
 from custvalue.plans.workspace import materialize
 
-# Range buckets over distinct values; per-bucket totals are the only values brought to the
-# driver, so this bounds what the driver holds regardless of the data size.
+# Range buckets per measure; per-bucket totals are the only values brought to the driver,
+# so this bounds what the driver holds regardless of the data size.
 DEFAULT_BUCKETS = 256
 
 
 def ranked_values(
-    df: DataFrame, value: str | Column, buckets: int = DEFAULT_BUCKETS
-) -> tuple[DataFrame, int]:
-    """Distinct non-NULL values of ``value`` with ``cnt`` (rows holding the value) and
-    ``below`` (rows with a strictly smaller value), plus the number of non-NULL rows."""
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    df: DataFrame, measures: Mapping[str, Column | str], buckets: int = DEFAULT_BUCKETS
+) -> tuple[DataFrame, dict[str, int]]:
+    """Rows ``(m, v, cnt, below)``: for each measure ``m`` and distinct non-NULL value ``v``,
+    the rows holding it and the rows with a strictly smaller value; plus the number of
+    non-NULL rows per measure."""
+    names = list(measures)
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("m"),
+                 (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
+        for name, c in measures.items()
+    ])
     counts = materialize(
-        df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(
+        df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("m", "v").agg(
             F.count(F.lit(1)).alias("cnt")
         )
     )
     quantiles = [i / buckets for i in range(1, buckets)]
-    row = counts.agg(F.percentile_approx("v", quantiles, 10_000).alias("q")).first()
-    bounds = sorted({b for b in (row["q"] or []) if b is not None})
-    if bounds:
-        splits = [float("-inf"), *bounds, float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(counts)
-        bucketed = bucketed.withColumn("b", F.col("_b").cast("int")).drop("_b")
-    else:
-        bucketed = counts.withColumn("b", F.lit(0))
-    totals = dict(
-        (r["b"], r["n"])
-        for r in bucketed.groupBy("b").agg(F.sum("cnt").alias("n")).collect()
-    )
-    offsets, running = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += totals.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("b") + 1)
-    within = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = {
+        r["m"]: sorted({b for b in (r["q"] or []) if b is not None})
+        for r in counts.groupBy("m").agg(F.percentile_approx("v", quantiles, 10_000).alias("q")).collect()
+    }
+    bucketed = counts
+    bucket = F.lit(0)
+    for i, name in enumerate(names):
+        b = bounds.get(name, [])
+        if b:
+            out = f"_b{i}"
+            bucketed = Bucketizer(
+                splits=[float("-inf"), *b, float("inf")], inputCol="v", outputCol=out
+            ).transform(bucketed)
+            bucket = F.when(F.col("m") == name, F.col(out).cast("int")).otherwise(bucket)
+    bucketed = bucketed.select("m", "v", "cnt", bucket.alias("b"))
+    totals = {(r["m"], r["b"]): r["n"] for r in
+              bucketed.groupBy("m", "b").agg(F.sum("cnt").alias("n")).collect()}
+    offsets, n_by_measure = [], {}
+    for name in names:
+        running = 0
+        for b in range(len(bounds.get(name, [])) + 1):
+            offsets += [F.lit(f"{name}\u0000{b}"), F.lit(running).cast("bigint")]
+            running += totals.get((name, b), 0)
+        n_by_measure[name] = running
+    offset = F.element_at(F.create_map(*offsets), F.concat_ws("\u0000", "m", F.col("b").cast("string")))
+    within = Window.partitionBy("m", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.select(
-        "v", "cnt", (offset + F.coalesce(F.sum("cnt").over(within), F.lit(0))).alias("below")
+        "m", "v", "cnt", (offset + F.coalesce(F.sum("cnt").over(within), F.lit(0))).alias("below")
     )
-    return ranked, running
+    return ranked, n_by_measure
 
 
-def cut_points(ranked: DataFrame, n: int, tiers: int = 5) -> list[float | None]:
-    """For k = 1 .. tiers - 1, the smallest value with ``tiers * below >= k * n``.
+def cut_points(ranked: DataFrame, n_by_measure: Mapping[str, int], tiers: int = 5
+               ) -> dict[str, list[float | None]]:
+    """Per measure, for k = 1 .. tiers - 1, the smallest value with ``tiers * below >= k * n``.
 
-    A value's tier ``1 + floor(tiers * below / n)`` is then one plus the number of cut
-    points it reaches.  Integer arithmetic keeps the boundaries exact.
+    A value's tier ``1 + floor(tiers * below / n)`` is then one plus the number of cut points
+    it reaches.  Integer arithmetic keeps the boundaries exact.
     """
-    aggs = [
-        F.min(F.when(F.col("below") * tiers >= F.lit(k * n), F.col("v"))).alias(f"c{k}")
-        for k in range(1, tiers)
-    ]
-    row = ranked.agg(*aggs).first()
-    return [row[f"c{k}"] for k in range(1, tiers)]
+    n = F.lit(0)
+    for name, count in n_by_measure.items():
+        n = F.when(F.col("m") == name, F.lit(count)).otherwise(n)
+    aggs = [F.min(F.when(F.col("below") * tiers >= n * k, F.col("v"))).alias(f"c{k}")
+            for k in range(1, tiers)]
+    rows = {r["m"]: r for r in ranked.groupBy("m").agg(*aggs).collect()}
+    return {name: ([rows[name][f"c{k}"] for k in range(1, tiers)] if name in rows else [])
+            for name in n_by_measure}
 
 
-def order_statistics(ranked: DataFrame, indices: Sequence[int]) -> list[float | None]:
-    """The values at the given 0-based positions of the ascending order."""
-    if not indices:
-        return []
-    aggs = [
-        F.min(F.when(F.col("below") + F.col("cnt") > F.lit(int(i)), F.col("v"))).alias(f"i{j}")
-        for j, i in enumerate(indices)
-    ]
+def order_statistics(ranked: DataFrame, indices: Mapping[str, Sequence[int]]
+                     ) -> dict[str, list[float | None]]:
+    """Per measure, the values at the given 0-based positions of the ascending order."""
+    aggs, keys = [], []
+    for name, idx in indices.items():
+        for j, i in enumerate(idx):
+            alias = f"s{len(keys)}"
+            keys.append((name, alias))
+            aggs.append(F.min(F.when((F.col("m") == name) & (F.col("below") + F.col("cnt") > F.lit(int(i))),
+                                     F.col("v"))).alias(alias))
+    if not aggs:
+        return {name: [] for name in indices}
     row = ranked.agg(*aggs).first()
-    return [row[f"i{j}"] for j in range(len(indices))]
+    out: dict[str, list[float | None]] = {name: [] for name in indices}
+    for name, alias in keys:
+        out[name].append(row[alias])
+    return out
 
 
 def tier_of(value: Column, cuts: Sequence[float | None]) -> Column:

@@ -85,17 +85,21 @@ def table_summary(df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> Da
     """
     spark = df.sparkSession
     moments = _moments(df, columns).first()
+    ranked, n_by_column = ranked_values(df, {c: c for c in columns})
+    wanted = {}
+    for c in columns:
+        n = n_by_column.get(c, 0)
+        pos = [p * (n - 1) for p in (0.25, 0.5, 0.75)] if n else []
+        wanted[c] = sorted({int(math.floor(x)) for x in pos} | {int(math.ceil(x)) for x in pos})
+    stats_at = order_statistics(ranked, wanted)
     rows = []
     for c in columns:
         n = int(moments[f"{c}|count"] or 0)
         quart = {}
         if n:
-            ranked, _ = ranked_values(df, c)
-            positions = {p: p * (n - 1) for p in (0.25, 0.5, 0.75)}
-            idx = sorted({int(math.floor(x)) for x in positions.values()}
-                         | {int(math.ceil(x)) for x in positions.values()})
-            values = dict(zip(idx, order_statistics(ranked, idx)))
-            for p, pos in positions.items():
+            values = dict(zip(wanted[c], stats_at[c]))
+            for p in (0.25, 0.5, 0.75):
+                pos = p * (n - 1)
                 lo, hi = int(math.floor(pos)), int(math.ceil(pos))
                 quart[p] = values[lo] + (pos - lo) * (values[hi] - values[lo])
         stats = {

@@ -26,11 +26,14 @@ def measures() -> dict[str, Column]:
     }
 
 
-def _finish(base: DataFrame, tier_cols: dict[str, Column], tiers: int) -> DataFrame:
+def _finish(base: DataFrame, tier_cols: dict[str, Column], tiers: int,
+            keep: tuple[str, ...] = ()) -> DataFrame:
     r, f, m = tier_cols["r"], tier_cols["f"], tier_cols["m"]
-    tiered = base.select("customer_id", r.alias("r_tier"), f.alias("f_tier"), m.alias("m_tier"))
+    tiered = base.select("customer_id", *keep, r.alias("r_tier"), f.alias("f_tier"),
+                         m.alias("m_tier"))
     return tiered.select(
         "customer_id",
+        *keep,
         "r_tier",
         "f_tier",
         "m_tier",
@@ -40,16 +43,20 @@ def _finish(base: DataFrame, tier_cols: dict[str, Column], tiers: int) -> DataFr
     )
 
 
-def rfm_tiers(valued: DataFrame, tiers: int = 5) -> DataFrame:
-    """Exact quantile tiers of recency, frequency and spend per purchase."""
+def rfm_tiers(valued: DataFrame, tiers: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Exact quantile tiers of recency, frequency and spend per purchase.
+
+    Columns named in ``keep`` are carried along, so callers need no join to relate the tiers
+    to other per-customer values.
+    """
     base = materialize(
-        valued.select("customer_id", *[expr.alias(f"_{k}") for k, expr in measures().items()])
+        valued.select("customer_id", *keep,
+                      *[expr.alias(f"_{k}") for k, expr in measures().items()])
     )
-    tier_cols = {}
-    for key in measures():
-        ranked, n = ranked_values(base, f"_{key}")
-        tier_cols[key] = tier_of(F.col(f"_{key}"), cut_points(ranked, n, tiers) if n else [])
-    return _finish(base, tier_cols, tiers)
+    ranked, n_by_measure = ranked_values(base, {k: f"_{k}" for k in measures()})
+    cuts = cut_points(ranked, n_by_measure, tiers)
+    tier_cols = {k: tier_of(F.col(f"_{k}"), cuts[k]) for k in measures()}
+    return _finish(base, tier_cols, tiers, keep)
 
 
 def rfm_tiers_approx(valued: DataFrame, tiers: int = 5, accuracy: int = 10_000) -> DataFrame:
@@ -75,12 +82,13 @@ def _approx_tier(value: Column, cuts: Column, tiers: int) -> Column:
     return F.when(value.isNotNull(), F.lit(1) + reached).cast("int")
 
 
-def rfm_by_segment(scored: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Customers per (segment, RFM code) and their share of the segment."""
-    joined = scored.select("customer_id", "kc_monetary_value").join(
-        tiers.select("customer_id", "rfm_code"), "customer_id"
-    )
-    agg = joined.groupBy(
+def rfm_by_segment(scored: DataFrame, tiers: int = 5) -> DataFrame:
+    """Customers per (segment, RFM code) and their share of the segment.
+
+    The segment rides along through the tier computation, so no join is needed.
+    """
+    coded = rfm_tiers(scored, tiers, keep=("kc_monetary_value",))
+    agg = coded.groupBy(
         F.col("kc_monetary_value").cast("int").alias("cluster_number"), "rfm_code"
     ).agg(F.count(F.lit(1)).alias("customers"))
     seg_total = F.sum("customers").over(Window.partitionBy("cluster_number"))

@@ -19,6 +19,7 @@ from custvalue.functions.clv import clv, retention_clv as retention_clv_column
 from custvalue.functions.clv import simple_clv as simple_clv_column
 from custvalue.operators.lines import valid_lines
 from custvalue.operators.profile import PROFILE_COLUMNS, customer_profile, recency_days
+from custvalue.plans.workspace import materialize
 
 VALUED_COLUMNS = PROFILE_COLUMNS + ("recency_dt", "CLV_SQL", "CLV_UDF")
 
@@ -109,9 +110,23 @@ def anchor_from_lines(lines: DataFrame) -> Column:
 
 
 def value_customers(
-    lines: DataFrame, as_of=AS_OF, discount: float = DISCOUNT, horizon: int = HORIZON_DAYS
+    lines: DataFrame,
+    as_of=AS_OF,
+    discount: float = DISCOUNT,
+    horizon: int = HORIZON_DAYS,
+    materialize_profile: bool = True,
 ) -> DataFrame:
-    """Valued customers with recency to the anchor and CLV, in no particular order."""
+    """Valued customers with recency to the anchor and CLV, in no particular order.
+
+    By default the complete profile (anonymous group included, about one row per customer)
+    is written to the shared checkpoint folder first: the lines are then scanned once, the
+    anchor is read from the small profile table, and a lost executor re-reads the profile
+    instead of recomputing it from the lines.  With ``materialize_profile=False`` the result
+    stays one lazy plan, and the anchor is a second, shuffle-free pass over the lines.
+    """
+    if materialize_profile:
+        profile = materialize(customer_profile(lines, as_of))
+        return value_profiles(profile, discount, horizon)
     return value_profiles(customer_profile(lines, as_of), discount, horizon, anchor_from_lines(lines))
 
 

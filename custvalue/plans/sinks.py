@@ -93,7 +93,7 @@ def audit_published(spark: SparkSession, database: str, table: str) -> DataFrame
     tables = {r["tableName"] for r in spark.sql(f"SHOW TABLES IN {quote_ident(database)}").collect()}
     if table not in tables:
         raise ValueError(f"table {table!r} is not in database {database!r}")
-    columns = spark.catalog.listColumns(table, database)
+    columns = spark.catalog.listColumns(table_name(database, table))
     location = next(
         r["data_type"]
         for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(database, table)}").collect()

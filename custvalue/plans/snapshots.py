@@ -26,6 +26,7 @@ from custvalue.operators.profile import PROFILE_COLUMNS, finish_profile, recency
 from custvalue.operators.report import share_pct
 from custvalue.operators.segments import SegmentModel, assign_segments
 from custvalue.operators.value import is_valued
+from custvalue.plans.workspace import materialize
 
 
 def _aggregate(lines: DataFrame, key: Column) -> DataFrame:
@@ -49,7 +50,8 @@ def _merge(aggregates: DataFrame, key: str) -> DataFrame:
 
 
 def _value_keyed(aggregates: DataFrame, key: str, groups: int, as_of, discount, horizon) -> DataFrame:
-    profile = finish_profile(aggregates, as_of, keys=(key,))
+    # The keyed profiles feed both the anchors and the valuation: write them once.
+    profile = materialize(finish_profile(aggregates, as_of, keys=(key,)))
     # One anchor per group; ``groups`` bounds this table, so broadcasting it is safe.
     anchors = profile.groupBy(key).agg(F.max("dt_last_Invoice").alias("_anchor"))
     if groups <= 10_000:

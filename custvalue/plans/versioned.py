@@ -20,7 +20,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
 
-    def _version_path(self, version: int) -> str:
+    def version_path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
     def log(self) -> DataFrame | None:
@@ -37,7 +37,7 @@ class VersionedTable:
 
     def current(self) -> DataFrame | None:
         version = self.current_version()
-        return None if version is None else self.spark.read.parquet(self._version_path(version))
+        return None if version is None else self.spark.read.parquet(self.version_path(version))
 
     def next_version(self) -> int:
         return (self.current_version() or 0) + 1
@@ -49,7 +49,7 @@ class VersionedTable:
         version number before it become visible together with it.
         """
         version = self.next_version() if version is None else version
-        df.write.mode("overwrite").parquet(self._version_path(version))
+        df.write.mode("overwrite").parquet(self.version_path(version))
         self.spark.createDataFrame(
             [(version, note)], "version INT, note STRING"
         ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(

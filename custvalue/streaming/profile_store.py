@@ -28,6 +28,10 @@ from custvalue.plans.workspace import materialize
 AGGREGATE_COLUMNS = (
     "customer_id", "frequency", "revenue_sum", "line_count", "dt_first_Invoice", "dt_last_Invoice",
 )
+# Batches with at most this many (customer, purchase time) keys broadcast them for the
+# already-seen check.
+BROADCAST_KEY_LIMIT = 2_000_000
+
 STREAM_PROFILE_COLUMNS = (
     "customer_id", "frequency", "monetary_value", "avg_revenue", "dt_first_Invoice",
     "dt_last_Invoice",
@@ -42,8 +46,10 @@ class ProfileStore:
         self.times_path = f"{self.root}/purchase_times"
         self.batches_path = f"{self.root}/applied_batches"
 
-    def _committed(self, path: str) -> DataFrame | None:
-        version = self.profiles.current_version()
+    def _committed(self, path: str, version: int | None = -1) -> DataFrame | None:
+        """Rows of a companion table written by committed merges (up to ``version``)."""
+        if version == -1:
+            version = self.profiles.current_version()
         if version is None:
             return None
         try:
@@ -52,9 +58,9 @@ class ProfileStore:
             return None
         return df.where(F.col("v") <= F.lit(version))
 
-    def applied_batches(self) -> DataFrame:
+    def applied_batches(self, version: int | None = -1) -> DataFrame:
         """Ids of the batches merged so far, with the version that merged them."""
-        df = self._committed(self.batches_path)
+        df = self._committed(self.batches_path, version)
         if df is None:
             return self.spark.createDataFrame([], "batch_id STRING, v INT")
         return df.select("batch_id", "v")
@@ -81,7 +87,8 @@ class ProfileStore:
         """
         batch_col = F.lit(batch) if isinstance(batch, str) else batch
         tagged = lines.withColumn("_batch", batch_col.cast("string"))
-        applied = self.applied_batches().select(F.col("batch_id").alias("_batch"))
+        current = self.profiles.current_version()
+        applied = self.applied_batches(current).select(F.col("batch_id").alias("_batch"))
         pending = materialize(
             valid_lines(tagged.join(applied, "_batch", "left_anti")).select(
                 "_batch", F.col("CustomerID").alias("customer_id"), "InvoiceDate",
@@ -90,19 +97,22 @@ class ProfileStore:
         )
         if pending.isEmpty():
             return None
-        version = self.profiles.next_version()
+        version = (current or 0) + 1
         per_time = pending.groupBy("customer_id", "InvoiceDate").agg(
             F.sum("_revenue").alias("_revenue"), F.count(F.lit(1)).alias("_lines")
         )
-        seen = self._committed(self.times_path)
+        seen = self._committed(self.times_path, current)
         new_times = per_time.select("customer_id", "InvoiceDate")
         if seen is not None:
-            s = seen.select(F.col("customer_id").alias("_c"), F.col("InvoiceDate").alias("_t"))
-            new_times = new_times.join(
-                s,
-                F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("InvoiceDate") == F.col("_t")),
-                "left_anti",
-            )
+            keys = new_times.select(F.col("customer_id").alias("_c"), F.col("InvoiceDate").alias("_t"))
+            if keys.count() <= BROADCAST_KEY_LIMIT:
+                # The batch's keys are bounded and counted: broadcast them and scan the seen
+                # times once, instead of shuffling the whole history every batch.
+                keys = F.broadcast(keys)
+            match = F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("InvoiceDate") == F.col("_t"))
+            already = seen.join(keys, match, "left_semi").select(
+                F.col("customer_id").alias("_c"), F.col("InvoiceDate").alias("_t"))
+            new_times = new_times.join(already, match, "left_anti")
         new_times = materialize(new_times)
         new_times.withColumn("v", F.lit(version)).write.mode("overwrite").partitionBy("v").option(
             "partitionOverwriteMode", "dynamic"
@@ -127,7 +137,8 @@ class ProfileStore:
             "customer_id", F.coalesce(F.col("frequency"), F.lit(0)).alias("frequency"),
             "revenue_sum", "line_count", "dt_first_Invoice", "dt_last_Invoice",
         )
-        merged = self._merge(self.profiles.current(), delta)
+        old = None if current is None else self.spark.read.parquet(self.profiles.version_path(current))
+        merged = self._merge(old, delta)
         self.profiles.commit(merged, note="merge", version=version)
         return version
 
