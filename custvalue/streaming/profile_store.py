@@ -85,22 +85,27 @@ class ProfileStore:
         Batches merge in any order with the same result, so several pending batches are
         merged in one pass.  Returns the committed version, or None when nothing was new.
         """
-        batch_col = F.lit(batch) if isinstance(batch, str) else batch
-        tagged = lines.withColumn("_batch", batch_col.cast("string"))
         current = self.profiles.current_version()
         applied = self.applied_batches(current).select(F.col("batch_id").alias("_batch"))
-        pending = materialize(
-            valid_lines(tagged.join(applied, "_batch", "left_anti")).select(
-                "_batch", F.col("CustomerID").alias("customer_id"), "InvoiceDate",
-                line_revenue_rounded().alias("_revenue"),
-            )
+        if isinstance(batch, str):
+            if not applied.where(F.col("_batch") == F.lit(batch)).isEmpty():
+                return None
+            pending_lines = lines
+            batch_ids = self.spark.createDataFrame([(batch,)], "batch_id STRING")
+        else:
+            tagged = lines.withColumn("_batch", batch.cast("string"))
+            pending_lines = tagged.join(F.broadcast(applied), "_batch", "left_anti")
+            batch_ids = materialize(
+                pending_lines.select(F.col("_batch").alias("batch_id")).distinct(), "batches")
+            if batch_ids.isEmpty():
+                return None
+        per_time = materialize(
+            valid_lines(pending_lines)
+            .groupBy(F.col("CustomerID").alias("customer_id"), "InvoiceDate")
+            .agg(F.sum(line_revenue_rounded()).alias("_revenue"), F.count(F.lit(1)).alias("_lines")),
+            "purchase_times",
         )
-        if pending.isEmpty():
-            return None
         version = (current or 0) + 1
-        per_time = pending.groupBy("customer_id", "InvoiceDate").agg(
-            F.sum("_revenue").alias("_revenue"), F.count(F.lit(1)).alias("_lines")
-        )
         seen = self._committed(self.times_path, current)
         new_times = per_time.select("customer_id", "InvoiceDate")
         if seen is not None:
@@ -113,11 +118,12 @@ class ProfileStore:
             already = seen.join(keys, match, "left_semi").select(
                 F.col("customer_id").alias("_c"), F.col("InvoiceDate").alias("_t"))
             new_times = new_times.join(already, match, "left_anti")
-        new_times = materialize(new_times)
         new_times.withColumn("v", F.lit(version)).write.mode("overwrite").partitionBy("v").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.times_path)
-        pending.select(F.col("_batch").alias("batch_id")).distinct().withColumn(
+        # Continue from the written partition: the anti-join above runs only once.
+        new_times = self.spark.read.parquet(self.times_path).where(F.col("v") == F.lit(version)).drop("v")
+        batch_ids.withColumn(
             "v", F.lit(version)
         ).write.mode("overwrite").partitionBy("v").option(
             "partitionOverwriteMode", "dynamic"
