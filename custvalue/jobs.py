@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from custvalue.defaults import AS_OF, PRESET_MODEL_ID
 from custvalue.functions.clv import register_clv_function
 from custvalue.operators import accounts as acc
+from custvalue.operators import cohorts as co
 from custvalue.operators import learning as lr
 from custvalue.operators import lines as ln
 from custvalue.operators import profile as pr
@@ -457,3 +458,19 @@ def learn_segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lr.model_quality_scores(scored(spark, data_dir))
+
+
+# Further customer-value views --------------------------------------------------------
+
+def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sn.segment_transition_matrix(_purchases(spark, data_dir), preset(spark, data_dir),
+                                        MID_YEAR_CUT)
+
+
+def clv_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acc.clv_by_market(valued(spark, data_dir), _accounts(spark, data_dir),
+                             _markets(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co.customer_cohort_retention(_purchases(spark, data_dir))

@@ -578,3 +578,39 @@ STREAM_FEED_PROFILES_SQL = (
     + _profile_cte().replace("FROM purchase_lines WHERE", "FROM feed_good WHERE")
     + _STREAM_PROFILE
 )
+
+SEGMENT_TRANSITION_MATRIX_SQL = f"""
+WITH m AS ({SEGMENT_MIGRATION_SQL}),
+g AS (SELECT segment_before, segment_after, count(*) AS customers FROM m GROUP BY ALL),
+t AS (SELECT *, sum(customers) OVER (PARTITION BY segment_before) AS src FROM g)
+SELECT segment_before, segment_after, customers,
+       {_ratio_cents("customers * 100", "src")} AS share_of_source
+FROM t"""
+
+CLV_BY_MARKET_SQL = f"""
+WITH {_VALUED_CTE},
+x AS (SELECT v.*, m.country AS mkt, m.currency, m.discount_rate,
+             {_half_up(_CLV.format(m="v.monetary_value", f="v.frequency", r="v.recency_dt",
+                                   d="m.discount_rate"))} AS market_clv
+      FROM valued_out v
+      LEFT JOIN customer_accounts a ON a.CustomerID = v.customer_id
+      LEFT JOIN market_assumptions m ON m.country = a.Country)
+SELECT coalesce(mkt, 'UNKNOWN') AS country, currency, discount_rate, count(*) AS customers,
+       {_ratio_cents("sum(CAST(CLV_SQL AS DECIMAL(18,2)))", "count(*)", 2)} AS avg_clv_default,
+       CASE WHEN count(market_clv) > 0 THEN
+         {_ratio_cents("sum(CAST(market_clv AS DECIMAL(18,2)))", "count(market_clv)", 2)} END
+           AS avg_clv_market
+FROM x GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate)::DATE AS month
+           FROM purchase_lines WHERE {_VALID} AND CustomerID IS NOT NULL),
+f AS (SELECT CustomerID, min(month) AS cohort_month FROM a GROUP BY CustomerID),
+c AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER)
+             AS months_since, count(*) AS active_customers
+      FROM a JOIN f USING (CustomerID) GROUP BY ALL),
+s AS (SELECT *, max(active_customers) FILTER (WHERE months_since = 0)
+                OVER (PARTITION BY cohort_month) AS cohort_size FROM c)
+SELECT cohort_month, months_since, active_customers, cohort_size,
+       {_ratio_cents("active_customers * 100", "cohort_size")} AS retention_pct
+FROM s"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custvalue.functions.clv import clv
 from custvalue.functions.columns import cents, exact_mean, exact_sum, line_revenue_rounded
 from custvalue.operators.lines import valid_lines
 from custvalue.operators.report import one_account_per_customer
@@ -73,3 +74,31 @@ def clv_by_acquisition_channel(valued: DataFrame, accounts: DataFrame) -> DataFr
         cents(exact_mean("CLV_SQL")).alias("avg_clv"),
         cents(exact_mean("_cost", COST_SCALE)).alias("avg_acquisition_cost"),
     )
+
+
+def clv_by_market(valued: DataFrame, accounts: DataFrame, markets: DataFrame,
+                  horizon: int = 365) -> DataFrame:
+    """Per market (the account's registered country): customers, mean CLV at the default
+    discount and mean CLV at the market's own yearly discount rate.
+
+    Customers without an account, country or market row fall under 'UNKNOWN' with no market
+    rate.  The market table has one row per country and is small; Spark broadcasts it.
+    """
+    acct = one_account_per_customer(accounts).select(
+        F.col("CustomerID").alias("_acct_id"), F.col("Country").alias("_country"))
+    mkt = markets.groupBy("country").agg(
+        F.min(F.struct("currency", "discount_rate")).alias("_m")
+    ).select(F.col("country").alias("_mkt"), F.col("_m.currency").alias("currency"),
+             F.col("_m.discount_rate").alias("discount_rate"))
+    joined = valued.join(acct, F.col("customer_id") == F.col("_acct_id"), "left").join(
+        mkt, F.col("_country") == F.col("_mkt"), "left")
+    market_clv = clv("monetary_value", "frequency", "recency_dt", F.col("discount_rate"), horizon)
+    with_clv = joined.select(
+        F.when(F.col("_mkt").isNotNull(), F.col("_mkt")).otherwise(F.lit("UNKNOWN")).alias("country"),
+        "currency", "discount_rate", "CLV_SQL", market_clv.alias("_market_clv"),
+    )
+    return with_clv.groupBy("country", "currency", "discount_rate").agg(
+        F.count(F.lit(1)).alias("customers"),
+        cents(exact_mean("CLV_SQL")).alias("avg_clv_default"),
+        cents(exact_mean("_market_clv")).alias("avg_clv_market"),
+    )

@@ -156,3 +156,21 @@ def segment_share_by_month_end(
         F.col("customers").cast("bigint").alias("customers"),
         share_pct(F.col("customers"), total).alias("percent_of_customers"),
     )
+
+
+def segment_transition_matrix(
+    lines: DataFrame, model: SegmentModel, cut: datetime.datetime
+) -> DataFrame:
+    """Customers per (segment before ``cut``, segment on the full history), with their share
+    of the source segment; customers new after the cut have a NULL source segment."""
+    moved = segment_migration(lines, model, cut)
+    counts = moved.groupBy("segment_before", "segment_after").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    source_total = F.sum("customers").over(Window.partitionBy("segment_before"))
+    return counts.select(
+        "segment_before",
+        "segment_after",
+        "customers",
+        share_pct(F.col("customers"), source_total).alias("share_of_source"),
+    )

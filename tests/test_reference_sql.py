@@ -72,6 +72,11 @@ CASES = {
     "upsert_customer_profiles": (jobs.upsert_customer_profiles, sql.STREAM_CUSTOMER_PROFILES_SQL),
     "ingest_purchase_feed": (jobs.ingest_purchase_feed, sql.INGEST_PURCHASE_FEED_SQL),
     "stream_feed_profiles": (jobs.stream_feed_profiles, sql.STREAM_FEED_PROFILES_SQL),
+    "segment_transition_matrix": (jobs.segment_transition_matrix,
+                                  sql.SEGMENT_TRANSITION_MATRIX_SQL),
+    "clv_by_market": (jobs.clv_by_market, sql.CLV_BY_MARKET_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention,
+                                  sql.CUSTOMER_COHORT_RETENTION_SQL),
 }
 
 
