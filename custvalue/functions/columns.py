@@ -33,12 +33,11 @@ def is_valid_line(
 ) -> Column:
     """A line counts as a purchase when it is dated and both quantity and price are positive.
 
-    NULL quantity or price fails; the result is never NULL so it can be used in ``where``
-    and in aggregates alike.
+    A NULL quantity or price makes the test NULL, which ``where`` and ``when`` treat as
+    false.  Kept as a plain conjunction of source-column comparisons so Spark can push it
+    into the Parquet scan and skip row groups by their statistics.
     """
-    return F.coalesce(
-        _col(date).isNotNull() & (_col(quantity) > 0) & (_col(price) > 0), F.lit(False)
-    )
+    return _col(date).isNotNull() & (_col(quantity) > 0) & (_col(price) > 0)
 
 
 def validity_reason(

@@ -63,7 +63,7 @@ def recency_at_anchor(lines: DataFrame) -> DataFrame:
     )
 
 
-def is_valued(profile: DataFrame | None = None) -> Column:
+def is_valued() -> Column:
     """Identified customers with purchases and positive spend after rounding."""
     return (
         F.col("customer_id").isNotNull()

@@ -94,7 +94,10 @@ class ProfileStore:
             batch_ids = self.spark.createDataFrame([(batch,)], "batch_id STRING")
         else:
             tagged = lines.withColumn("_batch", batch.cast("string"))
-            pending_lines = tagged.join(F.broadcast(applied), "_batch", "left_anti")
+            # One row per merged batch; broadcast it only while that count is small.
+            if applied.count() <= BROADCAST_KEY_LIMIT:
+                applied = F.broadcast(applied)
+            pending_lines = tagged.join(applied, "_batch", "left_anti")
             batch_ids = materialize(
                 pending_lines.select(F.col("_batch").alias("batch_id")).distinct(), "batches")
             if batch_ids.isEmpty():
