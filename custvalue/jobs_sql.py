@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs of ``custvalue.jobs`` return.
+"""DuckDB SQL stating what the jobs of ``custvalue.jobs`` return.
 
 Each constant is one query over views named after the tables (``purchase_lines``,
 ``segment_rules``, ``customer_accounts``, ``market_assumptions``, ``purchase_feed``).  The

@@ -1,4 +1,5 @@
-"""Parquet readers for purchase lines and the reference tables, under declared schemas.
+"""Parquet readers for purchase lines, accounts, rule models and markets, under declared
+schemas.
 
 Declaring the schema (instead of trusting each file footer) keeps the job's types stable
 across landed files and lets Spark prune every column the plan does not use.  Parquet column

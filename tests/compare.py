@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference result."""
+"""Helpers that compare a Spark result with the result of a DuckDB statement."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with a DuckDB statement returns the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -82,7 +82,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     job, statement = CASES[name]
     got = job(spark, data_dir).collect()
