@@ -126,6 +126,8 @@ def learn_segment_rules(scored: DataFrame) -> DataFrame:
     """Train a decision tree on customers with even id to reproduce the rule segments from
     the rule features, and predict the segment of customers with odd id."""
     train, test = _split(scored)
+    if train.isEmpty():
+        return test.select("customer_id", F.lit(None).cast("int").alias("predicted_segment"))
     model = _tree().fit(train)
     return model.transform(test).select(
         "customer_id", F.col("prediction").cast("int").alias("predicted_segment")

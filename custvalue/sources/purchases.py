@@ -81,10 +81,17 @@ def read_purchase_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_purchases(spark: SparkSession, path: str) -> DataFrame:
-    """Only the four columns the valuation uses, typed, every row kept (NULLs included)."""
+    """Only the four columns the valuation uses, typed, every row kept (NULLs included).
+
+    When the files store these columns with exactly the declared types they are read under
+    the declared schema; files written with other usable types (an INT quantity, a local
+    timestamp) are read as stored and cast, so landed files need not match bit for bit.
+    """
     schema = T.StructType([f for f in PURCHASE_LINE_SCHEMA.fields if f.name in PURCHASE_COLUMNS])
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*PURCHASE_COLUMNS)
+    stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
+    if all(stored.get(f.name.lower()) == f.dataType for f in schema.fields):
+        return spark.read.schema(schema).parquet(path).select(*PURCHASE_COLUMNS)
+    return with_purchase_columns(spark.read.parquet(path))
 
 
 def read_accounts(spark: SparkSession, path: str) -> DataFrame:

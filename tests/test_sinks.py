@@ -81,3 +81,19 @@ def test_named_stages_are_queryable(spark, data_root):
     views = stages.register_stages(jobs._purchases(spark, data_dir), preset_model(), prefix="t_")
     n = stages.query_stage(spark, f"SELECT count(*) AS n FROM {views['scored_customers']}").first().n
     assert n == jobs.scored(spark, data_dir).count()
+
+
+def test_scan_casts_other_stored_types(spark, scratch):
+    import datetime as dt
+    path = os.path.join(scratch, "int_lines")
+    # Made-up lines stored with narrower and local-time types.
+    spark.createDataFrame(
+        [(7, dt.datetime(2011, 5, 1, 10, 0), 3, 2.5)],
+        "customerid INT, InvoiceDate TIMESTAMP, Quantity INT, UnitPrice FLOAT",
+    ).write.parquet(path)
+    df = src.scan_purchases(spark, path)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        "bigint", "timestamp_ntz", "bigint", "double"]
+    row = df.first()
+    assert (row.CustomerID, row.Quantity, row.UnitPrice) == (7, 3, 2.5)
+    assert row.InvoiceDate == dt.datetime(2011, 5, 1, 10, 0)
