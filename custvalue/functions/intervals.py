@@ -28,7 +28,8 @@ class Interval:
             hi = F.lit(float(self.upper))
             tests.append(x <= hi if self.upper_closed else x < hi)
         if not tests:
-            return x.isNotNull() | x.isNull()
+            # Unbounded on both sides: every value lies in it, a missing value does not.
+            return F.when(x.isNotNull(), F.lit(True))
         out = tests[0]
         for t in tests[1:]:
             out = out & t

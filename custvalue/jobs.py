@@ -103,7 +103,9 @@ def anonymous_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.table_shape(_lines(spark, data_dir))
+    """Rows and columns of the purchase lines as stored (all their columns, not just the
+    declared ones)."""
+    return st.table_shape(spark.read.parquet(src.table_path(data_dir, "purchase_lines")))
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 The anchor (latest valid purchase, anonymous purchases included) is a one-value aggregate.
 It is attached to every customer as an uncorrelated scalar subquery, so Spark computes it
-once and never moves customer rows to join it.
+once and never moves customer rows to join it.  By default it is read from the complete
+profile after that profile has been written to the shared checkpoint folder, so the lines
+are scanned only once per valuation.
 """
 
 from __future__ import annotations
