@@ -614,3 +614,22 @@ s AS (SELECT *, max(active_customers) FILTER (WHERE months_since = 0)
 SELECT cohort_month, months_since, active_customers, cohort_size,
        {_ratio_cents("active_customers * 100", "cohort_size")} AS retention_pct
 FROM s"""
+
+INPUT_SCHEMA_CHECK_SQL = """
+WITH req AS (SELECT * FROM (VALUES ('CustomerID'), ('InvoiceDate'), ('Quantity'), ('UnitPrice'))
+             AS t(column_name)),
+d AS (SELECT column_name AS c,
+             CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                  WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint'
+                  WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'VARCHAR' THEN 'string'
+                  WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                  ELSE lower(column_type) END AS t
+      FROM (DESCRIBE purchase_lines))
+SELECT r.column_name, d.c IS NOT NULL AS found, d.t AS data_type,
+       coalesce(CASE r.column_name
+         WHEN 'CustomerID' THEN d.t IN ('tinyint', 'smallint', 'int', 'bigint', 'string')
+         WHEN 'InvoiceDate' THEN d.t IN ('timestamp', 'timestamp_ntz', 'date')
+         ELSE d.t IN ('tinyint', 'smallint', 'int', 'bigint', 'float', 'double')
+              OR d.t LIKE 'decimal%' END, false) AS usable
+FROM req r LEFT JOIN d ON lower(d.c) = lower(r.column_name)"""

@@ -10,6 +10,7 @@ from custvalue import jobs_sql as sql
 
 CASES = {
     "scan_purchase_lines": (jobs.scan_purchase_lines, sql.SCAN_PURCHASE_LINES_SQL),
+    "input_schema_check": (jobs.input_schema_check, sql.INPUT_SCHEMA_CHECK_SQL),
     "valid_purchase_lines": (jobs.valid_purchase_lines, sql.VALID_PURCHASE_LINES_SQL),
     "invalid_line_breakdown": (jobs.invalid_line_breakdown, sql.INVALID_LINE_BREAKDOWN_SQL),
     "line_revenue": (jobs.line_revenue, sql.LINE_REVENUE_SQL),
