@@ -144,12 +144,21 @@ def customer_clv(
     return order_customers(value_customers(lines, as_of, discount, horizon))
 
 
+def top_rows(df: DataFrame, n: int = 3, *order: str | Column) -> DataFrame:
+    """The first ``n`` rows by ``order`` (any ``n`` rows without one), for previews.
+
+    With an order Spark plans a top-k: each task keeps its best ``n`` rows and only those
+    reach the final merge, so no table is sorted or collected whole.
+    """
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def top_spending_customers(valued: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` highest spenders, ties by lower id, with their rank.
 
     Planned as a top-k (``TakeOrderedAndProject``): each task keeps its best ``n`` rows.
     """
-    top = order_customers(valued).limit(n)
+    top = top_rows(valued, n, F.desc("monetary_value"), F.asc("customer_id"))
     # At most ``n`` rows reach this window, so ranking them in one task is cheap.
     rank = F.row_number().over(Window.orderBy(F.desc("monetary_value"), F.asc("customer_id")))
     return top.select(

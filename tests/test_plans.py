@@ -41,3 +41,12 @@ def test_valuation_stays_in_the_jvm(spark, data_root):
                 below = next(x for x in steps[i + 1:] if "HashAggregate" in x or "Scan" in x)
                 assert "HashAggregate(keys=[]" in below and "partial_" in below
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_profile_spreads_a_hot_customer(spark, data_root):
+    """The distinct purchase-time count is planned in two levels: the first shuffle is keyed
+    by (customer, time), so one customer's lines do not all land in one task."""
+    lines = jobs._purchases(spark, os.path.join(data_root, "sf0.01"))
+    plan = customer_profile(lines)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x]
+    assert any("CustomerID" in x and "InvoiceDate" in x for x in exchanges)
