@@ -21,6 +21,7 @@ from custvalue.functions.clv import clv, retention_clv as retention_clv_column
 from custvalue.functions.clv import simple_clv as simple_clv_column
 from custvalue.operators.lines import valid_lines
 from custvalue.operators.profile import PROFILE_COLUMNS, customer_profile, recency_days
+from custvalue.operators.report import one_account_per_customer
 from custvalue.plans.workspace import materialize
 
 VALUED_COLUMNS = PROFILE_COLUMNS + ("recency_dt", "CLV_SQL", "CLV_UDF")
@@ -215,20 +216,13 @@ def retention_clv(valued: DataFrame, accounts: DataFrame, markets: DataFrame) ->
     valued customer appears once: accounts and markets are reduced to one row per key before
     the left joins.  The market table is one row per country; Spark broadcasts it when small.
     """
-    acct = accounts.groupBy("CustomerID").agg(
-        F.min_by(F.struct("Country", "acquisition_cost"), F.struct("Country", "acquisition_cost"))
-        .alias("_a")
-    ).select(
+    acct = one_account_per_customer(accounts).select(
         F.col("CustomerID").alias("_acct_id"),
-        F.col("_a.Country").alias("_country"),
-        F.col("_a.acquisition_cost").alias("_acct_cost"),
+        F.col("Country").alias("_country"),
+        F.col("acquisition_cost").alias("_acct_cost"),
     )
-    mkt = markets.groupBy("country").agg(
-        F.min_by(
-            F.struct("discount_rate", "retention_rate", "expected_lifetime_years", "acquisition_cost"),
-            F.struct("discount_rate", "retention_rate", "expected_lifetime_years", "acquisition_cost"),
-        ).alias("_m")
-    ).select(
+    market = F.struct("discount_rate", "retention_rate", "expected_lifetime_years", "acquisition_cost")
+    mkt = markets.groupBy("country").agg(F.min(market).alias("_m")).select(
         F.col("country").alias("_mkt_country"),
         F.col("_m.discount_rate").alias("_discount"),
         F.col("_m.retention_rate").alias("_retention"),
