@@ -6,10 +6,16 @@ that are new.  Those pairs are spread over tasks by both columns, so a customer
 large history is not a hot key.  Revenue, line counts and first / last purchase are plain
 sums and extremes, merged with one full outer join on the customer.
 
-Each merge writes its new purchase times, the ids of the batches it applies and the new
-profile table under one version number, then appends one row to the version log; that row
-is the commit point.  A batch id that is already committed is skipped, and a merge stopped
-before its commit is simply redone, so replaying a batch never counts it twice.
+Every profile field merges by sum, min or max, and a batch's frequency counts only purchase
+times the store has not seen, so the store is append-only: each merge writes just the
+profile deltas of the customers it touches, costing in proportion to the batch rather than
+to all customers.  Reading sums the deltas per customer; ``compact`` folds them into one
+base version that later reads start from.
+
+Each merge writes its new purchase times, the ids of the batches it applies and its profile
+deltas under one version number, then appends one row to the version log; that row is the
+commit point.  A batch id that is already committed is skipped, and a merge stopped before
+its commit is simply redone, so replaying a batch never counts it twice.
 """
 
 from __future__ import annotations
@@ -65,15 +71,39 @@ class ProfileStore:
             return self.spark.createDataFrame([], "batch_id STRING, v INT")
         return df.select("batch_id", "v")
 
+    def _base_version(self) -> int:
+        log = self.profiles.log()
+        if log is None:
+            return 0
+        base = log.where(F.col("note") == F.lit("compact")).agg(F.max("version")).first()[0]
+        return base or 0
+
     def aggregates(self) -> DataFrame:
-        """The current profile aggregates (one consistent version)."""
-        current = self.profiles.current()
+        """The current profile aggregates: the deltas from the last compaction up to the
+        last committed merge, summed per customer (one consistent set of versions)."""
+        current = self.profiles.current_version()
         if current is None:
             schema = ("customer_id BIGINT, frequency BIGINT, revenue_sum DECIMAL(38,4), "
                       "line_count BIGINT, dt_first_Invoice TIMESTAMP_NTZ, "
                       "dt_last_Invoice TIMESTAMP_NTZ")
             return self.spark.createDataFrame([], schema)
-        return current.select(*AGGREGATE_COLUMNS)
+        base = self._base_version()
+        deltas = self.spark.read.parquet(self.profiles.root).where(
+            (F.col("v") >= F.lit(base)) & (F.col("v") <= F.lit(current))
+        )
+        return deltas.groupBy("customer_id").agg(
+            F.sum("frequency").alias("frequency"),
+            F.sum("revenue_sum").alias("revenue_sum"),
+            F.sum("line_count").alias("line_count"),
+            F.min("dt_first_Invoice").alias("dt_first_Invoice"),
+            F.max("dt_last_Invoice").alias("dt_last_Invoice"),
+        ).select(*AGGREGATE_COLUMNS)
+
+    def compact(self) -> int | None:
+        """Fold all deltas into one base version; later reads start from it."""
+        if self.profiles.current_version() is None:
+            return None
+        return self.profiles.commit(self.aggregates(), note="compact")
 
     def profiles_now(self, as_of=AS_OF) -> DataFrame:
         """Current profiles in the published form (NULL customer = anonymous lines)."""
@@ -146,31 +176,5 @@ class ProfileStore:
             "customer_id", F.coalesce(F.col("frequency"), F.lit(0)).alias("frequency"),
             "revenue_sum", "line_count", "dt_first_Invoice", "dt_last_Invoice",
         )
-        old = None if current is None else self.spark.read.parquet(self.profiles.version_path(current))
-        merged = self._merge(old, delta)
-        self.profiles.commit(merged, note="merge", version=version)
+        self.profiles.commit(delta, note="merge", version=version)
         return version
-
-    @staticmethod
-    def _merge(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-        if old is None:
-            return delta.select(*AGGREGATE_COLUMNS)
-        o = old.select(*[F.col(c).alias(f"o_{c}") for c in AGGREGATE_COLUMNS])
-        d = delta.select(*[F.col(c).alias(f"d_{c}") for c in AGGREGATE_COLUMNS])
-        j = o.join(d, F.col("o_customer_id").eqNullSafe(F.col("d_customer_id")), "full_outer")
-        both = F.col("o_line_count").isNotNull() & F.col("d_line_count").isNotNull()
-
-        def add(c: str) -> Column:
-            return F.coalesce(F.col(f"o_{c}"), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))
-
-        return j.select(
-            F.when(F.col("o_line_count").isNotNull(), F.col("o_customer_id"))
-            .otherwise(F.col("d_customer_id")).alias("customer_id"),
-            add("frequency").alias("frequency"),
-            F.when(both, F.col("o_revenue_sum") + F.col("d_revenue_sum"))
-            .otherwise(F.coalesce(F.col("o_revenue_sum"), F.col("d_revenue_sum")))
-            .alias("revenue_sum"),
-            add("line_count").alias("line_count"),
-            F.least("o_dt_first_Invoice", "d_dt_first_Invoice").alias("dt_first_Invoice"),
-            F.greatest("o_dt_last_Invoice", "d_dt_last_Invoice").alias("dt_last_Invoice"),
-        )

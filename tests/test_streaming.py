@@ -70,6 +70,11 @@ def test_daily_upsert_in_chunks_equals_one_pass(spark, data_root, scratch):
     day = F.to_date("ingested_at")
     for lo, hi in (("1900-01-01", "2011-04-01"), ("2011-04-01", "2011-09-01"), ("2011-09-01", "2100-01-01")):
         sp.upsert_daily_batches(chunked, lines.where((day >= lo) & (day < hi)))
+        if lo == "2011-04-01":
+            # Folding the deltas into a base version changes no profile.
+            before = chunked.profiles_now()
+            chunked.compact()
+            assert same_rows(before, chunked.profiles_now())
     # Overlapping re-delivery of earlier days is ignored.
     assert sp.upsert_daily_batches(chunked, lines.where(day < "2011-06-01")) is None
     expected = batch_profiles(spark, lines)
