@@ -476,3 +476,7 @@ def clv_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.customer_cohort_retention(_purchases(spark, data_dir))
+
+
+def clv_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.clv_percentile_bands(scored(spark, data_dir))

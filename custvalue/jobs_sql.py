@@ -633,3 +633,11 @@ SELECT r.column_name, d.c IS NOT NULL AS found, d.t AS data_type,
          ELSE d.t IN ('tinyint', 'smallint', 'int', 'bigint', 'float', 'double')
               OR d.t LIKE 'decimal%' END, false) AS usable
 FROM req r LEFT JOIN d ON lower(d.c) = lower(r.column_name)"""
+
+CLV_PERCENTILE_BANDS_SQL = f"""
+WITH {_SCORED_CTE}
+SELECT cluster_number, CAST(b AS INTEGER) AS band, q[b] AS clv
+FROM (SELECT kc_monetary_value AS cluster_number,
+             quantile_cont(CLV_SQL, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q
+      FROM scored GROUP BY kc_monetary_value),
+     (SELECT unnest(range(1, 10)) AS b)"""

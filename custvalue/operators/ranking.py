@@ -31,17 +31,30 @@ def ranked_values(
     """Rows ``(m, v, cnt, below)``: for each measure ``m`` and distinct non-NULL value ``v``,
     the rows holding it and the rows with a strictly smaller value; plus the number of
     non-NULL rows per measure."""
-    names = list(measures)
     pairs = F.array(*[
         F.struct(F.lit(name).alias("m"),
                  (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
         for name, c in measures.items()
     ])
+    return ranked_groups(df.select(F.inline(pairs)), buckets)
+
+
+def ranked_groups(
+    pairs: DataFrame, buckets: int = DEFAULT_BUCKETS, max_groups: int = 10_000
+) -> tuple[DataFrame, dict[str, int]]:
+    """Like ``ranked_values`` for long-format input: rows ``(m, v)`` where ``m`` names the
+    group (a measure, a segment, ...) that each value is ranked within.  The number of
+    groups is bounded by ``max_groups`` (checked), since per-group bucket offsets are kept on
+    the driver."""
     counts = materialize(
-        df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("m", "v").agg(
-            F.count(F.lit(1)).alias("cnt")
-        )
+        pairs.select(F.col("m").cast("string").alias("m"), F.col("v").cast("double").alias("v"))
+        .where(F.col("v").isNotNull())
+        .groupBy("m", "v")
+        .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    names = sorted(r["m"] for r in counts.select("m").distinct().limit(max_groups + 1).collect())
+    if len(names) > max_groups:
+        raise ValueError(f"more than {max_groups} groups to rank")
     quantiles = [i / buckets for i in range(1, buckets)]
     bounds = {
         r["m"]: sorted({b for b in (r["q"] or []) if b is not None})

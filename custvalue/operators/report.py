@@ -9,6 +9,8 @@ its whole-report share is computed over that bounded set of rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -103,3 +105,32 @@ def segment_report_by_country(scored: DataFrame, accounts: DataFrame) -> DataFra
         cents(F.col("_clv_mean")).alias("avg_clv"),
         cents(F.col("_monetary_mean")).alias("avg_monetary_value"),
     )
+
+
+def clv_percentile_bands(scored: DataFrame, steps: int = 10) -> DataFrame:
+    """Exact lifetime-value quantiles per segment (deciles by default), linearly
+    interpolated between neighbouring customers like ``percentile_cont``.
+
+    Ranks come from the distributed exact-rank operator, grouped by segment, so no segment's
+    customers are sorted in one task; only the handful of order statistics reach the driver.
+    """
+    from custvalue.operators.ranking import order_statistics, ranked_groups
+
+    pairs = scored.select(F.col("kc_monetary_value").cast("string").alias("m"),
+                          F.col("CLV_SQL").alias("v"))
+    ranked, n_by_segment = ranked_groups(pairs)
+    fractions = [k / steps for k in range(1, steps)]
+    wanted = {}
+    for seg, n in n_by_segment.items():
+        positions = [p * (n - 1) for p in fractions]
+        wanted[seg] = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
+    values = order_statistics(ranked, wanted)
+    rows = []
+    for seg, n in n_by_segment.items():
+        at = dict(zip(wanted[seg], values[seg]))
+        for k, p in enumerate(fractions, start=1):
+            pos = p * (n - 1)
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            rows.append((int(seg), k, float(at[lo] + (pos - lo) * (at[hi] - at[lo]))))
+    return scored.sparkSession.createDataFrame(
+        rows, "cluster_number INT, band INT, clv DOUBLE")

@@ -78,6 +78,7 @@ CASES = {
     "clv_by_market": (jobs.clv_by_market, sql.CLV_BY_MARKET_SQL),
     "customer_cohort_retention": (jobs.customer_cohort_retention,
                                   sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "clv_percentile_bands": (jobs.clv_percentile_bands, sql.CLV_PERCENTILE_BANDS_SQL),
 }
 
 
