@@ -97,3 +97,19 @@ def test_scan_casts_other_stored_types(spark, scratch):
     row = df.first()
     assert (row.CustomerID, row.Quantity, row.UnitPrice) == (7, 3, 2.5)
     assert row.InvoiceDate == dt.datetime(2011, 5, 1, 10, 0)
+
+
+def test_rerun_over_partial_output(spark, data_root, scratch):
+    """A run stopped midway can leave a partial output folder; running again replaces it."""
+    data_dir = os.path.join(data_root, "sf0.01")
+    out, rpt = os.path.join(scratch, "out"), os.path.join(scratch, "rpt")
+    # Made-up leftovers of an interrupted run: a stray file without a success marker.
+    stale = os.path.join(out, batch_job.SCORED_DATASET)
+    spark.createDataFrame([(1,)], "customer_id BIGINT").write.parquet(stale)
+    os.remove(os.path.join(stale, "_SUCCESS"))
+    result = batch_job.run_customer_value_job(
+        spark, src.table_path(data_dir, "purchase_lines"), out, rpt)
+    full = jobs.scored(spark, data_dir)
+    got = result.scored(spark)
+    assert got.count() == full.count()
+    assert got.exceptAll(full.select(*got.columns)).count() == 0
