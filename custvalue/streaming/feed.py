@@ -22,7 +22,7 @@ from custvalue.plans.workspace import materialize
 from custvalue.sources.feed import FEED_SCHEMA, first_deliveries, good_lines, parse_messages, quarantined
 from custvalue.sources.purchases import PURCHASE_COLUMNS
 from custvalue.streaming.profile_store import ProfileStore
-from custvalue.streaming.purchases import _run
+from custvalue.streaming.purchases import run_to_end
 
 # Micro-batches with at most this many events broadcast their ids for the duplicate check.
 BROADCAST_EVENT_LIMIT = 2_000_000
@@ -110,5 +110,5 @@ def ingest_feed(stream: DataFrame, feed: FeedStore, checkpoint: str,
         if profiles is not None:
             profiles.apply(good.select(*PURCHASE_COLUMNS), name)
 
-    _run(stream, sink, checkpoint)
+    run_to_end(stream, sink, checkpoint)
     return feed

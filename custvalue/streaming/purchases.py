@@ -36,7 +36,9 @@ def read_line_stream(
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
+def run_to_end(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
+    """Run ``stream`` into ``sink`` (a foreachBatch function) until the data available now
+    is processed, keeping progress in ``checkpoint``; raise if the query failed."""
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -57,7 +59,7 @@ def stream_customer_profiles(stream: DataFrame, store: ProfileStore, checkpoint:
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch, f"micro-batch-{batch_id}")
 
-    _run(stream, merge, checkpoint)
+    run_to_end(stream, merge, checkpoint)
     return store
 
 
@@ -75,7 +77,7 @@ def _complete_to_table(table: VersionedTable):
 def stream_valid_line_counts(stream: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
     """Running line counts per first failed validity test ('valid' when none fails)."""
     counts = stream.groupBy(validity_reason().alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
-    _run(counts, _complete_to_table(table), checkpoint, mode="complete")
+    run_to_end(counts, _complete_to_table(table), checkpoint, mode="complete")
     return table.current().select("reason", "lines")
 
 
@@ -87,7 +89,7 @@ def stream_data_freshness(stream: DataFrame, table: VersionedTable, checkpoint:
         F.max(F.when(is_valid_line(), F.col("InvoiceDate"))).alias("dt_current_date"),
         F.count(F.lit(1)).alias("lines_seen"),
     )
-    _run(fresh, _complete_to_table(table), checkpoint, mode="complete")
+    run_to_end(fresh, _complete_to_table(table), checkpoint, mode="complete")
     return table.current().select("latest_purchase_date", "dt_current_date", "lines_seen")
 
 
