@@ -45,9 +45,12 @@ STREAM_PROFILE_COLUMNS = (
 
 
 class ProfileStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 64):
+        """``compact_every``: fold the deltas into a new base after this many merges since
+        the last base (None never compacts automatically)."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self.profiles = VersionedTable(spark, f"{self.root}/profiles")
         self.times_path = f"{self.root}/purchase_times"
         self.batches_path = f"{self.root}/applied_batches"
@@ -177,4 +180,13 @@ class ProfileStore:
             "revenue_sum", "line_count", "dt_first_Invoice", "dt_last_Invoice",
         )
         self.profiles.commit(delta, note="merge", version=version)
+        if self.compact_every and self._merges_since_base() >= self.compact_every:
+            return self.compact()
         return version
+
+    def _merges_since_base(self) -> int:
+        log = self.profiles.log()
+        if log is None:
+            return 0
+        base = self._base_version()
+        return log.where((F.col("note") == F.lit("merge")) & (F.col("version") > F.lit(base))).count()

@@ -66,7 +66,7 @@ def test_daily_upsert_in_chunks_equals_one_pass(spark, data_root, scratch):
     lines = read_purchase_lines(spark, table_path(data_dir, "purchase_lines"))
     one = ProfileStore(spark, os.path.join(scratch, "one"))
     sp.upsert_daily_batches(one, lines)
-    chunked = ProfileStore(spark, os.path.join(scratch, "chunked"))
+    chunked = ProfileStore(spark, os.path.join(scratch, "chunked"), compact_every=2)
     day = F.to_date("ingested_at")
     for lo, hi in (("1900-01-01", "2011-04-01"), ("2011-04-01", "2011-09-01"), ("2011-09-01", "2100-01-01")):
         sp.upsert_daily_batches(chunked, lines.where((day >= lo) & (day < hi)))
@@ -81,6 +81,8 @@ def test_daily_upsert_in_chunks_equals_one_pass(spark, data_root, scratch):
     assert same_rows(one.profiles_now().select(*STREAM_PROFILE_COLUMNS), expected)
     assert same_rows(chunked.profiles_now().select(*STREAM_PROFILE_COLUMNS), expected)
     assert chunked.applied_batches().count() == lines.select(day).distinct().count()
+    notes = [r.note for r in chunked.profiles.log().orderBy("version").collect()]
+    assert notes.count("compact") >= 2
 
 
 def test_feed_stream_with_restart(spark, data_root, scratch):
