@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from custvalue.defaults import AS_OF, PRESET_MODEL_ID
 from custvalue.functions.clv import register_clv_function
 from custvalue.operators import accounts as acc
+from custvalue.operators import cadence as cd
 from custvalue.operators import cohorts as co
 from custvalue.operators import learning as lr
 from custvalue.operators import lines as ln
@@ -480,3 +481,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.clv_percentile_bands(scored(spark, data_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cd.repeat_purchase_interval(_purchases(spark, data_dir))
