@@ -485,3 +485,8 @@ def clv_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return cd.repeat_purchase_interval(_purchases(spark, data_dir))
+
+
+def repeat_interval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cd.repeat_interval_by_segment(repeat_purchase_interval(spark, data_dir),
+                                         scored(spark, data_dir))

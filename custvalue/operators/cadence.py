@@ -55,3 +55,14 @@ def repeat_purchase_interval(lines: DataFrame) -> DataFrame:
         (F.percentile_approx("gap_minutes", 0.5, MEDIAN_ACCURACY) / F.lit(1440.0))
         .alias("median_gap_days"),
     )
+
+
+def repeat_interval_by_segment(intervals: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per rule segment: customers with two or more purchase times, and the median and mean
+    of their median gaps in days (the median is exact up to ``MEDIAN_ACCURACY`` customers)."""
+    joined = intervals.join(scored.select("customer_id", "kc_monetary_value"), "customer_id")
+    return joined.groupBy(F.col("kc_monetary_value").cast("int").alias("cluster_number")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.percentile_approx("median_gap_days", 0.5, MEDIAN_ACCURACY).alias("median_gap_days"),
+        F.avg("median_gap_days").alias("mean_of_median_gap_days"),
+    )

@@ -31,3 +31,18 @@ def test_gaps_and_medians_match_brute_force(spark, data_root):
         assert math.isclose(r.mean_gap_days, sum(g) / len(g) / 1440, rel_tol=1e-12)
         lower_median = g[math.ceil(0.5 * len(g)) - 1]
         assert r.median_gap_days == lower_median / 1440
+
+
+def test_interval_by_segment_matches_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    intervals = jobs.repeat_purchase_interval(spark, data_dir).toPandas()
+    scored = jobs.scored(spark, data_dir).select("customer_id", "kc_monetary_value").toPandas()
+    merged = intervals.merge(scored, on="customer_id")
+    got = {r.cluster_number: r for r in jobs.repeat_interval_by_segment(spark, data_dir).collect()}
+    assert set(got) == set(merged.kc_monetary_value)
+    for seg, part in merged.groupby("kc_monetary_value"):
+        values = sorted(part.median_gap_days)
+        r = got[seg]
+        assert r.customers == len(values)
+        assert r.median_gap_days == values[math.ceil(0.5 * len(values)) - 1]
+        assert math.isclose(r.mean_of_median_gap_days, sum(values) / len(values), rel_tol=1e-9)
