@@ -490,3 +490,7 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_interval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return cd.repeat_interval_by_segment(repeat_purchase_interval(spark, data_dir),
                                          scored(spark, data_dir))
+
+
+def clv_value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.clv_value_concentration(scored(spark, data_dir))

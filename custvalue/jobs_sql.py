@@ -641,3 +641,21 @@ FROM (SELECT kc_monetary_value AS cluster_number,
              quantile_cont(CLV_SQL, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q
       FROM scored GROUP BY kc_monetary_value),
      (SELECT unnest(range(1, 10)) AS b)"""
+
+CLV_VALUE_CONCENTRATION_SQL = f"""
+WITH {_SCORED_CTE},
+g AS (SELECT NULL::INTEGER AS cluster_number, CLV_SQL FROM scored
+      UNION ALL SELECT kc_monetary_value, CLV_SQL FROM scored),
+r AS (SELECT *, row_number() OVER (PARTITION BY cluster_number ORDER BY CLV_SQL DESC) AS rk,
+             count(*) OVER (PARTITION BY cluster_number) AS n,
+             sum(CAST(CLV_SQL AS DECIMAL(18,2))) OVER (PARTITION BY cluster_number) AS total
+      FROM g),
+f AS (SELECT unnest([0.01, 0.1, 0.2]) AS top_fraction),
+k AS (SELECT DISTINCT cluster_number, n, total, top_fraction,
+             greatest(1, CAST(ceil(top_fraction * n) AS BIGINT)) AS k FROM r, f)
+SELECT k.cluster_number, k.top_fraction, k.k AS customers,
+       CASE WHEN k.total > 0 THEN
+         {_ratio_cents("CAST(sum(CAST(r.CLV_SQL AS DECIMAL(18,2))) * 100 AS HUGEINT) * 100",
+                       "CAST(k.total * 100 AS HUGEINT)")} END AS value_share_pct
+FROM k JOIN r ON r.cluster_number IS NOT DISTINCT FROM k.cluster_number AND r.rk <= k.k
+GROUP BY k.cluster_number, k.top_fraction, k.k, k.total"""

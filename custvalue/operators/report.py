@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custvalue.functions.columns import cents, exact_mean
+from custvalue.functions.columns import cents, cents_decimal, exact_mean
 
 
 def _segment_aggregates(scored: DataFrame, *keys: str | Column) -> DataFrame:
@@ -134,3 +134,47 @@ def clv_percentile_bands(scored: DataFrame, steps: int = 10) -> DataFrame:
             rows.append((int(seg), k, float(at[lo] + (pos - lo) * (at[hi] - at[lo]))))
     return scored.sparkSession.createDataFrame(
         rows, "cluster_number INT, band INT, clv DOUBLE")
+
+
+def clv_value_concentration(scored: DataFrame, fractions=(0.01, 0.1, 0.2)) -> DataFrame:
+    """Share of total lifetime value held by the top customers, overall (NULL segment) and
+    per segment: for each fraction p, the ``ceil(p * n)`` highest-CLV customers' share of the
+    group's total, in percent (NULL when the total is not positive).
+
+    The k-th highest value comes from the distributed exact ranks; the top-k sum is then the
+    values above it plus the remaining slots at that value, one exact aggregate.
+    """
+    from custvalue.operators.ranking import order_statistics, ranked_groups
+
+    all_key = "all"
+    seg = F.col("kc_monetary_value").cast("string")
+    pairs = scored.select(F.inline(F.array(
+        F.struct(F.lit(all_key).alias("m"), F.col("CLV_SQL").alias("v")),
+        F.struct(seg.alias("m"), F.col("CLV_SQL").alias("v")),
+    )))
+    ranked, n_by_group = ranked_groups(pairs)
+    ks = {g: [max(1, math.ceil(p * n)) for p in fractions] for g, n in n_by_group.items()}
+    # The k-th highest is at ascending position n - k.
+    thresholds = order_statistics(ranked, {g: [n_by_group[g] - k for k in ks[g]] for g in ks})
+    spark = scored.sparkSession
+    cuts = spark.createDataFrame(
+        [(g, float(p), k, float(t)) for g in ks
+         for p, k, t in zip(fractions, ks[g], thresholds[g])],
+        "m STRING, top_fraction DOUBLE, k BIGINT, t DOUBLE",
+    )
+    # One row per (group, fraction): bounded by the number of segments times the fractions.
+    dec = cents_decimal("v")
+    sums = pairs.join(F.broadcast(cuts), "m").groupBy("m", "top_fraction", "k", "t").agg(
+        F.sum(dec).alias("_total"),
+        F.sum(F.when(F.col("v") > F.col("t"), dec)).alias("_above"),
+        F.count(F.when(F.col("v") > F.col("t"), F.lit(1))).alias("_n_above"),
+    )
+    top = F.coalesce(F.col("_above"), F.lit(0).cast("decimal(28,2)")) + (
+        (F.col("k") - F.col("_n_above")).cast("decimal(20,0)") * cents_decimal("t"))
+    share = F.when(F.col("_total") > 0, cents(F.try_divide(top * F.lit(100), F.col("_total"))))
+    return sums.select(
+        F.when(F.col("m") != all_key, F.col("m").cast("int")).alias("cluster_number"),
+        "top_fraction",
+        F.col("k").alias("customers"),
+        share.alias("value_share_pct"),
+    )

@@ -79,6 +79,7 @@ CASES = {
     "customer_cohort_retention": (jobs.customer_cohort_retention,
                                   sql.CUSTOMER_COHORT_RETENTION_SQL),
     "clv_percentile_bands": (jobs.clv_percentile_bands, sql.CLV_PERCENTILE_BANDS_SQL),
+    "clv_value_concentration": (jobs.clv_value_concentration, sql.CLV_VALUE_CONCENTRATION_SQL),
 }
 
 
