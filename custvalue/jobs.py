@@ -494,3 +494,10 @@ def repeat_interval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.clv_value_concentration(scored(spark, data_dir))
+
+
+def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sn.segment_stability(
+        _purchases(spark, data_dir), preset(spark, data_dir),
+        datetime.date(2010, 12, 1), datetime.date(2011, 12, 1),
+    )

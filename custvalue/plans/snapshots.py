@@ -174,3 +174,40 @@ def segment_transition_matrix(
         "customers",
         share_pct(F.col("customers"), source_total).alias("share_of_source"),
     )
+
+
+def segment_stability(
+    lines: DataFrame,
+    model: SegmentModel,
+    first_month: datetime.date,
+    last_month: datetime.date,
+) -> DataFrame:
+    """Per month-end snapshot after the first and per segment of the previous snapshot:
+    customers valued in both snapshots, how many kept their segment, and that share.
+
+    Snapshots come from the one-pass valuation; consecutive snapshots are paired with one
+    join keyed by (snapshot, customer), whose keys are unique.
+    """
+    months = month_starts(first_month, last_month)
+    cuts = [datetime.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1) for m in months]
+    scored = materialize(
+        assign_segments(value_at_cuts(lines, cuts), model).select(
+            "snapshot", "customer_id", "kc_monetary_value"),
+        "segment_snapshots",
+    )
+    before = scored.select((F.col("snapshot") + 1).alias("snapshot"), "customer_id",
+                           F.col("kc_monetary_value").alias("_before"))
+    after = scored.select("snapshot", "customer_id", F.col("kc_monetary_value").alias("_after"))
+    pairs = before.join(after, ["snapshot", "customer_id"])
+    counts = pairs.groupBy("snapshot", "_before").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("_before") == F.col("_after"), F.lit(1))).alias("kept"),
+    )
+    month_of = F.element_at(F.array(*[F.lit(m) for m in months]), F.col("snapshot") + 1)
+    return counts.select(
+        month_of.alias("snapshot_month"),
+        F.col("_before").cast("int").alias("cluster_number"),
+        "customers",
+        "kept",
+        share_pct(F.col("kept"), F.col("customers")).alias("kept_pct"),
+    )
