@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.llm.chunks import read_tokenizer
+from custvalue.llm.embeddings import group_near_vectors
+from custvalue.llm.fingerprints import match_edited
+from custvalue.llm.labelled import held_out
 from custvalue.llm.packing import pack_documents
 from custvalue.llm.pieces import decode_pieces, encode_pieces
+from custvalue.llm.quality import score_quality, train_quality
+from custvalue.llm.repeats import remove_repeats
+from custvalue.llm.simhash import group_near_copies
 from custvalue.llm.token_counts import count_tokens
 from custvalue.llm.token_files import read_token_files, write_token_files
+from custvalue.llm.toxicity import score_toxicity, train_toxicity
 from custvalue.plans.workspace import scratch_path
 
 
@@ -62,10 +69,10 @@ def document_token_counts(
 def piece_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode every document into pieces, decode it again and compare.
+    """Encode every document into pieces and decode it again.
 
     ``ids_crc32`` covers the ids as little-endian unsigned 32-bit integers, ``text_sha256`` the
-    decoded text in UTF-8, and ``same`` says whether that is the document's text.
+    decoded text in UTF-8.
     """
     with open(_tokenizer("piece_bpe_32k.model", tokenizer_dir), "rb") as f:
         model = f.read()
@@ -75,3 +82,51 @@ def piece_round_trips(
         "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"),
         F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by fingerprints of four-word shingles at most 4 bits apart."""
+    return group_near_copies(_documents(spark, data_dir), words_per_shingle=4, distance=4)
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped by links of cosine 0.9 or more."""
+    return group_near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.9)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the third by id that no label was learned from.
+    """
+    docs = _documents(spark, data_dir)
+    kept_back = held_out("doc_id", 3, 1)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~kept_back)
+    scored = score_quality(docs, train_quality(docs, labels, "quality"))
+    return scored.select("doc_id", kept_back.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones.
+
+    ``held_out`` marks the fifth by id that no label was learned from.
+    """
+    docs = _documents(spark, data_dir)
+    kept_back = held_out("doc_id", 5, 0)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~kept_back)
+    scored = score_toxicity(docs, train_toxicity(docs, labels, "toxic"))
+    return scored.select("doc_id", kept_back.alias("held_out"), "score", "predicted")
+
+
+def edited_copy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well fingerprints recognise each document after half of it was replaced."""
+    return match_edited(_documents(spark, data_dir))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    cut = remove_repeats(_documents(spark, data_dir), length=400)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

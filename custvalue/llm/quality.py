@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from operator import eq
@@ -17,11 +17,10 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from custvalue.llm.chunks import Remembering, slices, texts_of
-from custvalue.llm.labelled import training_sample
+from custvalue.llm.labelled import keep_scored, score_texts, training_sample
 from custvalue.llm.tasks import map_batches
 
 #: Labelled documents that a model learns from at most, half of them of each label where there
@@ -132,27 +131,31 @@ def fit_subwords(docs: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 7)
     return SubwordModel(vectors, weights, bias)
 
 
+def _scorer(model: SubwordModel) -> Callable[[list[str]], np.ndarray]:
+    """Scores of texts; what a word adds is worked out once per task."""
+    part_of, base = model.parts()
+    known = Remembering()
+
+    def score(texts: list[str]) -> np.ndarray:
+        known.trim()
+        split = [words_of(t) for t in texts]
+        new = list(set().union(*split) - known.keys())
+        known.learn(new, [float(part_of[subwords(w)].mean()) for w in new])
+        odds = np.array([sum(map(known.__getitem__, w)) / max(1, len(w)) for w in split])
+        return 1 / (1 + np.exp(-np.clip(odds + base, -500, 500)))
+
+    return score
+
+
 def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """``doc_id``, ``score`` (probability of label 1) and ``predicted`` of every document.
 
     Whole texts are read.  Null, empty and blank texts have no words and get what the model gives
     a document without any; repeated rows are scored each.
     """
-    part_of, base = model.parts()
-    part_of = part_of.astype(np.float32)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembering()
-        for part in slices(batches):
-            known.trim()
-            split = [words_of(t) for t in texts_of(part)]
-            new = list(set().union(*split) - known.keys())
-            known.learn(new, [float(part_of[subwords(w)].mean()) for w in new])
-            odds = np.array([sum(map(known.__getitem__, w)) / max(1, len(w)) for w in split])
-            scores = 1 / (1 + np.exp(-np.clip(odds + base, -500, 500)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"]
-            )
-
-    scored = map_batches(docs.select("doc_id", "text"), score, "doc_id bigint, score double")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score_texts(docs, lambda: _scorer(model))
+
+
+def keep_good(docs: DataFrame, model: SubwordModel) -> DataFrame:
+    """The documents, with all their columns, that label 1 is likelier for."""
+    return keep_scored(docs, lambda: _scorer(model), lambda scores: scores >= 0.5)

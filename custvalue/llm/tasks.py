@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import custvalue
 
@@ -35,7 +36,7 @@ def send_package(spark: SparkSession) -> None:
 def map_batches(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
 ) -> DataFrame:
     """``df.mapInArrow`` with this package available to ``function``."""
     send_package(df.sparkSession)

@@ -10,18 +10,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custvalue.llm.chunks import slices, texts_of
-from custvalue.llm.labelled import training_sample
-from custvalue.llm.tasks import map_batches
+from custvalue.llm.labelled import keep_scored, score_texts, training_sample
 
 #: Labelled documents to learn from at most, half of them of each label where there are enough,
 #: and the characters that one of them may add.
@@ -155,20 +152,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str) -> ToxicityMo
     return fit_toxicity([(r.text, r.label) for r in rows])
 
 
+def _scorer(model: ToxicityModel) -> Callable[[list[str]], np.ndarray]:
+    savings = Savings(model.ordinary, model.toxic, model.lead)
+    return lambda texts: np.array([model.chances[savings(t)] for t in texts], dtype=np.float64)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (probability of label 1) and ``predicted`` of every document.
 
     All windows of a text are read.  Null and empty texts have none and get the chance of a
     document that saves nothing; repeated rows are scored each.
     """
+    return score_texts(docs, lambda: _scorer(model))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        savings = Savings(model.ordinary, model.toxic, model.lead)
-        for part in slices(batches):
-            scores = [float(model.chances[savings(t)]) for t in texts_of(part)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"]
-            )
 
-    scored = map_batches(docs.select("doc_id", "text"), score, "doc_id bigint, score double")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents, with all their columns, that label 0 is likelier for."""
+    return keep_scored(docs, lambda: _scorer(model), lambda scores: scores < 0.5)
