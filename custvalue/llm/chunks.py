@@ -11,16 +11,16 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 
-CHUNK = re.compile(r"\s*[^\W_]+(?=[.,])|\s*\S+|\s+")
+CHUNK = re.compile(r"\s?[^\W_]++(?:(?=[.,])|\S*+)|\s*+\S++|\s++")
 #: Characters after which the cuts may be wrong: separators that only Python calls white space,
 #: and the letter whose lower case ends in a combining mark.  Texts with them stay whole.
 UNCUT = re.compile("[\x1c-\x1f\u0130]")
 #: Characters of chunks that a worker remembers (a few times as many bytes).
-REMEMBERED = 6_000_000
+REMEMBERED = 8_000_000
 SLICE_ROWS = 512
 
 
@@ -37,18 +37,28 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 
 
 class Remembering(dict):
-    """Values per chunk, forgotten together once the chunks grow past a bound."""
+    """Values per chunk.  Once the chunks grow past a bound, those not seen since the last time
+    are forgotten."""
 
     def __init__(self) -> None:
         super().__init__()
+        self.earlier: dict = {}
         self.characters = 0
 
+    def unknown(self, chunks: set[str]) -> list[str]:
+        """The chunks that have no value yet."""
+        new = chunks - self.keys()
+        again = new & self.earlier.keys()
+        self.learn(list(again), [self.earlier[c] for c in again])
+        return list(new - again)
+
     def learn(self, chunks: list[str], values: list) -> None:
         self.update(zip(chunks, values))
         self.characters += sum(map(len, chunks)) + 8 * len(chunks)
 
     def trim(self) -> None:
         if self.characters > REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
             self.characters = 0
 
@@ -66,7 +76,7 @@ class ChunkEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         self.known.trim()
@@ -74,7 +84,7 @@ class ChunkEncoder:
             None if UNCUT.search(t) or any(s in t for s in self.special) else CHUNK.findall(t)
             for t in texts
         ]
-        new = list(set().union(*(c for c in chunked if c is not None)) - self.known.keys())
+        new = self.known.unknown(set().union(*(c for c in chunked if c is not None)))
         self.known.learn(new, self._ids(new))
         get = self.known.__getitem__
         return [

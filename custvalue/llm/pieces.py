@@ -113,7 +113,7 @@ class PieceCodec:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         self.known.trim()
         chunked = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = list(set().union(*chunked) - self.known.keys())
+        new = self.known.unknown(set().union(*chunked))
         self.known.learn(new, [self._ids_of(c) for c in new])
         return [b"".join(map(self.known.__getitem__, c)) for c in chunked]
 

@@ -139,7 +139,7 @@ def _scorer(model: SubwordModel) -> Callable[[list[str]], np.ndarray]:
     def score(texts: list[str]) -> np.ndarray:
         known.trim()
         split = [words_of(t) for t in texts]
-        new = list(set().union(*split) - known.keys())
+        new = known.unknown(set().union(*split))
         known.learn(new, [float(part_of[subwords(w)].mean()) for w in new])
         odds = np.array([sum(map(known.__getitem__, w)) / max(1, len(w)) for w in split])
         return 1 / (1 + np.exp(-np.clip(odds + base, -500, 500)))

@@ -100,7 +100,7 @@ class MergeCounter:
             chunked.append([
                 c for p in parts for c in ([p] if UNCUT.search(p) else CHUNK.findall(p))
             ])
-        self._learn(list(set().union(*chunked) - self.known.keys()))
+        self._learn(self.known.unknown(set().union(*chunked)))
         get = self.known.__getitem__
         return [n + sum(map(get, c)) for n, c in zip(special, chunked)]
 
