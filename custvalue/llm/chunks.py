@@ -18,7 +18,7 @@ import pyarrow as pa
 CHUNK = re.compile(r"\s?[^\W_]++(?:(?=[.,])|\S*+)|\s*+\S++|\s++")
 #: Characters after which the cuts may be wrong: separators that only Python calls white space,
 #: and the letter whose lower case ends in a combining mark.  Texts with them stay whole.
-UNCUT = re.compile("[\x1c-\x1f\u0130]")
+UNCUT = ("\x1c", "\x1d", "\x1e", "\x1f", "\u0130")
 #: Characters of chunks that a worker remembers (a few times as many bytes).
 REMEMBERED = 8_000_000
 SLICE_ROWS = 512
@@ -71,7 +71,8 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = [*UNCUT, *(t.content for t in added)]
         self.known = Remembering()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -81,7 +82,7 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         self.known.trim()
         chunked = [
-            None if UNCUT.search(t) or any(s in t for s in self.special) else CHUNK.findall(t)
+            None if any(s in t for s in self.whole) else CHUNK.findall(t)
             for t in texts
         ]
         new = self.known.unknown(set().union(*(c for c in chunked if c is not None)))

@@ -98,7 +98,8 @@ class MergeCounter:
                 parts = self.special.split(text)
                 special[i] = len(parts) - 1
             chunked.append([
-                c for p in parts for c in ([p] if UNCUT.search(p) else CHUNK.findall(p))
+                c for p in parts
+                for c in ([p] if any(u in p for u in UNCUT) else CHUNK.findall(p))
             ])
         self._learn(self.known.unknown(set().union(*chunked)))
         get = self.known.__getitem__
