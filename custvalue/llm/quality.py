@@ -38,10 +38,10 @@ REPEATED = "\n"  # stands for a word that repeats the one before; no word holds
 
 @lru_cache(maxsize=100_000)
 def subwords(word: str) -> list[int]:
-    """Buckets of a word and its n-grams of 3 to 5 characters, with marked ends."""
+    """Buckets of a word and its n-grams of 3 and 4 characters, with marked ends."""
     marked = f"<{word[:40]}>"
-    parts = {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
-    return [xxh64_intdigest(p.encode()) % BUCKETS for p in sorted(parts | {word, marked})]
+    parts = [marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1)]
+    return [xxh64_intdigest(p) % BUCKETS for p in (word, *parts)]
 
 
 def words_of(text: str) -> list[str]:
@@ -58,6 +58,9 @@ class SubwordModel:
     weights: np.ndarray
     bias: np.ndarray
 
+    def raw(self) -> list[bytes]:
+        return [a.astype(np.float32).tobytes() for a in (self.vectors, self.weights, self.bias)]
+
     def parts(self) -> tuple[np.ndarray, float]:
         """What each bucket adds to the log odds of label 1, and what every document has."""
         return self.vectors @ (self.weights[1] - self.weights[0]), float(self.bias[1] - self.bias[0])
@@ -78,8 +81,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(([b for b, _ in kept], [w for _, w in kept]))
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("label"),
-             pa.array([b for b, _ in rows], pa.list_(pa.int32())),
-             pa.array([w for _, w in rows], pa.list_(pa.float32()))],
+             pa.array([np.array(b, dtype="<i4").tobytes() for b, _ in rows], pa.binary()),
+             pa.array([np.array(w, dtype="<f4").tobytes() for _, w in rows], pa.binary())],
             names=["doc_id", "label", "buckets", "weights"],
         )
 
@@ -90,15 +93,28 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str, seed: int = 7)
     At most ``TRAINING_DOCS`` documents are used.  With a single label or none, the model answers
     with the share of label 1 that it saw (one half for none).
     """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [tuple(r.values()) for batch in batches for r in batch.to_pylist()]
+        model = fit_subwords([
+            (np.frombuffer(buckets, "<i4"), np.frombuffer(weights, "<f4"), label)
+            for _, label, buckets, weights in sorted(rows) if buckets
+        ], seed)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p], pa.binary()) for p in model.raw()], names=["vectors", "weights", "bias"]
+        )
+
     sample = training_sample(docs, labels, label, TRAINING_DOCS // 2)
-    found = map_batches(
-        sample, _features, "doc_id bigint, label int, buckets array<int>, weights array<float>"
-    ).collect()
-    found.sort(key=lambda r: (r.doc_id, r.label, r.buckets))
-    return fit_subwords(
-        [(np.array(r.buckets), np.array(r.weights, np.float32), r.label) for r in found if r.buckets],
-        seed,
+    features = map_batches(
+        sample, _features, "doc_id bigint, label int, buckets binary, weights binary"
+    )
+    # The sample is bounded, so one task can learn from all of it.
+    fitted = map_batches(
+        features.repartition(1), fit, "vectors binary, weights binary, bias binary"
+    ).first()
+    vectors, weights, bias = (
+        np.frombuffer(bytes(v), np.float32) for v in (fitted or fit_subwords([], seed).raw())
     )
+    return SubwordModel(vectors.reshape(-1, DIMENSIONS), weights.reshape(2, -1), bias)
 
 
 def fit_subwords(docs: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 7) -> SubwordModel:
