@@ -11,7 +11,6 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from operator import eq
 
 import numpy as np
@@ -36,12 +35,24 @@ WORD = re.compile(r"\w+|[^\w\s]+")
 REPEATED = "\n"  # stands for a word that repeats the one before; no word holds it
 
 
-@lru_cache(maxsize=100_000)
-def subwords(word: str) -> list[int]:
-    """Buckets of a word and its n-grams of 3 and 4 characters, with marked ends."""
-    marked = f"<{word[:40]}>"
-    parts = [marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1)]
-    return [xxh64_intdigest(p) % BUCKETS for p in (word, *parts)]
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of words and of their n-grams of 3 and 4 characters, with marked ends, and for each
+    bucket the place of its word."""
+    marked = [f"<{w[:40]}>" for w in words]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, marked), np.int64, len(words)))
+    hashes = [np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))]
+    owners = [np.arange(len(words))]
+    for n in (3, 4):
+        places = max(0, len(codes) - n + 1)
+        value = np.full(places, n, dtype=np.uint64)
+        for k in range(n):
+            value = (value ^ codes[k : k + places]) * np.uint64(0x9E3779B97F4A7C15)
+            value ^= value >> np.uint64(32)
+        inside = owner[:places] == owner[n - 1 : n - 1 + places]
+        hashes.append(value[inside])
+        owners.append(owner[:places][inside])
+    return (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
 
 
 def words_of(text: str) -> list[str]:
@@ -66,23 +77,28 @@ class SubwordModel:
         return self.vectors @ (self.weights[1] - self.weights[0]), float(self.bias[1] - self.bias[0])
 
 
+def features_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A document's buckets with their weights in its mean, the heaviest ones."""
+    counts = Counter(words)
+    buckets, owner = subwords(list(counts))
+    share = np.fromiter(counts.values(), np.float64, len(counts)) / max(1, len(words))
+    share /= np.bincount(owner, minlength=len(counts))
+    distinct, place = np.unique(buckets, return_inverse=True)
+    weights = np.bincount(place, share[owner], len(distinct))
+    heaviest = np.argsort(-weights, kind="stable")[:TRAINING_FEATURES]
+    return distinct[heaviest], weights[heaviest]
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document as weighted buckets, the heaviest first."""
+    """Each document as weighted buckets."""
     for part in slices(batches):
         rows = []
         for text in texts_of(part):
-            words = words_of(text)
-            weight: Counter[int] = Counter()
-            for word, n in Counter(words).items():
-                buckets = subwords(word)
-                for b in buckets:
-                    weight[b] += n / len(buckets) / len(words)
-            kept = weight.most_common(TRAINING_FEATURES)
-            rows.append(([b for b, _ in kept], [w for _, w in kept]))
+            rows.append(features_of(words_of(text)))
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("label"),
-             pa.array([np.array(b, dtype="<i4").tobytes() for b, _ in rows], pa.binary()),
-             pa.array([np.array(w, dtype="<f4").tobytes() for _, w in rows], pa.binary())],
+             pa.array([b.astype("<i4").tobytes() for b, _ in rows], pa.binary()),
+             pa.array([w.astype("<f4").tobytes() for _, w in rows], pa.binary())],
             names=["doc_id", "label", "buckets", "weights"],
         )
 
@@ -156,7 +172,9 @@ def _scorer(model: SubwordModel) -> Callable[[list[str]], np.ndarray]:
         known.trim()
         split = [words_of(t) for t in texts]
         new = known.unknown(set().union(*split))
-        known.learn(new, [float(part_of[subwords(w)].mean()) for w in new])
+        buckets, owner = subwords(new)
+        sums = np.bincount(owner, part_of[buckets], len(new))
+        known.learn(new, (sums / np.bincount(owner, minlength=len(new))).tolist())
         odds = np.array([sum(map(known.__getitem__, w)) / max(1, len(w)) for w in split])
         return 1 / (1 + np.exp(-np.clip(odds + base, -500, 500)))
 
