@@ -28,7 +28,7 @@ TRAINING_DOCS = 4_000
 TRAINING_FEATURES = 4_096
 BUCKETS = 1 << 17
 DIMENSIONS = 8
-EPOCHS = 4
+STEPS = 16_000
 RATE = 2.0
 
 WORD = re.compile(r"\w+|[^\w\s]+")
@@ -145,8 +145,9 @@ def fit_subwords(docs: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 7)
         return SubwordModel(vectors, weights, bias)
     # Documents count so that both labels weigh the same.
     share = np.array([len(docs) / 2 / (len(docs) - ones), len(docs) / 2 / ones])
-    steps, step = EPOCHS * len(docs), 0
-    for _ in range(EPOCHS):
+    epochs = -(-STEPS // len(docs))
+    steps, step = epochs * len(docs), 0
+    for _ in range(epochs):
         for i in rng.permutation(len(docs)):
             buckets, weight, label = docs[i]
             mean = weight @ vectors[buckets]
