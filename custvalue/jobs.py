@@ -303,6 +303,7 @@ def run_batch_job(spark: SparkSession, data_dir: str, work: str | None = None) -
         PUBLISH_DATABASE,
         PUBLISH_TABLE,
         preset(spark, data_dir),
+        as_of=AS_OF,
     )
 
 
@@ -385,8 +386,14 @@ def customer_value_all_channels(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Streams over landed lines -----------------------------------------------------------
 
+def _stream_source(data_dir: str, name: str) -> str:
+    """A pattern that only the table's own path matches: streams accept a pattern for a single
+    file as well as for a folder of files."""
+    return f"{src.table_path(data_dir, name)[:-1]}[t]"
+
+
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.read_line_stream(spark, data_dir, glob="purchase_lines.parquet", files_per_trigger=1)
+    return sp.read_line_stream(spark, _stream_source(data_dir, "purchase_lines"))
 
 
 def _streamed_store(spark: SparkSession, data_dir: str) -> ProfileStore:
@@ -431,22 +438,18 @@ def upsert_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams over the purchase feed ------------------------------------------------------
 
-def _ingested_feed(spark: SparkSession, data_dir: str, with_profiles: bool = False):
+def _ingested_feed(spark: SparkSession, data_dir: str) -> sf.FeedStore:
     work = ws.scratch_path(spark, "ingest_purchase_feed")
-    stream = sf.read_feed_stream(spark, data_dir, glob="purchase_feed.parquet", files_per_trigger=1)
-    profiles = ProfileStore(spark, f"{work}/profiles") if with_profiles else None
-    feed = sf.ingest_feed(stream, sf.FeedStore(spark, f"{work}/feed"), f"{work}/checkpoint", profiles)
-    return feed, profiles
+    stream = sf.read_feed_stream(spark, _stream_source(data_dir, "purchase_feed"))
+    return sf.ingest_feed(stream, sf.FeedStore(spark, f"{work}/feed"), f"{work}/checkpoint")
 
 
 def ingest_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, _ = _ingested_feed(spark, data_dir)
-    return feed.lines()
+    return _ingested_feed(spark, data_dir).lines()
 
 
 def stream_feed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, profiles = _ingested_feed(spark, data_dir, with_profiles=True)
-    return sp.stream_profiles_table(profiles)
+    return sf.feed_profiles(_ingested_feed(spark, data_dir), AS_OF)
 
 
 # Learned models ----------------------------------------------------------------------
@@ -470,6 +473,10 @@ def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                                         MID_YEAR_CUT)
 
 
+def clv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co.clv_by_cohort(valued(spark, data_dir))
+
+
 def clv_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.clv_by_market(valued(spark, data_dir), _accounts(spark, data_dir),
                              _markets(spark, data_dir))

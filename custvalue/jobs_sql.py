@@ -602,6 +602,13 @@ SELECT coalesce(mkt, 'UNKNOWN') AS country, currency, discount_rate, count(*) AS
            AS avg_clv_market
 FROM x GROUP BY ALL"""
 
+CLV_BY_COHORT_SQL = f"""
+WITH {_VALUED_CTE}
+SELECT date_trunc('month', dt_first_Invoice)::DATE AS cohort_month, count(*) AS customers,
+       CAST(sum(CAST(CLV_SQL AS DECIMAL(18,2))) AS DOUBLE) AS total_clv,
+       {_ratio_cents("sum(CAST(CLV_SQL AS DECIMAL(18,2)))", "count(*)", 2)} AS avg_clv
+FROM valued_out GROUP BY ALL"""
+
 CUSTOMER_COHORT_RETENTION_SQL = f"""
 WITH a AS (SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate)::DATE AS month
            FROM purchase_lines WHERE {_VALID} AND CustomerID IS NOT NULL),

@@ -16,13 +16,24 @@ from pyspark.sql.window import Window
 
 from custvalue.operators.lines import valid_lines
 
-# Medians are computed with a bounded sketch; customers with up to this many gaps get the
-# exact (lower) median.
-MEDIAN_ACCURACY = 10_000
+
+def medians(values: DataFrame, key: str, column: str) -> DataFrame:
+    """``key`` and the exact median of ``column`` per key, named like the column.
+
+    Equal values are counted first; a running count in value order then shows which one or two
+    hold the middle.
+    """
+    counted = values.groupBy(key, column).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = Window.partitionBy(key).orderBy(column)
+    total = F.sum("_n").over(Window.partitionBy(key))
+    placed = counted.withColumns({"_upto": F.sum("_n").over(ordered), "_total": total})
+    lower, upper = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    holds = lambda place: (F.col("_upto") >= place) & (F.col("_upto") - F.col("_n") < place)
+    return placed.where(holds(lower) | holds(upper)).groupBy(key).agg(F.avg(column).alias(column))
 
 
 def purchase_gaps(lines: DataFrame) -> DataFrame:
-    """One row per identified customer's purchase time after the first, with the minutes
+    """One row per identified customer's purchase time after the first, with the days
     since the customer's previous purchase time."""
     times = (
         valid_lines(lines)
@@ -41,28 +52,31 @@ def purchase_gaps(lines: DataFrame) -> DataFrame:
     return linked.where(prev.isNotNull()).select(
         "customer_id",
         "InvoiceDate",
-        F.timestamp_diff("MINUTE", prev, F.col("InvoiceDate")).alias("gap_minutes"),
+        (F.timestamp_diff("MICROSECOND", prev, F.col("InvoiceDate")) / F.lit(86_400e6)).alias("gap_days"),
     )
 
 
 def repeat_purchase_interval(lines: DataFrame) -> DataFrame:
     """Per customer with two or more purchase times: the number of purchase times, the mean
-    and the median gap in days (the median is exact up to ``MEDIAN_ACCURACY`` gaps, then a
-    close approximation)."""
-    return purchase_gaps(lines).groupBy("customer_id").agg(
-        (F.count(F.lit(1)) + 1).alias("purchase_times"),
-        (F.avg("gap_minutes") / F.lit(1440.0)).alias("mean_gap_days"),
-        (F.percentile_approx("gap_minutes", 0.5, MEDIAN_ACCURACY) / F.lit(1440.0))
-        .alias("median_gap_days"),
+    and the median gap in days."""
+    gaps = purchase_gaps(lines)
+    means = gaps.groupBy("customer_id").agg(
+        (F.count(F.lit(1)) + 1).alias("purchase_times"), F.avg("gap_days").alias("mean_gap_days")
     )
+    middle = medians(gaps, "customer_id", "gap_days").withColumnRenamed("gap_days", "median_gap_days")
+    return means.join(middle, "customer_id")
 
 
 def repeat_interval_by_segment(intervals: DataFrame, scored: DataFrame) -> DataFrame:
     """Per rule segment: customers with two or more purchase times, and the median and mean
-    of their median gaps in days (the median is exact up to ``MEDIAN_ACCURACY`` customers)."""
-    joined = intervals.join(scored.select("customer_id", "kc_monetary_value"), "customer_id")
-    return joined.groupBy(F.col("kc_monetary_value").cast("int").alias("cluster_number")).agg(
+    of their median gaps in days."""
+    segment = F.col("kc_monetary_value").cast("int").alias("cluster_number")
+    joined = intervals.join(scored.select("customer_id", segment), "customer_id")
+    means = joined.groupBy("cluster_number").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.percentile_approx("median_gap_days", 0.5, MEDIAN_ACCURACY).alias("median_gap_days"),
         F.avg("median_gap_days").alias("mean_of_median_gap_days"),
     )
+    middle = medians(joined, "cluster_number", "median_gap_days")
+    return means.join(middle, "cluster_number").select(
+        "cluster_number", "customers", "median_gap_days", "mean_of_median_gap_days"
+    )

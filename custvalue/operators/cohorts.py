@@ -1,4 +1,4 @@
-"""Cohort retention: how many customers of each first-purchase month buy again later."""
+"""Customers by first-purchase month: how many buy again later, and what they are worth."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from custvalue.functions.columns import cents, exact_mean, exact_sum
 from custvalue.operators.lines import valid_lines
 from custvalue.operators.report import share_pct
 
@@ -40,3 +41,14 @@ def customer_cohort_retention(lines: DataFrame) -> DataFrame:
         size.alias("cohort_size"),
         share_pct(F.col("active_customers"), size).alias("retention_pct"),
     )
+
+
+def clv_by_cohort(valued: DataFrame) -> DataFrame:
+    """Per first-purchase month of valued customers: how many there are, and their total and mean
+    lifetime value."""
+    month = F.trunc(F.to_date("dt_first_Invoice"), "month").alias("cohort_month")
+    return valued.groupBy(month).agg(
+        F.count(F.lit(1)).alias("customers"),
+        exact_sum("CLV_SQL").cast("double").alias("total_clv"),
+        cents(exact_mean("CLV_SQL")).alias("avg_clv"),
+    )

@@ -56,7 +56,7 @@ def _nearest(cols: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
     return F.array_min(dists)["i"]
 
 
-def fit_segments(valued: DataFrame, k: int = 11, seed: int = 42, max_rounds: int = 200) -> DataFrame:
+def fit_segments(valued: DataFrame, k: int = 11, seed: int = 42, max_rounds: int = 1_000) -> DataFrame:
     """Cluster customers on standardized frequency, recency and spend.
 
     Spark ML's k-means seeds and fits the clusters; a few more Lloyd rounds then run to a
@@ -73,21 +73,25 @@ def fit_segments(valued: DataFrame, k: int = 11, seed: int = 42, max_rounds: int
     vectors = VectorAssembler(inputCols=zcols, outputCol="features").transform(base)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-12, featuresCol="features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    previous = None
     for _ in range(max_rounds):
         assigned = base.withColumn("cluster", _nearest(zcols, centers))
+        moved = _nearest(zcols, previous) != F.col("cluster") if previous else F.lit(True)
         stats = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in zcols]).collect()}
+            F.count_if(moved).alias("moved"), *[F.avg(c).alias(c) for c in zcols]).collect()}
         empty = [i for i in range(k) if i not in stats]
         if empty:
             # Move the customer farthest from its own centroid into the first empty cluster.
             own = F.element_at(F.array(*[_sq_dist(zcols, c) for c in centers]), F.col("cluster") + 1)
             far = assigned.orderBy(F.desc(own), F.asc("customer_id")).select(*zcols).first()
+            previous, centers = None, [*centers]
             centers[empty[0]] = [float(far[c]) for c in zcols]
             continue
-        new_centers = [[float(stats[i][c]) for c in zcols] for i in range(k)]
-        if new_centers == centers:
+        if not any(r["moved"] for r in stats.values()):
             break
-        centers = new_centers
+        previous, centers = centers, [[float(stats[i][c]) for c in zcols] for i in range(k)]
+    else:
+        raise RuntimeError(f"customers still changed clusters after {max_rounds} rounds")
     assigned = materialize(base.withColumn("cluster", _nearest(zcols, centers)))
     order = assigned.groupBy("cluster").agg(F.avg("monetary_value").alias("m")).collect()
     ranked = sorted(order, key=lambda r: (r["m"], centers[r["cluster"]][0]))

@@ -8,11 +8,13 @@ stopped run can be started again and ends with the same outputs.
 
 from __future__ import annotations
 
+import datetime
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custvalue.defaults import AS_OF, DISCOUNT
+from custvalue.defaults import DISCOUNT
 from custvalue.operators.report import order_segments, segment_report
 from custvalue.operators.segments import SegmentModel, assign_segments, preset_model
 from custvalue.operators.value import value_customers
@@ -49,10 +51,13 @@ def value_and_publish(
     database: str | None = None,
     table: str | None = None,
     model: SegmentModel | None = None,
-    as_of=AS_OF,
+    as_of: datetime.date | None = None,
     discount: float = DISCOUNT,
 ) -> JobOutputs:
-    """Value and segment ``lines``, write scored rows and the report, publish the table."""
+    """Value and segment ``lines``, write scored rows and the report, publish the table.
+
+    Current recency counts to ``as_of``, today if none is given."""
+    as_of = as_of or datetime.date.today()
     spark = lines.sparkSession
     model = preset_model() if model is None else model
     scored = assign_segments(value_customers(lines, as_of, discount), model).select(*SCORED_COLUMNS)
@@ -72,7 +77,7 @@ def run_customer_value_job(
     database: str | None = None,
     table: str | None = None,
     model: SegmentModel | None = None,
-    as_of=AS_OF,
+    as_of: datetime.date | None = None,
     discount: float = DISCOUNT,
 ) -> JobOutputs:
     """Run the job over the Parquet purchase lines at ``input_path`` (file, folder or

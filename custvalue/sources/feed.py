@@ -111,7 +111,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         (qty_type == "STRING") & qty_text.rlike(r"^[+-]?\d{1,18}$")
     )
     price_ok = (
-        qty_type.isNotNull()
+        price_type.isNotNull()
         & (price_type.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | price_type.startswith("DECIMAL"))
     )
     date_type = _field_type(v, "InvoiceDate")

@@ -83,13 +83,14 @@ def read_purchase_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_purchases(spark: SparkSession, path: str) -> DataFrame:
     """Only the four columns the valuation uses, typed, every row kept (NULLs included).
 
-    When the files store these columns with exactly the declared types they are read under
-    the declared schema; files written with other usable types (an INT quantity, a local
-    timestamp) are read as stored and cast, so landed files need not match bit for bit.
+    Files with the declared types, integers of any width included, are read under the declared
+    schema.  Files with other usable types (a decimal quantity, a local timestamp) are read as
+    stored and cast; a quantity that is not a whole number stops the run.
     """
     schema = T.StructType([f for f in PURCHASE_LINE_SCHEMA.fields if f.name in PURCHASE_COLUMNS])
     stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
-    if all(stored.get(f.name.lower()) == f.dataType for f in schema.fields):
+    whole = lambda kind: T.LongType() if isinstance(kind, _INTEGER) else kind
+    if all(whole(stored.get(f.name.lower())) == f.dataType for f in schema.fields):
         return spark.read.schema(schema).parquet(path).select(*PURCHASE_COLUMNS)
     return with_purchase_columns(spark.read.parquet(path))
 
@@ -157,9 +158,13 @@ def input_schema_check(spark: SparkSession, path: str) -> DataFrame:
 
 def with_purchase_columns(df: DataFrame) -> DataFrame:
     """Project any DataFrame holding the purchase columns onto the four typed columns."""
+    quantity = F.col("Quantity")
+    if not isinstance(df.select(quantity).schema[0].dataType, _INTEGER):
+        message = F.concat(F.lit("Quantity is not a whole number: "), quantity.cast("string"))
+        quantity = F.when(quantity % 1 != 0, F.raise_error(message)).otherwise(quantity)
     return df.select(
         F.col("CustomerID").cast("bigint").alias("CustomerID"),
         F.col("InvoiceDate").cast("timestamp_ntz").alias("InvoiceDate"),
-        F.col("Quantity").cast("bigint").alias("Quantity"),
+        quantity.cast("bigint").alias("Quantity"),
         F.col("UnitPrice").cast("double").alias("UnitPrice"),
     )

@@ -1,32 +1,26 @@
 """Streaming ingestion of the web-shop purchase feed.
 
-Each micro-batch is parsed (``sources.feed``), reduced to the first copy of every event,
-and checked against the events already ingested; good messages are appended to a
-purchase-lines table and bad ones to a quarantine table, both under the micro-batch's
-version, and the version log row commits them together.  A replayed micro-batch finds its
-id in the log and is skipped, so nothing is lost or written twice after a restart.
-
-The check against earlier events broadcasts the micro-batch's event ids (bounded by the
-trigger size, and counted before broadcasting) and scans only the ``event_id`` column of the
-ingested tables, so the growing history is never shuffled.
+Each micro-batch is reduced to the first copy of every event in it, parsed (``sources.feed``)
+and written under its own version; the version log row commits it.  A replayed micro-batch finds
+its id in the log and is skipped, so nothing is lost or written twice after a restart.
+
+Copies of an event can arrive in different micro-batches and in any order.  Ingestion never
+looks back; readers take each event's copy with the smallest (arrived_at, shard, seq) over all
+micro-batches, so lines, quarantine and profiles don't depend on how messages were batched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from custvalue.defaults import AS_OF
+from custvalue.operators.profile import customer_profile
 from custvalue.plans.versioned import VersionedTable
-from custvalue.plans.workspace import materialize
 from custvalue.sources.feed import FEED_SCHEMA, first_deliveries, good_lines, parse_messages, quarantined
-from custvalue.sources.purchases import PURCHASE_COLUMNS
-from custvalue.streaming.profile_store import ProfileStore
+from custvalue.streaming.profile_store import STREAM_PROFILE_COLUMNS
 from custvalue.streaming.purchases import run_to_end
 
-# Micro-batches with at most this many events broadcast their ids for the duplicate check.
-BROADCAST_EVENT_LIMIT = 2_000_000
-
 
 def read_feed_stream(
     spark: SparkSession, source: str, glob: str | None = None, files_per_trigger: int | None = None
@@ -44,71 +38,45 @@ class FeedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = VersionedTable(spark, f"{self.root}/batches")
-        self.lines_path = f"{self.root}/lines"
-        self.quarantine_path = f"{self.root}/quarantine"
-
-    def _read(self, path: str, upto: int | None) -> DataFrame | None:
-        if upto is None:
-            return None
-        try:
-            return self.spark.read.parquet(path).where(F.col("v") <= F.lit(upto))
-        except AnalysisException:
-            return None
-
-    def _batch_version(self, batch_id: str) -> int | None:
+        self.events_path = f"{self.root}/events"
+
+    def _ingested(self, batch_id: str) -> bool:
         log = self.log.log()
-        if log is None:
-            return None
-        row = log.where(F.col("note") == F.lit(batch_id)).agg(F.min("version")).first()
-        return row[0]
-
-    def lines(self) -> DataFrame | None:
-        df = self._read(self.lines_path, self.log.current_version())
-        return None if df is None else df.drop("v")
-
-    def quarantine(self) -> DataFrame | None:
-        df = self._read(self.quarantine_path, self.log.current_version())
-        return None if df is None else df.drop("v")
-
-    def ingest(self, messages: DataFrame, batch_id: str) -> DataFrame:
-        """Ingest one batch of messages; returns the good lines this batch contributed."""
-        done = self._batch_version(batch_id)
-        if done is not None:
-            return self.spark.read.parquet(self.lines_path).where(F.col("v") == F.lit(done)).drop("v")
-        parsed = materialize(parse_messages(first_deliveries(messages)))
-        current = self.log.current_version()
-        seen_parts = [df.select("event_id") for df in
-                      (self._read(self.lines_path, current), self._read(self.quarantine_path, current))
-                      if df is not None]
-        new = parsed
-        if seen_parts:
-            seen = seen_parts[0] if len(seen_parts) == 1 else seen_parts[0].unionByName(seen_parts[1])
-            ids = parsed.select("event_id").where(F.col("event_id").isNotNull())
-            if parsed.count() <= BROADCAST_EVENT_LIMIT:
-                ids = F.broadcast(ids)
-            already = seen.join(ids, "event_id", "left_semi").distinct()
-            new = parsed.join(already, "event_id", "left_anti")
+        return log is not None and not log.where(F.col("note") == F.lit(batch_id)).isEmpty()
+
+    def events(self) -> DataFrame:
+        """The first copy of every event ingested so far, parsed."""
+        version = self.log.current_version()
+        if version is None:
+            return parse_messages(self.spark.createDataFrame([], FEED_SCHEMA))
+        copies = self.spark.read.parquet(self.events_path).where(F.col("v") <= F.lit(version)).drop("v")
+        first = F.min_by(F.struct(*copies.columns), F.struct("arrived_at", "shard", "seq"))
+        return copies.groupBy(F.col("event_id").alias("_id")).agg(first.alias("_first")).select("_first.*")
+
+    def lines(self) -> DataFrame:
+        return good_lines(self.events())
+
+    def quarantine(self) -> DataFrame:
+        return quarantined(self.events())
+
+    def ingest(self, messages: DataFrame, batch_id: str) -> None:
+        """Ingest one batch of messages, unless it has been ingested before."""
+        if self._ingested(batch_id):
+            return
         version = self.log.next_version()
-        good = good_lines(new)
-        for df, path in ((good, self.lines_path), (quarantined(new), self.quarantine_path)):
-            df.withColumn("v", F.lit(version)).write.mode("overwrite").partitionBy("v").option(
-                "partitionOverwriteMode", "dynamic"
-            ).parquet(path)
+        parse_messages(first_deliveries(messages)).write.mode("overwrite").parquet(
+            f"{self.events_path}/v={version}"
+        )
         self.log.commit(self.spark.createDataFrame([(batch_id,)], "batch_id STRING"),
                         note=batch_id, version=version)
-        return self.spark.read.parquet(self.lines_path).where(F.col("v") == F.lit(version)).drop("v")
 
 
-def ingest_feed(stream: DataFrame, feed: FeedStore, checkpoint: str,
-                profiles: ProfileStore | None = None) -> FeedStore:
-    """Run the feed stream to the end of the available messages; optionally keep a profile
-    store current with the good lines of each micro-batch."""
+def feed_profiles(feed: FeedStore, as_of=AS_OF) -> DataFrame:
+    """Customer profiles over the lines ingested so far."""
+    return customer_profile(feed.lines(), as_of).select(*STREAM_PROFILE_COLUMNS)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        name = f"micro-batch-{batch_id}"
-        good = feed.ingest(batch, name)
-        if profiles is not None:
-            profiles.apply(good.select(*PURCHASE_COLUMNS), name)
 
-    run_to_end(stream, sink, checkpoint)
+def ingest_feed(stream: DataFrame, feed: FeedStore, checkpoint: str) -> FeedStore:
+    """Run the feed stream to the end of the available messages."""
+    run_to_end(stream, lambda batch, batch_id: feed.ingest(batch, f"micro-batch-{batch_id}"), checkpoint)
     return feed

@@ -154,16 +154,13 @@ class ProfileStore:
             already = seen.join(keys, match, "left_semi").select(
                 F.col("customer_id").alias("_c"), F.col("InvoiceDate").alias("_t"))
             new_times = new_times.join(already, match, "left_anti")
-        new_times.withColumn("v", F.lit(version)).write.mode("overwrite").partitionBy("v").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(self.times_path)
-        # Continue from the written partition: the anti-join above runs only once.
-        new_times = self.spark.read.parquet(self.times_path).where(F.col("v") == F.lit(version)).drop("v")
-        batch_ids.withColumn(
-            "v", F.lit(version)
-        ).write.mode("overwrite").partitionBy("v").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(self.batches_path)
+        # A folder per version, overwritten as a whole: a batch without valid lines leaves a readable
+        # file, and nothing of a merge that stopped before its commit remains.
+        times_now = f"{self.times_path}/v={version}"
+        new_times.write.mode("overwrite").parquet(times_now)
+        # Continue from the written folder: the anti-join above runs only once.
+        new_times = self.spark.read.parquet(times_now)
+        batch_ids.write.mode("overwrite").parquet(f"{self.batches_path}/v={version}")
         delta = per_time.groupBy("customer_id").agg(
             F.sum("_revenue").alias("revenue_sum"),
             F.sum("_lines").alias("line_count"),

@@ -75,6 +75,7 @@ CASES = {
     "stream_feed_profiles": (jobs.stream_feed_profiles, sql.STREAM_FEED_PROFILES_SQL),
     "segment_transition_matrix": (jobs.segment_transition_matrix,
                                   sql.SEGMENT_TRANSITION_MATRIX_SQL),
+    "clv_by_cohort": (jobs.clv_by_cohort, sql.CLV_BY_COHORT_SQL),
     "clv_by_market": (jobs.clv_by_market, sql.CLV_BY_MARKET_SQL),
     "customer_cohort_retention": (jobs.customer_cohort_retention,
                                   sql.CUSTOMER_COHORT_RETENTION_SQL),

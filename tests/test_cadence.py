@@ -2,6 +2,9 @@
 
 import math
 import os
+import statistics
+
+import pytest
 
 from custvalue import jobs
 from custvalue.operators.cadence import purchase_gaps, repeat_purchase_interval
@@ -17,20 +20,20 @@ def test_gaps_and_medians_match_brute_force(spark, data_root):
     expected = {}
     for c, ts in times.items():
         ts.sort()
-        expected[c] = [int((b - a).total_seconds() // 60) for a, b in zip(ts, ts[1:])]
+        expected[c] = [(b - a).total_seconds() / 86400 for a, b in zip(ts, ts[1:])]
     got_gaps = {}
     for r in purchase_gaps(lines).collect():
-        got_gaps.setdefault(r.customer_id, []).append(r.gap_minutes)
-    assert {c: sorted(g) for c, g in got_gaps.items()} == {
-        c: sorted(g) for c, g in expected.items() if g}
+        got_gaps.setdefault(r.customer_id, []).append(r.gap_days)
+    assert set(got_gaps) == {c for c, g in expected.items() if g}
+    for c, g in got_gaps.items():
+        assert sorted(g) == pytest.approx(sorted(expected[c]), rel=1e-12)
     result = {r.customer_id: r for r in repeat_purchase_interval(lines).collect()}
     assert set(result) == {c for c, g in expected.items() if g}
     for c, r in result.items():
         g = sorted(expected[c])
         assert r.purchase_times == len(g) + 1
-        assert math.isclose(r.mean_gap_days, sum(g) / len(g) / 1440, rel_tol=1e-12)
-        lower_median = g[math.ceil(0.5 * len(g)) - 1]
-        assert r.median_gap_days == lower_median / 1440
+        assert math.isclose(r.mean_gap_days, sum(g) / len(g), rel_tol=1e-12)
+        assert math.isclose(r.median_gap_days, statistics.median(g), rel_tol=1e-12)
 
 
 def test_interval_by_segment_matches_brute_force(spark, data_root):
@@ -44,5 +47,5 @@ def test_interval_by_segment_matches_brute_force(spark, data_root):
         values = sorted(part.median_gap_days)
         r = got[seg]
         assert r.customers == len(values)
-        assert r.median_gap_days == values[math.ceil(0.5 * len(values)) - 1]
+        assert math.isclose(r.median_gap_days, statistics.median(values), rel_tol=1e-12)
         assert math.isclose(r.mean_of_median_gap_days, sum(values) / len(values), rel_tol=1e-9)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custvalue import jobs
+from custvalue.defaults import AS_OF
 from custvalue.operators.segments import preset_model
 from custvalue.plans import batch_job, sinks, stages
 from custvalue.sources import purchases as src
@@ -45,10 +46,11 @@ def test_batch_job_rerun_replaces_outputs(spark, data_root, scratch):
     lines = src.read_purchase_lines(spark, src.table_path(data_dir, "purchase_lines"))
     early = lines.where(F.col("ingested_at") < F.lit("2011-07-01").cast("timestamp_ntz"))
     out, rpt = os.path.join(scratch, "out"), os.path.join(scratch, "rpt")
-    first = batch_job.value_and_publish(early.select(*src.PURCHASE_COLUMNS), out, rpt, "rerun_db", "t")
+    first = batch_job.value_and_publish(early.select(*src.PURCHASE_COLUMNS), out, rpt, "rerun_db", "t",
+                                        as_of=AS_OF)
     n_first = first.scored(spark).count()
     second = batch_job.run_customer_value_job(
-        spark, src.table_path(data_dir, "purchase_lines"), out, rpt, "rerun_db", "t")
+        spark, src.table_path(data_dir, "purchase_lines"), out, rpt, "rerun_db", "t", as_of=AS_OF)
     full = jobs.scored(spark, data_dir)
     got = second.scored(spark)
     assert got.count() == full.count() != n_first
@@ -108,7 +110,7 @@ def test_rerun_over_partial_output(spark, data_root, scratch):
     spark.createDataFrame([(1,)], "customer_id BIGINT").write.parquet(stale)
     os.remove(os.path.join(stale, "_SUCCESS"))
     result = batch_job.run_customer_value_job(
-        spark, src.table_path(data_dir, "purchase_lines"), out, rpt)
+        spark, src.table_path(data_dir, "purchase_lines"), out, rpt, as_of=AS_OF)
     full = jobs.scored(spark, data_dir)
     got = result.scored(spark)
     assert got.count() == full.count()

@@ -92,16 +92,13 @@ def test_feed_stream_with_restart(spark, data_root, scratch):
     os.makedirs(source)
     files = split_into_files(feed, "arrived_at", 4, os.path.join(scratch, "staging"), source)
     store = sfeed.FeedStore(spark, os.path.join(scratch, "feedstore"))
-    profiles = ProfileStore(spark, os.path.join(scratch, "profiles"))
     checkpoint = os.path.join(scratch, "checkpoint")
     for src, dst in files[:2]:
         shutil.copy(src, dst)
-    sfeed.ingest_feed(sfeed.read_feed_stream(spark, source, files_per_trigger=1), store, checkpoint,
-                      profiles)
+    sfeed.ingest_feed(sfeed.read_feed_stream(spark, source, files_per_trigger=1), store, checkpoint)
     for src, dst in files[2:]:
         shutil.copy(src, dst)
-    sfeed.ingest_feed(sfeed.read_feed_stream(spark, source, files_per_trigger=1), store, checkpoint,
-                      profiles)
+    sfeed.ingest_feed(sfeed.read_feed_stream(spark, source, files_per_trigger=1), store, checkpoint)
     expected_lines = fd.feed_lines(feed)
     got = store.lines().select(*expected_lines.columns)
     assert same_rows(got, expected_lines)
@@ -110,7 +107,7 @@ def test_feed_stream_with_restart(spark, data_root, scratch):
     assert got.count() + bad.count() == feed.select("event_id").distinct().count()
     expected_profiles = batch_profiles(spark, expected_lines.select(
         "CustomerID", "InvoiceDate", "Quantity", "UnitPrice"))
-    assert same_rows(sp.stream_profiles_table(profiles), expected_profiles)
+    assert same_rows(sfeed.feed_profiles(store), expected_profiles)
 
 
 def test_snapshot_scoring_equals_batch_job(spark, data_root):
@@ -118,3 +115,48 @@ def test_snapshot_scoring_equals_batch_job(spark, data_root):
     got = jobs.stream_snapshot_scoring(spark, data_dir)
     expected = jobs.scored(spark, data_dir).select(*got.columns)
     assert same_rows(got, expected)
+
+
+def test_streams_read_a_folder_of_files_like_a_single_file(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    for name in ("purchase_lines", "purchase_feed"):
+        spark.read.parquet(table_path(data_dir, name)).repartition(3).write.parquet(table_path(scratch, name))
+    for job in (jobs.stream_customer_profiles, jobs.stream_valid_line_counts, jobs.stream_data_freshness,
+                jobs.ingest_purchase_feed, jobs.stream_feed_profiles):
+        whole = job(spark, data_dir)
+        assert whole.count() > 0 and same_rows(job(spark, scratch), whole), job.__name__
+
+
+def test_a_first_batch_of_returns_leaves_an_empty_store(spark, data_root, scratch):
+    lines = read_purchase_lines(spark, table_path(os.path.join(data_root, "odd"), "purchase_lines"))
+    store = ProfileStore(spark, os.path.join(scratch, "store"))
+    store.apply(lines.where("Quantity < 0"), "returns")
+    assert store.profiles_now().count() == 0
+    store.apply(lines, "all")
+    assert same_rows(sp.stream_profiles_table(store), batch_profiles(spark, lines))
+
+
+def test_a_stopped_merge_counts_for_nothing(spark, data_root, scratch):
+    lines = read_purchase_lines(spark, table_path(os.path.join(data_root, "odd"), "purchase_lines"))
+    store = ProfileStore(spark, os.path.join(scratch, "store"))
+    # Purchase times left by a merge that never committed, made by a store that does.
+    other = ProfileStore(spark, os.path.join(scratch, "other"))
+    other.apply(lines, "stopped")
+    shutil.copytree(other.times_path, store.times_path)
+    store.apply(lines, "next")
+    assert same_rows(sp.stream_profiles_table(store), batch_profiles(spark, lines))
+
+
+def test_the_smallest_copy_of_an_event_wins_whenever_it_arrives(spark, scratch):
+    # Made-up messages: the earlier copy of an event comes in a later batch, with another price.
+    line = ('{"InvoiceNo": "1", "StockCode": "2", "Quantity": 1, "UnitPrice": %s, '
+            '"InvoiceDate": "2011-01-01T10:00:00", "CustomerID": 7}')
+    message = "SELECT '{}' AS event_id, {} AS shard, {}L AS seq, TIMESTAMP_NTZ'2011-01-0{} 00:00:00' AS arrived_at, '{}' AS payload"
+    store = sfeed.FeedStore(spark, os.path.join(scratch, "feed"))
+    assert store.lines().count() == 0
+    store.ingest(spark.sql(message.format("bad", 1, 1, 1, "no line")), "first")
+    assert store.lines().count() == 0 and store.quarantine().count() == 1
+    store.ingest(spark.sql(message.format("a", 1, 9, 3, line % 2.0)), "second")
+    store.ingest(spark.sql(message.format("a", 1, 5, 2, line % 3.0)), "third")
+    assert [r.UnitPrice for r in store.lines().collect()] == [3.0]
+    assert [r.monetary_value for r in sfeed.feed_profiles(store).collect()] == [3.0]
