@@ -22,7 +22,7 @@ from custvalue.plans.workspace import materialize
 
 BLOCKS = 4
 #: Vectors that meet in one comparison, from either side.
-TILE = 2_048
+TILE = 16_384
 #: Pairs that are verified at once.
 PAIRS = 100_000
 
@@ -123,8 +123,8 @@ def _compare(cosine: float):
                                   (np.flatnonzero(~guest & (side == right)), True)):
                 if twice and left > right:
                     continue
-                for start in range(0, len(homes), 512):
-                    part = homes[start : start + 512]
+                for start in range(0, len(homes), 256):
+                    part = homes[start : start + 256]
                     for p, q in _links(units[part], units[others], int(tile["block"].iloc[0]), cosine):
                         p, q = part[p], others[q]
                         if twice and left == right:
