@@ -79,9 +79,11 @@ def _links(a: np.ndarray, b: np.ndarray, block: int, cosine: float) -> Iterator[
     """Positions in ``a`` and ``b`` of vectors that ``block`` finds first and that are linked."""
     size = a.shape[1]
     blocks, shares = _blocks(size), _shares(size, cosine)
-    x, y = a[:, blocks[block]], b[:, blocks[block]]
-    norms = (x * x).sum(1)[:, None] + (y * y).sum(1)[None]
-    i, j = np.nonzero(norms - 2 * (x @ y.T) <= shares[block] + 1e-9)
+    x, y = a[:, blocks[block]].astype(np.float32), b[:, blocks[block]].astype(np.float32)
+    # One product gives all squared distances, in single precision and so with some room.
+    x = np.column_stack([x, (x * x).sum(1), np.ones(len(x), np.float32)])
+    y = np.column_stack([-2 * y, np.ones(len(y), np.float32), (y * y).sum(1)])
+    i, j = np.divmod(np.flatnonzero(x @ y.T <= np.float32(shares[block] + 1e-5)), max(1, len(y)))
     for start in range(0, len(i), PAIRS):
         p, q = i[start : start + PAIRS], j[start : start + PAIRS]
         left, right = a[p], b[q]
