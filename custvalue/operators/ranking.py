@@ -1,127 +1,88 @@
-"""Exact ranks and order statistics that never put a whole column into one task.
-
-``ranked_values`` unpivots one or more measures to (measure, value) rows and counts rows per
-distinct value (map-side pre-aggregation collapses a value held by a third of all rows into
-one partial row per task).  The distinct values of each measure are then split into range
-buckets at approximate quantiles; each bucket gets its row offset from the per-bucket totals
-(one number per bucket), and a window partitioned by (measure, bucket) adds the running count
-inside it.  The result gives, for every distinct value, the exact number of rows with a
-smaller value.  Cut points and order statistics are then single aggregates over it.
+"""Exact ranks and quantiles that never put a whole column into one task.
+
+Rows are counted per group and distinct value first (a value held by a third of all rows shrinks
+to one partial row per task).  The distinct values are then range-partitioned and written with
+the number of their partition; the totals of the partitions, a small table, give each partition
+its offset, and a window inside the partition adds the rest.  Quantiles and cut points are plain
+aggregates over the result, one row per group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from custvalue.plans.workspace import materialize
 
-# Range buckets per measure; per-bucket totals are the only values brought to the driver,
-# so this bounds what the driver holds regardless of the data size.
-DEFAULT_BUCKETS = 256
-
 
-def ranked_values(
-    df: DataFrame, measures: Mapping[str, Column | str], buckets: int = DEFAULT_BUCKETS
-) -> tuple[DataFrame, dict[str, int]]:
-    """Rows ``(m, v, cnt, below)``: for each measure ``m`` and distinct non-NULL value ``v``,
-    the rows holding it and the rows with a strictly smaller value; plus the number of
-    non-NULL rows per measure."""
+def ranked_values(df: DataFrame, measures: Mapping[str, Column | str]) -> DataFrame:
+    """``ranked_groups`` of several columns, each a group ``m`` under its name in ``measures``."""
     pairs = F.array(*[
         F.struct(F.lit(name).alias("m"),
                  (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
         for name, c in measures.items()
     ])
-    return ranked_groups(df.select(F.inline(pairs)), buckets)
-
-
-def ranked_groups(
-    pairs: DataFrame, buckets: int = DEFAULT_BUCKETS, max_groups: int = 10_000
-) -> tuple[DataFrame, dict[str, int]]:
-    """Like ``ranked_values`` for long-format input: rows ``(m, v)`` where ``m`` names the
-    group (a measure, a segment, ...) that each value is ranked within.  The number of
-    groups is bounded by ``max_groups`` (checked), since per-group bucket offsets are kept on
-    the driver."""
-    counts = materialize(
-        pairs.select(F.col("m").cast("string").alias("m"), F.col("v").cast("double").alias("v"))
-        .where(F.col("v").isNotNull())
-        .groupBy("m", "v")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    return ranked_groups(df.select(F.inline(pairs)))
+
+
+def ranked_groups(pairs: DataFrame) -> DataFrame:
+    """``m``, ``v``, ``cnt``, ``below`` and ``n`` for every distinct value ``v`` of each group ``m``:
+    the rows holding it, the rows of the group with a smaller value, and all its rows.
+
+    NULL values are left out; NaN is larger than any other value.  Groups may be of any number.
+    """
+    counts = (
+        pairs.select("m", F.col("v").cast("double").alias("v")).where(F.col("v").isNotNull())
+        .groupBy("m", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    placed = materialize(
+        counts.repartitionByRange("m", "v").withColumn("part", F.spark_partition_id()), "ranks"
     )
-    names = sorted(r["m"] for r in counts.select("m").distinct().limit(max_groups + 1).collect())
-    if len(names) > max_groups:
-        raise ValueError(f"more than {max_groups} groups to rank")
-    quantiles = [i / buckets for i in range(1, buckets)]
-    bounds = {
-        r["m"]: sorted({b for b in (r["q"] or []) if b is not None})
-        for r in counts.groupBy("m").agg(F.percentile_approx("v", quantiles, 10_000).alias("q")).collect()
-    }
-    bucketed = counts
-    bucket = F.lit(0)
-    for i, name in enumerate(names):
-        b = bounds.get(name, [])
-        if b:
-            out = f"_b{i}"
-            bucketed = Bucketizer(
-                splits=[float("-inf"), *b, float("inf")], inputCol="v", outputCol=out
-            ).transform(bucketed)
-            bucket = F.when(F.col("m") == name, F.col(out).cast("int")).otherwise(bucket)
-    bucketed = bucketed.select("m", "v", "cnt", bucket.alias("b"))
-    totals = {(r["m"], r["b"]): r["n"] for r in
-              bucketed.groupBy("m", "b").agg(F.sum("cnt").alias("n")).collect()}
-    offsets, n_by_measure = [], {}
-    for name in names:
-        running = 0
-        for b in range(len(bounds.get(name, [])) + 1):
-            offsets += [F.lit(f"{name}\u0000{b}"), F.lit(running).cast("bigint")]
-            running += totals.get((name, b), 0)
-        n_by_measure[name] = running
-    offset = F.element_at(F.create_map(*offsets), F.concat_ws("\u0000", "m", F.col("b").cast("string")))
-    within = Window.partitionBy("m", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.select(
-        "m", "v", "cnt", (offset + F.coalesce(F.sum("cnt").over(within), F.lit(0))).alias("below")
+    group = Window.partitionBy("_m")
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(F.col("m").alias("_m"), F.col("part").alias("_part")).agg(
+        F.sum("cnt").alias("_rows")
+    )
+    offsets = totals.select(
+        "_m", "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(group).alias("n"),
+    )
+    within = Window.partitionBy("m", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    here = F.col("m").eqNullSafe(F.col("_m")) & (F.col("part") == F.col("_part"))
+    return (
+        placed.withColumn("_before", F.coalesce(F.sum("cnt").over(within), F.lit(0)))
+        .join(offsets, here)
+        .select("m", "v", "cnt", (F.col("_offset") + F.col("_before")).alias("below"), "n")
     )
-    return ranked, n_by_measure
 
 
-def cut_points(ranked: DataFrame, n_by_measure: Mapping[str, int], tiers: int = 5
-               ) -> dict[str, list[float | None]]:
+def cut_points(ranked: DataFrame, tiers: int = 5) -> dict[str, list[float | None]]:
     """Per measure, for k = 1 .. tiers - 1, the smallest value with ``tiers * below >= k * n``.
 
     A value's tier ``1 + floor(tiers * below / n)`` is then one plus the number of cut points
     it reaches.  Integer arithmetic keeps the boundaries exact.
     """
-    n = F.lit(0)
-    for name, count in n_by_measure.items():
-        n = F.when(F.col("m") == name, F.lit(count)).otherwise(n)
-    aggs = [F.min(F.when(F.col("below") * tiers >= n * k, F.col("v"))).alias(f"c{k}")
-            for k in range(1, tiers)]
-    rows = {r["m"]: r for r in ranked.groupBy("m").agg(*aggs).collect()}
-    return {name: ([rows[name][f"c{k}"] for k in range(1, tiers)] if name in rows else [])
-            for name in n_by_measure}
-
-
-def order_statistics(ranked: DataFrame, indices: Mapping[str, Sequence[int]]
-                     ) -> dict[str, list[float | None]]:
-    """Per measure, the values at the given 0-based positions of the ascending order."""
-    aggs, keys = [], []
-    for name, idx in indices.items():
-        for j, i in enumerate(idx):
-            alias = f"s{len(keys)}"
-            keys.append((name, alias))
-            aggs.append(F.min(F.when((F.col("m") == name) & (F.col("below") + F.col("cnt") > F.lit(int(i))),
-                                     F.col("v"))).alias(alias))
-    if not aggs:
-        return {name: [] for name in indices}
-    row = ranked.agg(*aggs).first()
-    out: dict[str, list[float | None]] = {name: [] for name in indices}
-    for name, alias in keys:
-        out[name].append(row[alias])
-    return out
+    reached = lambda k: F.col("below") * tiers >= F.col("n") * k
+    cuts = F.array(*[F.min(F.when(reached(k), F.col("v"))) for k in range(1, tiers)])
+    return {r["m"]: r["cuts"] for r in ranked.groupBy("m").agg(cuts.alias("cuts")).collect()}
+
+
+def quantiles(ranked: DataFrame, fractions: Sequence[float]) -> DataFrame:
+    """``m`` and the array ``q`` of each group's quantiles, interpolated linearly between the values
+    at the positions around ``fraction * (n - 1)``."""
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("below") + F.col("cnt") > place, F.col("v")))
+
+    def quantile(fraction: float) -> Column:
+        place = F.lit(float(fraction)) * (F.col("n") - 1)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return F.when(low == high, low).otherwise(low + F.max(place - F.floor(place)) * (high - low))
+
+    return ranked.groupBy("m").agg(F.array(*map(quantile, fractions)).alias("q"))
 
 
 def tier_of(value: Column, cuts: Sequence[float | None]) -> Column:

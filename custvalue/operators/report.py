@@ -9,13 +9,12 @@ its whole-report share is computed over that bounded set of rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from custvalue.functions.columns import cents, cents_decimal, exact_mean
+from custvalue.operators.ranking import quantiles, ranked_groups
 
 
 def _segment_aggregates(scored: DataFrame, *keys: str | Column) -> DataFrame:
@@ -112,28 +111,13 @@ def clv_percentile_bands(scored: DataFrame, steps: int = 10) -> DataFrame:
     interpolated between neighbouring customers like ``percentile_cont``.
 
     Ranks come from the distributed exact-rank operator, grouped by segment, so no segment's
-    customers are sorted in one task; only the handful of order statistics reach the driver.
+    customers are sorted in one task.
     """
-    from custvalue.operators.ranking import order_statistics, ranked_groups
-
-    pairs = scored.select(F.col("kc_monetary_value").cast("string").alias("m"),
-                          F.col("CLV_SQL").alias("v"))
-    ranked, n_by_segment = ranked_groups(pairs)
-    fractions = [k / steps for k in range(1, steps)]
-    wanted = {}
-    for seg, n in n_by_segment.items():
-        positions = [p * (n - 1) for p in fractions]
-        wanted[seg] = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
-    values = order_statistics(ranked, wanted)
-    rows = []
-    for seg, n in n_by_segment.items():
-        at = dict(zip(wanted[seg], values[seg]))
-        for k, p in enumerate(fractions, start=1):
-            pos = p * (n - 1)
-            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-            rows.append((int(seg), k, float(at[lo] + (pos - lo) * (at[hi] - at[lo]))))
-    return scored.sparkSession.createDataFrame(
-        rows, "cluster_number INT, band INT, clv DOUBLE")
+    pairs = scored.select(F.col("kc_monetary_value").alias("m"), F.col("CLV_SQL").alias("v"))
+    bands = quantiles(ranked_groups(pairs), [k / steps for k in range(1, steps)])
+    return bands.select(F.col("m").cast("int").alias("cluster_number"), F.posexplode("q")).select(
+        "cluster_number", (F.col("pos") + 1).alias("band"), F.col("col").alias("clv")
+    )
 
 
 def clv_value_concentration(scored: DataFrame, fractions=(0.01, 0.1, 0.2)) -> DataFrame:
@@ -141,40 +125,25 @@ def clv_value_concentration(scored: DataFrame, fractions=(0.01, 0.1, 0.2)) -> Da
     per segment: for each fraction p, the ``ceil(p * n)`` highest-CLV customers' share of the
     group's total, in percent (NULL when the total is not positive).
 
-    The k-th highest value comes from the distributed exact ranks; the top-k sum is then the
-    values above it plus the remaining slots at that value, one exact aggregate.
+    Exact ranks tell how many customers of each distinct value are among the top ones.
     """
-    from custvalue.operators.ranking import order_statistics, ranked_groups
-
     all_key = "all"
-    seg = F.col("kc_monetary_value").cast("string")
-    pairs = scored.select(F.inline(F.array(
-        F.struct(F.lit(all_key).alias("m"), F.col("CLV_SQL").alias("v")),
-        F.struct(seg.alias("m"), F.col("CLV_SQL").alias("v")),
-    )))
-    ranked, n_by_group = ranked_groups(pairs)
-    ks = {g: [max(1, math.ceil(p * n)) for p in fractions] for g, n in n_by_group.items()}
-    # The k-th highest is at ascending position n - k.
-    thresholds = order_statistics(ranked, {g: [n_by_group[g] - k for k in ks[g]] for g in ks})
-    spark = scored.sparkSession
-    cuts = spark.createDataFrame(
-        [(g, float(p), k, float(t)) for g in ks
-         for p, k, t in zip(fractions, ks[g], thresholds[g])],
-        "m STRING, top_fraction DOUBLE, k BIGINT, t DOUBLE",
-    )
-    # One row per (group, fraction): bounded by the number of segments times the fractions.
-    dec = cents_decimal("v")
-    sums = pairs.join(F.broadcast(cuts), "m").groupBy("m", "top_fraction", "k", "t").agg(
-        F.sum(dec).alias("_total"),
-        F.sum(F.when(F.col("v") > F.col("t"), dec)).alias("_above"),
-        F.count(F.when(F.col("v") > F.col("t"), F.lit(1))).alias("_n_above"),
+    value = F.col("CLV_SQL").alias("v")
+    ranked = ranked_groups(scored.select(F.inline(F.array(
+        F.struct(F.lit(all_key).alias("m"), value),
+        F.struct(F.col("kc_monetary_value").cast("string").alias("m"), value),
+    ))))
+    tops = ranked.withColumn("top_fraction", F.explode(F.array(*[F.lit(float(p)) for p in fractions])))
+    customers = F.greatest(F.lit(1), F.ceil(F.col("top_fraction") * F.col("n")))
+    among = F.greatest(F.lit(0), F.col("below") + F.col("cnt") - F.col("n") + F.col("customers"))
+    worth = lambda number: F.sum(cents_decimal("v") * number.cast("decimal(20,0)"))
+    sums = tops.withColumn("customers", customers).groupBy("m", "top_fraction", "customers").agg(
+        worth(F.col("cnt")).alias("_total"), worth(F.least(F.col("cnt"), among)).alias("_top")
     )
-    top = F.coalesce(F.col("_above"), F.lit(0).cast("decimal(28,2)")) + (
-        (F.col("k") - F.col("_n_above")).cast("decimal(20,0)") * cents_decimal("t"))
-    share = F.when(F.col("_total") > 0, cents(F.try_divide(top * F.lit(100), F.col("_total"))))
+    share = F.try_divide(F.col("_top") * F.lit(100), F.col("_total"))
     return sums.select(
         F.when(F.col("m") != all_key, F.col("m").cast("int")).alias("cluster_number"),
         "top_fraction",
-        F.col("k").alias("customers"),
-        share.alias("value_share_pct"),
+        "customers",
+        F.when(F.col("_total") > 0, cents(share)).alias("value_share_pct"),
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custvalue.operators.lines import valid_lines
-from custvalue.operators.ranking import order_statistics, ranked_values
+from custvalue.operators.ranking import quantiles, ranked_values
 
 SUMMARY_COLUMNS = ("Quantity", "UnitPrice")
 _STATS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
@@ -79,37 +78,26 @@ def table_summary(df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> Da
     """Exact count, mean, sample stddev, min, quartiles and max per numeric column.
 
     Quartiles interpolate linearly between the values at positions ``p * (count - 1)``; the
-    needed order statistics come from exact distributed ranks, not from a single buffer of
+    values there come from exact distributed ranks, not from a single buffer of
     all values.  The statistics are computed on the cluster; only the final numbers are
     assembled on the driver.
     """
     spark = df.sparkSession
     moments = _moments(df, columns).first()
-    ranked, n_by_column = ranked_values(df, {c: c for c in columns})
-    wanted = {}
-    for c in columns:
-        n = n_by_column.get(c, 0)
-        pos = [p * (n - 1) for p in (0.25, 0.5, 0.75)] if n else []
-        wanted[c] = sorted({int(math.floor(x)) for x in pos} | {int(math.ceil(x)) for x in pos})
-    stats_at = order_statistics(ranked, wanted)
+    ranked = ranked_values(df, {c: c for c in columns})
+    quartiles = {r["m"]: r["q"] for r in quantiles(ranked, (0.25, 0.5, 0.75)).collect()}
     rows = []
     for c in columns:
         n = int(moments[f"{c}|count"] or 0)
-        quart = {}
-        if n:
-            values = dict(zip(wanted[c], stats_at[c]))
-            for p in (0.25, 0.5, 0.75):
-                pos = p * (n - 1)
-                lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-                quart[p] = values[lo] + (pos - lo) * (values[hi] - values[lo])
+        lower, middle, upper = quartiles.get(c, (None, None, None))
         stats = {
             "count": float(n),
             "mean": moments[f"{c}|mean"],
             "stddev": moments[f"{c}|stddev"],
             "min": moments[f"{c}|min"],
-            "25%": quart.get(0.25),
-            "50%": quart.get(0.5),
-            "75%": quart.get(0.75),
+            "25%": lower,
+            "50%": middle,
+            "75%": upper,
             "max": moments[f"{c}|max"],
         }
         rows += [(c, s, None if stats[s] is None else float(stats[s])) for s in _STATS]

@@ -53,9 +53,8 @@ def rfm_tiers(valued: DataFrame, tiers: int = 5, keep: tuple[str, ...] = ()) ->
         valued.select("customer_id", *keep,
                       *[expr.alias(f"_{k}") for k, expr in measures().items()])
     )
-    ranked, n_by_measure = ranked_values(base, {k: f"_{k}" for k in measures()})
-    cuts = cut_points(ranked, n_by_measure, tiers)
-    tier_cols = {k: tier_of(F.col(f"_{k}"), cuts[k]) for k in measures()}
+    cuts = cut_points(ranked_values(base, {k: f"_{k}" for k in measures()}), tiers)
+    tier_cols = {k: tier_of(F.col(f"_{k}"), cuts.get(k, [])) for k in measures()}
     return _finish(base, tier_cols, tiers, keep)
 
 
