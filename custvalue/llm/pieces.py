@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,12 @@ class PieceCodec:
         self.ids = {self.pieces[i]: i for i in ids if not special(i)}
         self.score = {p: sp.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        #: Lengths of the pieces that end in two given characters, longest first.
+        self.lengths: dict[str, list[int]] = {}
+        for size, end in sorted({(len(p), p[-2:]) for p in self.ids if len(p) > 1}, reverse=True):
+            self.lengths.setdefault(end, []).append(size)
+        for sizes in self.lengths.values():
+            sizes.append(1)
         # Blanks only begin pieces or fill them, so no piece reaches from a word into the next.
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("the vocabulary has pieces that span words")
@@ -66,27 +73,29 @@ class PieceCodec:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def _stand_together(self, left: str, right: str) -> bool:
-        key = (left, right)
-        fits = self.fits.get(key)
-        if fits is None:
-            if len(self.fits) > 1_000_000:
-                self.fits.clear()
-            fits = self.fits[key] = self._merged(left + right) == [left, right]
+        if len(self.fits) > 1_000_000:
+            self.fits.clear()
+        fits = self.fits[left, right] = self._merged(left + right) == [left, right]
         return fits
 
     def segment(self, text: str) -> Iterator[str]:
         """The pieces of ``text`` in order, each given out as soon as it is certain."""
+        ids, known, lengths, single = self.ids, self.fits.get, self.lengths.get, [1]
         ending = [""]  # ending[i]: the piece that ends before position base + i
-        base = 0
+        base, full = 0, min(4 * self.longest, len(text))
         for end in range(1, len(text) + 1):
-            for start in range(max(base, end - self.longest), end):
+            for size in lengths(text[end - 2 : end], single):
+                start = end - size
+                if start < base:
+                    continue
                 piece = text[start:end]
-                if piece in self.ids or len(piece) == 1:
+                if size == 1 or piece in ids:
                     left = ending[start - base]
-                    if not left or self._stand_together(left, piece):
+                    fits = known((left, piece)) if left else True
+                    if fits or fits is None and self._stand_together(left, piece):
                         ending.append(piece)
                         break
-            if len(ending) > 4 * self.longest or end == len(text):
+            if end == full:
                 alive = {end} if end == len(text) else set(range(end - self.longest + 1, end + 1))
                 while len(alive) > 1:  # follow the paths back until they meet
                     last = max(alive)
@@ -100,14 +109,14 @@ class PieceCodec:
                 yield from reversed(certain)
                 # The piece before the meeting point stays as the left neighbour of the next.
                 ending = [certain[0] if certain else ending[0], *ending[meet - base + 1 :]]
-                base = meet
+                base, full = meet, min(max(meet, end - self.longest) + 4 * self.longest, len(text))
 
     def _ids_of(self, chunk: str) -> bytes:
         ids: list[int] = []
         for piece in self.segment(chunk):
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        return np.array(ids, dtype="<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
