@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -105,10 +106,15 @@ def table_summary(df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> Da
 
 
 def approx_purchase_frequency(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct purchase times per customer (HyperLogLog++), one aggregation
-    with map-side sketches instead of a shuffle of every distinct time."""
+    """Approximate distinct purchase times per customer.
+
+    The sketches grow with what they hold, so the many customers with few purchases add only some
+    bytes each to the shuffle.
+    """
+    size = math.ceil(2 * math.log2(1.04 / relative_sd))
+    sketch = F.hll_sketch_agg(F.col("InvoiceDate").cast("string"), size)
     return valid_lines(lines).groupBy(F.col("CustomerID").alias("customer_id")).agg(
-        F.approx_count_distinct("InvoiceDate", relative_sd).alias("approx_frequency")
+        F.hll_sketch_estimate(sketch).alias("approx_frequency")
     )
 
 
