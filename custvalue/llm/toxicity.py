@@ -1,7 +1,8 @@
 """Toxic passages by how well two dictionaries compress them.
 
 Both dictionaries hold the same ordinary text.  The one for ordinary text adds more of it, the
-one for toxic text adds what keeps coming back in toxic documents.  A window of a text that
+one for toxic text adds passages of toxic documents that are rare elsewhere: words, beginnings of
+words and phrases.  A window of a text that
 compresses better with the second is toxic to the degree of the bytes it saves, and what all
 windows of a document save is compared with thresholds calibrated on labelled documents.
 """
@@ -32,6 +33,15 @@ WINDOW_WORDS = 4
 SHORTEST_MATCH = 6
 CHANCE_BYTES = 2
 LEVELS = 32
+#: Slots that short strings are counted in, how many times as frequent a string must be in toxic
+#: documents, and how many strings may be expected to pass for such by chance.
+SLOT_BITS = 24
+TIMES = 2
+MISTAKEN = 0.05
+#: Bytes of a word, its blank included, that belong to the word beside it.
+TOUCHED = 4
+#: Bytes kept of a word after the string that tells: the rest is an ending that others share.
+TAIL = 1
 
 WORD = re.compile(r"\w+")
 
@@ -82,39 +92,126 @@ class Savings:
         return min(total, LEVELS - 1)
 
 
-def _contexts(texts: Iterable[str]) -> Counter[str]:
-    """In how many contexts (by the word before) each word stands; copies of a text add none."""
-    found: set[tuple[str, str]] = set()
-    for text in texts:
-        words = WORD.findall(text.lower())
-        found.update(zip(["", *words], words))
-    return Counter(word for _, word in found)
+def _grams(text: bytes) -> np.ndarray:
+    """Hashes of all strings of ``SHORTEST_MATCH`` bytes."""
+    places = max(0, len(text) - SHORTEST_MATCH + 1)
+    raw = np.frombuffer(text, np.uint8).astype(np.uint64)
+    value = np.zeros(places, dtype=np.uint64)
+    for i in range(SHORTEST_MATCH):
+        value = value << np.uint64(8) | raw[i : i + places]
+    value *= np.uint64(0x9E3779B97F4A7C15)
+    return (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(64 - SLOT_BITS)
+
+
+class Evidence:
+    """In how many toxic and ordinary documents each short string occurs.
 
+    Copies add nothing: a document is one if most of its sampled places were seen before.
+    """
+
+    def __init__(self) -> None:
+        self.documents = np.zeros((2, 1 << SLOT_BITS), dtype=np.uint16)
+        self.seen = np.zeros((2, 1 << SLOT_BITS), dtype=bool)
+
+    def add(self, text: bytes, label: int) -> None:
+        grams = _grams(text)
+        # A place is a string with the one after it; those to look at are chosen by content.
+        places = _slots(grams[:-SHORTEST_MATCH] * np.uint64(31) + grams[SHORTEST_MATCH:])
+        places = np.unique(places[grams[:-SHORTEST_MATCH] % np.uint64(8) == 0])
+        known = self.seen[label, places]
+        if len(places) and 2 * known.sum() > len(places):
+            return
+        self.seen[label, places] = True
+        self.documents[label, np.unique(_slots(grams))] += 1
+
+    def telling(self) -> np.ndarray:
+        """By slot, which strings are more than ``TIMES`` as frequent in toxic documents.
+
+        Each has to be so by a bound (Chernoff's) on the chance of its own counts, under which
+        ``MISTAKEN`` strings in all are expected to pass wrongly; how clear others are plays no part.
+        """
+        zeros, ones = self.documents
+        fair = TIMES * ones.sum(dtype=np.int64) / max(1, TIMES * ones.sum(dtype=np.int64) + zeros.sum(dtype=np.int64))
+        found = np.zeros(len(ones), dtype=bool)
+        at = np.flatnonzero(ones)
+        if not len(at) or fair == 1:
+            return found
+        a, b = ones[at].astype(np.float64), zeros[at].astype(np.float64)
+        share = a / (a + b)
+        distance = a * np.log(share / fair) + b * np.log(np.maximum(1 - share, 1e-300) / (1 - fair))
+        found[at] = (share > fair) & (distance > np.log(len(at) / MISTAKEN))
+        return found
+
+
+def telling_strings(texts: Iterable[bytes], telling: np.ndarray) -> np.ndarray:
+    """Hashes of the strings that telling slots stand for: the most frequent one of each."""
+    found: Counter[int] = Counter()
+    for text in texts:
+        grams = np.unique(_grams(text))
+        found.update(grams[telling[_slots(grams)]].tolist())
+    best = {g >> (64 - SLOT_BITS): g for g, _ in reversed(found.most_common())}
+    return np.array(sorted(best.values()), dtype=np.uint64)
 
-def recurring_words(toxic: list[str], ordinary: list[str]) -> list[str]:
-    """Words that set toxic texts apart: with at least 0.6 times the evidence of the clearest one."""
-    a, b = _contexts(toxic), _contexts(ordinary)
-    all_a, all_b = max(1, sum(a.values())), max(1, sum(b.values()))
 
-    def evidence(word: str) -> float:
-        share = (a[word] + b[word]) / (all_a + all_b)
-        spread = (share * (1 / all_a + 1 / all_b)) ** 0.5
-        return (a[word] / all_a - b[word] / all_b) / spread
+def toxic_passages(texts: Iterable[bytes], telling: np.ndarray) -> list[bytes]:
+    """The passages of toxic texts that hold telling strings, the most frequent ones first, without
+    those that hold another or add no such string to the others.
 
-    found = {w: evidence(w) for w, n in a.items() if n > 1}
-    best = max(found.values(), default=0)
-    return sorted((w for w, e in found.items() if e >= 0.6 * best > 0), key=lambda w: (-found[w], w))
+    A word that telling strings only touch at its edge is left out, unless that edge is what sets
+    the passage apart.
+    """
+    found: Counter[bytes] = Counter()
+    strings: dict[bytes, set[int]] = {}  # with those that reach into the words around
+    for text in texts:
+        grams = _grams(text)
+        at = np.flatnonzero(np.isin(grams, telling))
+        # Strings that touch belong to one passage.
+        turns = np.flatnonzero(np.diff(at) > SHORTEST_MATCH)
+        begins, ends = at[np.append(0, turns + 1)[: len(at)]], at[np.append(turns, -1)[: len(at)]]
+        for begin, end in zip(begins.tolist(), (ends + SHORTEST_MATCH).tolist()):
+            first, last = text.rfind(b" ", 0, begin + 1) + 1, text.find(b" ", end - 1) + 1
+            last = min(last, end + TAIL)
+            edges = first, last
+            second, before = text.find(b" ", begin, end) + 1, text.rfind(b" ", begin, end) + 1
+            if first < begin and 0 < second < end and second - begin <= TOUCHED:
+                first, edges = second, (begin, edges[1])
+            if last > end and first < before and end - before < TOUCHED:
+                last, edges = before, (edges[0], end)
+            inner = text[first:last]
+            apart = np.isin(_grams(b" " + inner), telling).any()
+            passage = inner if apart else text[slice(*edges)]
+            found[passage] += 1
+            own = at[(at >= begin) & (at < end)]
+            strings.setdefault(passage, set()).update(grams[own].tolist())
+    passages: list[bytes] = []
+    held: set[int] = set()
+    for passage in sorted(found, key=lambda p: (-found[p], p)):
+        if not strings[passage] <= held:
+            if not any(b" " + p in b" " + passage for p in passages):
+                passages.append(passage)
+            held |= strings[passage]
+    return passages
 
 
 def fit_toxicity(rows: list[tuple[str, int]], seed: int = 7) -> ToxicityModel:
     """Dictionaries and calibration from texts with their labels."""
-    toxic = sorted(t for t, label in rows if label == 1)
+    evidence = Evidence()
+    for text, label in rows:
+        evidence.add(b"".join(windows(text)), label)
+    toxic = [b"".join(windows(t)) for t, label in rows if label == 1]
+    passages = toxic_passages(toxic, telling_strings(toxic, evidence.telling()))
     ordinary = sorted(t for t, label in rows if label == 0)
     rng = np.random.default_rng(seed)
     pool = [w for t in ordinary[:: max(1, len(ordinary) // 500)] for w in windows(t)]
-    text = b"".join(pool[i] for i in rng.permutation(len(pool))[:2_000]) or b" "
-    marked = (" ".join(recurring_words(toxic, ordinary) * 2) + " ").encode()[:DICTIONARY_BYTES]
-    base, more = text[:DICTIONARY_BYTES] + b" ", text[DICTIONARY_BYTES:][: len(marked)]
+    # The most frequent passages stand last, where they cost least to refer to.
+    marked = b"".join(reversed(passages)) * 2
+    size = DICTIONARY_BYTES + len(marked)
+    text = b"".join(pool[i] for i in rng.permutation(len(pool))[:size]) or b" "
+    base, more = text[:DICTIONARY_BYTES] + b" ", text[DICTIONARY_BYTES:size]
     lead = base[-LEAD_BYTES:]
     model = ToxicityModel(more + base, marked + base, lead, np.zeros(LEVELS))
     savings = Savings(model.ordinary, model.toxic, lead)

@@ -20,7 +20,7 @@ from custvalue.llm.simhash import group_near_copies, simhash
 from custvalue.llm.suffixes import suffix_array
 from custvalue.llm.token_counts import count_tokens
 from custvalue.llm.token_files import read_token_files, write_token_files
-from custvalue.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from custvalue.llm.toxicity import Savings, drop_toxic, fit_toxicity, score_toxicity, train_toxicity
 
 ODD = [
     None, "", " ", "\n\n", "a", "a" * 3000, "Same text, twice.", "Same text, twice.", "İ. x\x1cy",
@@ -252,3 +252,23 @@ def test_classifiers_learn_from_labels_and_keep_the_right_documents(spark, no_do
     nothing = known.where("false")
     assert score_quality(no_docs, train_quality(no_docs, nothing, "quality")).count() == 0
     assert score_toxicity(no_docs, train_toxicity(no_docs, nothing, "toxic")).count() == 0
+
+
+def test_rare_toxic_words_and_phrases_of_ordinary_words_are_learned():
+    rnd = random.Random(6)
+    words = ["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    # Made-up insults: one in most toxic documents, the others in a twelfth of them each.
+    marks = ["nastyword"] * 10 + ["vilestword", f"{words[0]} {words[1]} {words[2]}"]
+
+    def document(mark):
+        text = rnd.choices(words, k=60)
+        return " ".join(text[:20] + [mark] * 2 + text[20:40] + [mark] + text[40:])
+
+    rows = [(document(marks[i % 12]), 1) for i in range(600)]
+    rows += [(" ".join(rnd.choices(words, k=63)), 0) for _ in range(600)]
+    model = fit_toxicity(rows)
+    savings = Savings(model.ordinary, model.toxic, model.lead)
+    for mark in marks[-3:]:
+        assert np.mean([model.chances[savings(document(mark))] >= 0.5 for _ in range(50)]) > 0.9, mark
+    clean = [" ".join(rnd.choices(words, k=63)) for _ in range(200)]
+    assert np.mean([model.chances[savings(t)] >= 0.5 for t in clean]) < 0.05
