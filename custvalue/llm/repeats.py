@@ -4,7 +4,8 @@ Every window of ``length`` bytes is filed under an anchor inside it, chosen from
 alone, so equal windows anywhere share an anchor and the bytes around it.  Windows of one anchor
 that overlap entirely with another's are repeats at once.  Where anchors agree in part, at the
 edges of a copied passage, a suffix array over the differing surroundings tells which windows
-still have a match; what all share in the middle is one symbol there.
+still have a match; what all share in the middle is one symbol there.  Where too many share an
+anchor for that, each of their windows is hashed as a whole.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from custvalue.llm.chunks import slices, texts_of
 from custvalue.llm.suffixes import suffix_array
@@ -30,6 +31,10 @@ GRAM = 8
 STARTS = 1 << 20
 MERGED_BYTES = 24_000_000
 SYMBOLS = 150_000
+#: Hashed windows after which equal ones are merged.
+MERGED_WINDOWS = 1 << 20
+#: In place of the bytes that an edge needs: a window hashed as a whole, and a run known to repeat.
+WHOLE, KNOWN = 0, -1
 
 
 def _spread(length: int) -> int:
@@ -130,6 +135,9 @@ def _read_edges(length: int):
 
     A window reaches far to the left or far to the right of what all windows of its anchor share.
     Either kind must agree in that much more, which is hashed into its ``core``.
+
+    Windows of crowded anchors are hashed one by one, half of the hash in ``core`` and half in
+    ``before``.  Of equal ones in one stretch of input a single row goes on; all are known to repeat.
     """
     spread = _spread(length)
     half = spread // 2
@@ -144,7 +152,37 @@ def _read_edges(length: int):
                 core = np.uint64(xxh64_intdigest(text[begin:end], side)).view(np.int64)
                 yield int(core), low, high - low + 1, need, text[low:begin], text[end : high + length]
 
+    def told(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+            names=[c.split(" ")[0] for c in _EDGE_SCHEMA.split(", ")],
+        )
+
+    def merged(docs: list, starts: list[int], hashes: list[bytes]) -> Iterator[pa.RecordBatch]:
+        halves = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+        order = np.lexsort((halves[:, 1], halves[:, 0]))
+        new = np.append(True, (np.diff(halves[order], axis=0) != 0).any(axis=1))
+        count = np.diff(np.append(np.flatnonzero(new), len(order)))
+        known = np.zeros(len(order), dtype=bool)
+        known[order] = np.repeat(count > 1, count)
+        rows = [(docs[i], int(halves[i, 0]), starts[i], 1, WHOLE, hashes[i][8:], b"") for i in order[new].tolist()]
+        run = None
+        for i in np.flatnonzero(known).tolist():
+            if run and run[0] == docs[i] and run[1] + run[2] == starts[i]:
+                run[2] += 1
+                continue
+            if run:
+                rows.append((run[0], run[3], run[1], run[2], KNOWN, b"", b""))
+            # Any core will do; that of a hash of the place spreads them.
+            run = [docs[i], starts[i], 1, int(np.int64(xxh64_intdigest(f"{docs[i]} {starts[i]}") >> 1))]
+        if run:
+            rows.append((run[0], run[3], run[1], run[2], KNOWN, b"", b""))
+        for at in range(0, len(rows), STARTS >> 4):
+            yield told(rows[at : at + (STARTS >> 4)])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, starts, hashes = [], [], []
         for part in slices(batches):
             rows = []
             for doc, text, wanted in zip(
@@ -152,13 +190,20 @@ def _read_edges(length: int):
             ):
                 data = text.encode()
                 for a in wanted:
-                    rows += [(doc, *e) for e in edges(data, a["first"], a["starts"], a["at"])]
+                    if not a["crowded"]:
+                        rows += [(doc, *e) for e in edges(data, a["first"], a["starts"], a["at"])]
+                        continue
+                    windows = range(a["first"], a["first"] + a["starts"])
+                    docs += [doc] * len(windows)
+                    starts += windows
+                    hashes += [xxh3_128_digest(data[w : w + length]) for w in windows]
+                    if len(docs) > MERGED_WINDOWS:
+                        yield from merged(docs, starts, hashes)
+                        docs, starts, hashes = [], [], []
             if rows:
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                    names=[c.split(" ")[0] for c in _EDGE_SCHEMA.split(", ")],
-                )
+                yield told(rows)
+        if docs:
+            yield from merged(docs, starts, hashes)
 
     return read
 
@@ -198,7 +243,7 @@ def repeated_starts(edges: list[list[dict]]) -> list[tuple[int, int, int]]:
 
 
 def _match_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows from edges that arrive in order of their core."""
+    """Repeated windows from edges that arrive in order of their core, and whole ones of their hash."""
     def told(found: list[tuple]) -> pa.RecordBatch:
         types = [pa.int64(), pa.int64(), pa.int32()]
         return pa.RecordBatch.from_arrays(
@@ -209,8 +254,20 @@ def _match_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     groups: list[list[dict]] = []
     group: list[dict] = []
     symbols = 0
+    last, lone = None, None  # the latest whole window's hash, and its row while it has no equal
     for part in slices(batches):
+        whole = []
         for edge in part.to_pylist():
+            if edge["need"] in (WHOLE, KNOWN):
+                row = edge["doc_id"], edge["first"], edge["starts"]
+                if edge["need"] == KNOWN:
+                    whole.append(row)
+                elif last == (edge["core"], edge["before"]):
+                    whole += [row] if lone is None else [lone, row]
+                    lone = None
+                else:
+                    last, lone = (edge["core"], edge["before"]), row
+                continue
             if group and group[0]["core"] != edge["core"]:
                 if len(group) > 1:
                     groups.append(group)
@@ -220,6 +277,8 @@ def _match_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield told(repeated_starts(groups))
                     groups, symbols = [], 0
             group.append(edge)
+        if whole:
+            yield told(whole)
     if len(group) > 1:
         groups.append(group)
     if groups:
@@ -234,19 +293,20 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     shared = anchors.withColumns({
         "mixed": F.min("around").over(same_core) != F.max("around").over(same_core),
         "copies": F.count("*").over(same),
+        "crowded": F.count("*").over(same_core) * (_spread(length) + 2) > SYMBOLS,
         "speaks": F.row_number().over(same.orderBy("doc_id", "first")) == 1,
     }).where("known or mixed or copies > 1")
     shared = materialize(shared.drop("around"), "anchors")
     # One of each surroundings speaks for all that are equal.
     wanted = shared.where("mixed and speaks").groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "starts", "at")).alias("anchors")
+        F.collect_list(F.struct("first", "starts", "at", "crowded")).alias("anchors")
     )
     texts = docs.select("doc_id", "text").join(
         wanted.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of"))
     )
     edges = map_batches(texts.select("doc_id", "text", "anchors"), _read_edges(length), _EDGE_SCHEMA)
     matched = map_batches(
-        edges.repartition("core").sortWithinPartitions("core"), _match_edges,
+        edges.repartition("core").sortWithinPartitions("core", "need", "before"), _match_edges,
         "doc_id bigint, first bigint, starts int",
     )
     return shared.where("known or copies > 1").select("doc_id", "first", "starts").unionAll(matched)

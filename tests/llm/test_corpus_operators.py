@@ -226,6 +226,33 @@ def test_repeated_passages_are_cut(spark, docs, no_docs, length):
     assert remove_repeats(no_docs, length).count() == 0
 
 
+def test_no_suffix_array_grows_with_the_documents_that_share_a_passage(spark, monkeypatch):
+    from custvalue.llm import repeats
+
+    rnd = random.Random(8)
+    letters = lambda n: "".join(rnd.choices("abcdefgh", k=n))
+    shared, begun = letters(90), [letters(5) for _ in range(40)]
+    made = [letters(50) + rnd.choice(begun) + shared + rnd.choice(begun) + letters(50) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string").repartition(3).cache()
+    given, run = [], repeats.map_batches
+
+    def watched(df, function, schema):
+        if function is repeats._match_edges:
+            given.append(df)
+        return run(df, function, schema)
+
+    monkeypatch.setattr(repeats, "SYMBOLS", 300)
+    monkeypatch.setattr(repeats, "map_batches", watched)
+    found = repeats.find_repeats(docs, 64)
+    seen = Counter(t[p : p + 64] for t in made for p in range(len(t) - 63))
+    places = {(r.doc_id, p) for r in found.collect() for p in range(r.first, r.first + r.starts)}
+    assert places == {(i, p) for i, t in enumerate(made) for p in range(len(t) - 63) if seen[t[p : p + 64]] > 1}
+    sizes = Counter()
+    for edge in given[0].where("need > 0").collect():  # others are compared without an array
+        sizes[edge.core] += len(edge.before) + len(edge.after) + 2
+    assert places and max(sizes.values(), default=0) <= 300
+
+
 def test_classifiers_learn_from_labels_and_keep_the_right_documents(spark, no_docs):
     rnd = random.Random(4)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
