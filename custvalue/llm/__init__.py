@@ -11,6 +11,9 @@ and work partition by partition, so no task or driver ever holds the corpus:
 * ``token_counts``, ``pieces``  count tokens; encode and decode with a SentencePiece model
 * ``fingerprints``  position-aware anchors of a text, for matching edited copies
 * ``repeats``       removes long passages that occur elsewhere
+* ``negatives``     finds vectors of other labels that are hard to tell from an anchor's own
+* ``impacts``       finds the vectors with the highest inner products, exactly
+* ``lexical``       ranks documents by the terms that they share with given texts
 
 ``jobs`` applies each operator to the tables of a data folder.
 """

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from custvalue.llm.chunks import read_tokenizer
 from custvalue.llm.embeddings import group_near_vectors
 from custvalue.llm.fingerprints import match_edited
+from custvalue.llm.impacts import search_nearest
 from custvalue.llm.labelled import held_out
+from custvalue.llm.lexical import rank_documents
 from custvalue.llm.packing import pack_documents
 from custvalue.llm.pieces import decode_pieces, encode_pieces
 from custvalue.llm.quality import score_quality, train_quality
@@ -130,3 +132,16 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to find copies of it."""
+    return rank_documents(
+        _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), count=20
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth embedding, to judge approximate searches by."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return search_nearest(vectors, F.col("vec_id") % 100 == 0, scale=1024, count=10)
