@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custvalue.llm.blocks import Products, first_ranks, matrix, search_blocks, whole_vectors
+from custvalue.plans.workspace import materialize
 
 #: Places that an anchor walks in every list before it first compares the threshold.
 FIRST_STEP = 32
@@ -149,10 +150,10 @@ def mine_hard_negatives(
         ),
         ["anchor_id"], positives, F.desc("positive_score"), F.asc("positive_id"),
     )
-    # At most ``positives`` entries each.
-    listed = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+    # At most ``positives`` entries each; written, as the second search reads them more than once.
+    listed = materialize(near.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")
-    )
+    ), "positives")
     found = search_blocks(
         chosen.join(listed, "vec_id"), rows, _find_negatives(negatives, lowest, highest),
         ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"],
