@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 from custvalue.defaults import AS_OF, PRESET_MODEL_ID
 from custvalue.functions.clv import register_clv_function
 from custvalue.operators import accounts as acc
+from custvalue.operators import backtest as bt
 from custvalue.operators import cadence as cd
 from custvalue.operators import cohorts as co
+from custvalue.operators import forecast as fo
 from custvalue.operators import learning as lr
 from custvalue.operators import lines as ln
 from custvalue.operators import profile as pr
 from custvalue.operators import report as rp
+from custvalue.operators import returns as rt
 from custvalue.operators import segments as sg
 from custvalue.operators import stats as st
 from custvalue.operators import tiers as tr
 from custvalue.operators import value as va
 from custvalue.plans import batch_job as bj
+from custvalue.plans import history as hi
 from custvalue.plans import sinks as sk
 from custvalue.plans import snapshots as sn
 from custvalue.plans import stages as stg
@@ -508,3 +512,36 @@ def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         _purchases(spark, data_dir), preset(spark, data_dir),
         datetime.date(2010, 12, 1), datetime.date(2011, 12, 1),
     )
+
+
+# What happened after purchases -------------------------------------------------------
+
+def customer_value_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.value_after_returns(valued(spark, data_dir), _lines(spark, data_dir))
+
+
+def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bt.clv_backtest(_purchases(spark, data_dir), preset(spark, data_dir), MID_YEAR_CUT)
+
+
+def estimate_clv_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acc.estimate_clv_inputs(valued(spark, data_dir), _accounts(spark, data_dir), MID_YEAR_CUT)
+
+
+def segment_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept reports after one run of the batch job per month in which lines landed."""
+    work = ws.scratch_path(spark, "segment_report_history")
+    lines, model = _lines(spark, data_dir), preset(spark, data_dir)
+    for run_date in hi.months_after_landing(lines):
+        hi.run_and_record(lines, f"{work}/output", f"{work}/report", f"{work}/history", run_date, model)
+    return hi.report_history(spark, f"{work}/history")
+
+
+# Forecasts ---------------------------------------------------------------------------
+
+def predict_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fo.predict_returning(_purchases(spark, data_dir), datetime.datetime(2011, 10, 1), days=60)
+
+
+def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fo.forecast_spend(_purchases(spark, data_dir), datetime.datetime(2011, 9, 1), days=90)

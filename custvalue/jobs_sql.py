@@ -666,3 +666,79 @@ SELECT k.cluster_number, k.top_fraction, k.k AS customers,
                        "CAST(k.total * 100 AS HUGEINT)")} END AS value_share_pct
 FROM k JOIN r ON r.cluster_number IS NOT DISTINCT FROM k.cluster_number AND r.rk <= k.k
 GROUP BY k.cluster_number, k.top_fraction, k.k, k.total"""
+
+
+CUSTOMER_VALUE_AFTER_RETURNS_SQL = f"""
+WITH {_VALUED_CTE},
+moves AS (SELECT CustomerID, StockCode, InvoiceDate, UnitPrice, Quantity,
+                 row_number() OVER (PARTITION BY CustomerID, StockCode
+                                    ORDER BY InvoiceDate, Quantity < 0, UnitPrice DESC) AS step
+          FROM purchase_lines
+          WHERE CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL AND UnitPrice > 0 AND Quantity <> 0),
+sums AS (SELECT *, sum(Quantity) OVER w AS s FROM moves
+         WINDOW w AS (PARTITION BY CustomerID, StockCode ORDER BY step)),
+lows AS (SELECT *, least(0, min(s) OVER w) AS low FROM sums
+         WINDOW w AS (PARTITION BY CustomerID, StockCode ORDER BY step)),
+taken AS (SELECT CustomerID, UnitPrice, Quantity,
+                 -Quantity - (lag(low, 1, 0) OVER w - low) AS units
+          FROM lows WINDOW w AS (PARTITION BY CustomerID, StockCode ORDER BY step)),
+back AS (SELECT CustomerID, sum(units) AS units,
+                round(sum(CAST(units AS DECIMAL(18,0))
+                          * CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(18,6))), 2) AS returned
+         FROM taken WHERE Quantity < 0 GROUP BY CustomerID),
+net AS (SELECT v.*, coalesce(b.units, 0) AS units, coalesce(b.returned, 0) AS returned,
+               CAST(CAST(v.monetary_value AS DECIMAL(18,2)) - coalesce(b.returned, 0) AS DOUBLE) AS n
+        FROM valued_out v LEFT JOIN back b ON b.CustomerID = v.customer_id)
+SELECT customer_id, monetary_value, CAST(units AS BIGINT) AS returned_units,
+       CAST(returned AS DOUBLE) AS returned_value, n AS net_value, CLV_SQL,
+       {_half_up(_CLV.format(m="n", f="frequency", r="recency_dt", d="CAST(0.1 AS DOUBLE)"))} AS net_clv
+FROM net"""
+
+CLV_BACKTEST_SQL = f"""
+WITH {scored_cte("", "InvoiceDate < TIMESTAMP '2011-07-01 00:00:00'")},
+later AS (SELECT CustomerID, sum({_REV}) AS spend FROM purchase_lines
+          WHERE {_VALID} AND InvoiceDate >= TIMESTAMP '2011-07-01 00:00:00' GROUP BY CustomerID),
+g AS (SELECT kc_monetary_value AS cluster_number, count(*) AS customers,
+             sum(CAST(CLV_SQL AS DECIMAL(18,2))) AS clv, count(CustomerID) AS returning_customers,
+             coalesce(sum(spend), 0) AS spend
+      FROM scored LEFT JOIN later ON CustomerID = customer_id GROUP BY kc_monetary_value)
+SELECT cluster_number, customers, {_ratio_cents("clv", "customers", 2)} AS avg_clv,
+       returning_customers, {_ratio_cents("spend", "customers", 4)} AS avg_later_spend,
+       CASE WHEN sum(spend) OVER () > 0 THEN
+         {_ratio_cents("spend * 1000000", "CAST(sum(spend) OVER () * 10000 AS HUGEINT)")} END
+         AS percent_of_later_spend
+FROM g"""
+
+ESTIMATE_CLV_INPUTS_SQL = f"""
+WITH {_VALUED_CTE},
+g AS (SELECT coalesce(a.Country, 'UNKNOWN') AS country, count(*) AS customers,
+             sum(monetary_value) / sum(frequency) AS revenue_per_purchase,
+             avg(date_diff('day', CAST(dt_first_Invoice AS DATE), CAST(dt_last_Invoice AS DATE)) / 365.0)
+                 AS lifetime_years,
+             avg(acquisition_cost) AS acquisition_cost,
+             avg(CASE WHEN dt_last_Invoice >= DATE '2011-07-01' THEN 1.0 ELSE 0.0 END)
+                 FILTER (WHERE dt_first_Invoice < DATE '2011-07-01') AS retention_rate
+      FROM valued_out LEFT JOIN customer_accounts a ON a.CustomerID = customer_id GROUP BY 1)
+SELECT *, (revenue_per_purchase * lifetime_years - acquisition_cost) / (1 + 0.1 - retention_rate)
+          AS market_clv
+FROM g"""
+
+
+def _report_of_run(month: str) -> str:
+    """The segment report of a run at the end of ``month`` over the lines landed by then; no rows when
+    nothing landed in that month."""
+    end = f"(DATE '{month}' + INTERVAL 1 MONTH)"
+    return f"""(WITH {scored_cte("", f"ingested_at < {end}")}
+SELECT CAST({end} AS DATE) AS run_date, kc_monetary_value AS cluster_number,
+       {_ratio_cents("count(*) * 100", "(SELECT count(*) FROM scored)")} AS percent_of_customers,
+       {_ratio_cents("sum(CAST(CLV_SQL AS DECIMAL(18,2)))", "count(*)", 2)} AS avg_clv,
+       {_ratio_cents("sum(CAST(monetary_value AS DECIMAL(18,2)))", "count(*)", 2)} AS avg_monetary_value
+FROM scored
+WHERE EXISTS (FROM purchase_lines WHERE date_trunc('month', ingested_at) = DATE '{month}')
+GROUP BY kc_monetary_value)"""
+
+
+SEGMENT_REPORT_HISTORY_SQL = "\nUNION ALL\n".join(
+    _report_of_run(month)
+    for month in ("2010-12-01", *(f"2011-{m:02}-01" for m in range(1, 13)), "2012-01-01", "2012-02-01")
+)

@@ -6,9 +6,12 @@ lines reaches the join as a single row.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custvalue.defaults import DISCOUNT
 from custvalue.functions.clv import clv
 from custvalue.functions.columns import cents, exact_mean, exact_sum, line_revenue_rounded
 from custvalue.operators.lines import valid_lines
@@ -102,3 +105,34 @@ def clv_by_market(valued: DataFrame, accounts: DataFrame, markets: DataFrame,
         cents(exact_mean("CLV_SQL")).alias("avg_clv_default"),
         cents(exact_mean("_market_clv")).alias("avg_clv_market"),
     )
+
+
+def estimate_clv_inputs(
+    valued: DataFrame, accounts: DataFrame, cut: datetime.datetime, discount: float = DISCOUNT
+) -> DataFrame:
+    """The inputs of the retention-based lifetime value per country, from what customers did.
+
+    ``revenue_per_purchase`` weighs every purchase alike, ``lifetime_years`` runs from first to last
+    purchase, and ``retention_rate`` is the share of customers first seen before ``cut`` who bought
+    at or after it.  Countries are those of the accounts, 'UNKNOWN' without one.  An estimate that no
+    customer contributes to is NULL, and ``market_clv``, the value these inputs give, is then NULL too.
+    """
+    acct = one_account_per_customer(accounts).select(
+        F.col("CustomerID").alias("_acct_id"), F.col("Country").alias("_country"),
+        F.col("acquisition_cost").alias("_cost"),
+    )
+    joined = valued.join(acct, F.col("customer_id") == F.col("_acct_id"), "left")
+    early = F.col("dt_first_Invoice") < F.lit(cut)
+    days = F.datediff(F.to_date("dt_last_Invoice"), F.to_date("dt_first_Invoice"))
+    mean = lambda total, number: F.try_divide(total.cast("double"), number)
+    inputs = joined.groupBy(F.coalesce("_country", F.lit("UNKNOWN")).alias("country")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        mean(exact_sum("monetary_value"), F.sum("frequency")).alias("revenue_per_purchase"),
+        mean(F.sum(days) / F.lit(365.0), F.count(F.lit(1))).alias("lifetime_years"),
+        mean(exact_sum("_cost", COST_SCALE), F.count("_cost")).alias("acquisition_cost"),
+        mean(F.count_if(early & (F.col("dt_last_Invoice") >= F.lit(cut))), F.count_if(early))
+        .alias("retention_rate"),
+    )
+    value = F.col("revenue_per_purchase") * F.col("lifetime_years") - F.col("acquisition_cost")
+    factor = F.lit(1.0 + discount) - F.col("retention_rate")
+    return inputs.withColumn("market_clv", F.try_divide(value, factor))

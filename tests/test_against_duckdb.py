@@ -80,6 +80,11 @@ CASES = {
     "customer_cohort_retention": (jobs.customer_cohort_retention,
                                   sql.CUSTOMER_COHORT_RETENTION_SQL),
     "clv_percentile_bands": (jobs.clv_percentile_bands, sql.CLV_PERCENTILE_BANDS_SQL),
+    "customer_value_after_returns": (jobs.customer_value_after_returns,
+                                     sql.CUSTOMER_VALUE_AFTER_RETURNS_SQL),
+    "clv_backtest": (jobs.clv_backtest, sql.CLV_BACKTEST_SQL),
+    "estimate_clv_inputs": (jobs.estimate_clv_inputs, sql.ESTIMATE_CLV_INPUTS_SQL),
+    "segment_report_history": (jobs.segment_report_history, sql.SEGMENT_REPORT_HISTORY_SQL),
     "clv_value_concentration": (jobs.clv_value_concentration, sql.CLV_VALUE_CONCENTRATION_SQL),
 }
 
