@@ -2,7 +2,8 @@
 
 Frequency counts distinct purchase times over a customer's whole history, so the store
 keeps the distinct (customer, purchase time) pairs it has seen; a batch adds only the times
-that are new.  Those pairs are spread over tasks by both columns, so a customer with a very
+that are new.  The pairs lie in folders by purchase month, and a merge reads only the months its
+own lines fall in.  They are spread over tasks by both columns, so a customer with a very
 large history is not a hot key.  Revenue, line counts and first / last purchase are plain
 sums and extremes, merged with one full outer join on the customer.
 
@@ -20,6 +21,8 @@ its commit is simply redone, so replaying a batch never counts it twice.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -38,6 +41,8 @@ AGGREGATE_COLUMNS = (
 # already-seen check.
 BROADCAST_KEY_LIMIT = 2_000_000
 
+TIMES_SCHEMA = "customer_id BIGINT, InvoiceDate TIMESTAMP_NTZ, purchase_month DATE, v INT"
+
 STREAM_PROFILE_COLUMNS = (
     "customer_id", "frequency", "monetary_value", "avg_revenue", "dt_first_Invoice",
     "dt_last_Invoice",
@@ -55,24 +60,26 @@ class ProfileStore:
         self.times_path = f"{self.root}/purchase_times"
         self.batches_path = f"{self.root}/applied_batches"
 
-    def _committed(self, path: str, version: int | None = -1) -> DataFrame | None:
+    def _committed(self, path: str, schema: str, version: int | None = -1) -> DataFrame:
         """Rows of a companion table written by committed merges (up to ``version``)."""
         if version == -1:
             version = self.profiles.current_version()
-        if version is None:
-            return None
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-        return df.where(F.col("v") <= F.lit(version))
+        if version is not None:
+            try:
+                return self.spark.read.schema(schema).parquet(path).where(F.col("v") <= F.lit(version))
+            except AnalysisException:  # no merge has written it yet
+                pass
+        return self.spark.createDataFrame([], schema)
 
     def applied_batches(self, version: int | None = -1) -> DataFrame:
         """Ids of the batches merged so far, with the version that merged them."""
-        df = self._committed(self.batches_path, version)
-        if df is None:
-            return self.spark.createDataFrame([], "batch_id STRING, v INT")
-        return df.select("batch_id", "v")
+        return self._committed(self.batches_path, "batch_id STRING, v INT", version)
+
+    def seen_times(self, months: list[datetime.date], version: int | None = -1) -> DataFrame:
+        """The ``customer_id`` and ``InvoiceDate`` pairs merged so far that fall in ``months``, given
+        by their first days."""
+        seen = self._committed(self.times_path, TIMES_SCHEMA, version)
+        return seen.where(F.col("purchase_month").isin(months)).select("customer_id", "InvoiceDate")
 
     def _base_version(self) -> int:
         log = self.profiles.log()
@@ -142,24 +149,27 @@ class ProfileStore:
             "purchase_times",
         )
         version = (current or 0) + 1
-        seen = self._committed(self.times_path, current)
+        month = F.to_date(F.trunc("InvoiceDate", "month")).alias("purchase_month")
+        months = [r.purchase_month for r in per_time.select(month).distinct().collect()]
         new_times = per_time.select("customer_id", "InvoiceDate")
-        if seen is not None:
+        if current is not None and months:
             keys = new_times.select(F.col("customer_id").alias("_c"), F.col("InvoiceDate").alias("_t"))
             if keys.count() <= BROADCAST_KEY_LIMIT:
                 # The batch's keys are bounded and counted: broadcast them and scan the seen
                 # times once, instead of shuffling the whole history every batch.
                 keys = F.broadcast(keys)
             match = F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("InvoiceDate") == F.col("_t"))
-            already = seen.join(keys, match, "left_semi").select(
+            already = self.seen_times(months, current).join(keys, match, "left_semi").select(
                 F.col("customer_id").alias("_c"), F.col("InvoiceDate").alias("_t"))
             new_times = new_times.join(already, match, "left_anti")
-        # A folder per version, overwritten as a whole: a batch without valid lines leaves a readable
-        # file, and nothing of a merge that stopped before its commit remains.
+        # A folder per version, overwritten as a whole, so that nothing of a merge that stopped before
+        # its commit remains.  Rebalancing gives each month few files, and a busy one several tasks.
         times_now = f"{self.times_path}/v={version}"
-        new_times.write.mode("overwrite").parquet(times_now)
+        new_times.withColumn("purchase_month", month).hint("rebalance", F.col("purchase_month")).write.mode(
+            "overwrite"
+        ).partitionBy("purchase_month").parquet(times_now)
         # Continue from the written folder: the anti-join above runs only once.
-        new_times = self.spark.read.parquet(times_now)
+        new_times = self.spark.read.schema(TIMES_SCHEMA).parquet(times_now)
         batch_ids.write.mode("overwrite").parquet(f"{self.batches_path}/v={version}")
         delta = per_time.groupBy("customer_id").agg(
             F.sum("_revenue").alias("revenue_sum"),

@@ -9,6 +9,8 @@ aggregations, written in full after each micro-batch.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,13 +113,25 @@ def score_snapshot(
 
 def daily_batches(lines: DataFrame) -> DataFrame:
     """Landed lines tagged with their landing day, the unit of the daily upsert."""
-    return lines.withColumn("_day", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"))
+    return lines.withColumn("_day", F.to_date("ingested_at"))
 
 
-def upsert_daily_batches(store: ProfileStore, lines: DataFrame) -> int | None:
-    """Merge every landing day of ``lines`` that the store has not merged yet.
+def upsert_daily_batches(store: ProfileStore, lines: DataFrame, days_per_merge: int = 92) -> int | None:
+    """Merge every landing day of ``lines`` that the store has not merged yet, in date order.
 
-    Days are independent batches: merging them one per commit in date order or all pending
-    days in one commit gives the same store, so pending days are merged together.
+    A daily run finds one new day.  A store that is behind catches up by ``days_per_merge`` days at a
+    time; any number gives the same profiles.  Returns the last committed version, or None when no
+    day was new.
     """
-    return store.apply(daily_batches(lines), F.col("_day"))
+    merged = {r.batch_id for r in store.applied_batches().collect()}
+    landed = [r[0] for r in lines.select(F.to_date("ingested_at")).distinct().collect() if r[0]]
+    pending = sorted(day for day in landed if day.isoformat() not in merged)
+    version = None
+    for start in range(0, len(pending), days_per_merge):
+        days = pending[start : start + days_per_merge]
+        # Bounds on the stored column let the scan skip lines landed at other times.
+        since, until = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in
+                        (days[0], days[-1] + datetime.timedelta(days=1)))
+        part = lines.where((F.col("ingested_at") >= since) & (F.col("ingested_at") < until))
+        version = store.apply(daily_batches(part), F.col("_day"))
+    return version

@@ -1,12 +1,17 @@
 """Physical plans: filters reach the scan, only needed columns are read, and the valuation
 runs without Python evaluation or single-partition windows."""
 
+import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from custvalue import jobs
 from custvalue.operators.profile import customer_profile
 from custvalue.operators.segments import assign_segments, preset_model
 from custvalue.operators.value import value_customers
+from custvalue.streaming.profile_store import ProfileStore
+from custvalue.streaming.purchases import upsert_daily_batches
 
 
 def plan_of(df) -> str:
@@ -50,3 +55,16 @@ def test_profile_spreads_a_hot_customer(spark, data_root):
     plan = customer_profile(lines)._jdf.queryExecution().executedPlan().toString()
     exchanges = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x]
     assert any("CustomerID" in x and "InvoiceDate" in x for x in exchanges)
+
+
+def test_a_merge_reads_only_the_purchase_months_it_touches(spark, data_root, scratch):
+    lines = jobs._lines(spark, os.path.join(data_root, "sf0.001"))
+    store = ProfileStore(spark, scratch)
+    assert upsert_daily_batches(store, lines, days_per_merge=150) > 1
+    touched = [datetime.date(2011, 3, 1), datetime.date(2011, 4, 1)]
+    seen = store.seen_times(touched)
+    pushed = plan_of(seen).split("PartitionFilters: [")[1].split("]")[0]
+    assert "purchase_month" in pushed
+    month_of = F.split(F.input_file_name(), "purchase_month=")[1]
+    read = {r[0][:10] for r in seen.select(month_of).distinct().collect()}
+    assert read == {m.isoformat() for m in touched}
