@@ -1,8 +1,9 @@
 """Streaming ingestion of the web-shop purchase feed.
 
-Each micro-batch is reduced to the first copy of every event in it, parsed (``sources.feed``)
-and written under its own version; the version log row commits it.  A replayed micro-batch finds
-its id in the log and is skipped, so nothing is lost or written twice after a restart.
+Each micro-batch is reduced to the first copy of every event in it and parsed (``sources.feed``).
+Good lines are appended to one table and bad messages to another, both under the micro-batch's own
+version; the version log row commits them together.  A replayed micro-batch finds its id in the log
+and is skipped, so nothing is lost or written twice after a restart.
 
 Copies of an event can arrive in different micro-batches and in any order.  Ingestion never
 looks back; readers take each event's copy with the smallest (arrived_at, shard, seq) over all
@@ -17,7 +18,16 @@ from pyspark.sql import functions as F
 from custvalue.defaults import AS_OF
 from custvalue.operators.profile import customer_profile
 from custvalue.plans.versioned import VersionedTable
-from custvalue.sources.feed import FEED_SCHEMA, first_deliveries, good_lines, parse_messages, quarantined
+from custvalue.plans.workspace import materialize
+from custvalue.sources.feed import (
+    FEED_LINE_COLUMNS,
+    FEED_SCHEMA,
+    QUARANTINE_COLUMNS,
+    first_deliveries,
+    good_lines,
+    parse_messages,
+    quarantined,
+)
 from custvalue.streaming.profile_store import STREAM_PROFILE_COLUMNS
 from custvalue.streaming.purchases import run_to_end
 
@@ -38,18 +48,21 @@ class FeedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = VersionedTable(spark, f"{self.root}/batches")
-        self.events_path = f"{self.root}/events"
+        self.lines_path = f"{self.root}/purchase_lines"
+        self.quarantine_path = f"{self.root}/quarantine"
 
     def _ingested(self, batch_id: str) -> bool:
         log = self.log.log()
         return log is not None and not log.where(F.col("note") == F.lit(batch_id)).isEmpty()
 
     def events(self) -> DataFrame:
-        """The first copy of every event ingested so far, parsed."""
+        """The first copy of every event ingested so far, parsed; ``reason`` is NULL for good ones."""
         version = self.log.current_version()
         if version is None:
             return parse_messages(self.spark.createDataFrame([], FEED_SCHEMA))
-        copies = self.spark.read.parquet(self.events_path).where(F.col("v") <= F.lit(version)).drop("v")
+        tables = (self.spark.read.parquet(p) for p in (self.lines_path, self.quarantine_path))
+        good, bad = (t.where(F.col("v") <= F.lit(version)).drop("v") for t in tables)
+        copies = good.unionByName(bad, allowMissingColumns=True)
         first = F.min_by(F.struct(*copies.columns), F.struct("arrived_at", "shard", "seq"))
         return copies.groupBy(F.col("event_id").alias("_id")).agg(first.alias("_first")).select("_first.*")
 
@@ -64,9 +77,12 @@ class FeedStore:
         if self._ingested(batch_id):
             return
         version = self.log.next_version()
-        parse_messages(first_deliveries(messages)).write.mode("overwrite").parquet(
-            f"{self.events_path}/v={version}"
-        )
+        parsed = materialize(parse_messages(first_deliveries(messages)), "parsed-messages")
+        for columns, good, path in ((FEED_LINE_COLUMNS, F.col("reason").isNull(), self.lines_path),
+                                    (QUARANTINE_COLUMNS, F.col("reason").isNotNull(), self.quarantine_path)):
+            # A copy's place in the stream tells later which copy of an event came first.
+            rows = parsed.where(good).select(*columns, "shard", "seq")
+            rows.write.mode("overwrite").parquet(f"{path}/v={version}")
         self.log.commit(self.spark.createDataFrame([(batch_id,)], "batch_id STRING"),
                         note=batch_id, version=version)
 

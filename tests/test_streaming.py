@@ -159,4 +159,11 @@ def test_the_smallest_copy_of_an_event_wins_whenever_it_arrives(spark, scratch):
     store.ingest(spark.sql(message.format("a", 1, 9, 3, line % 2.0)), "second")
     store.ingest(spark.sql(message.format("a", 1, 5, 2, line % 3.0)), "third")
     assert [r.UnitPrice for r in store.lines().collect()] == [3.0]
+    # Both tables keep what arrived: two copies of the line, one bad message.
+    assert sorted(r.UnitPrice for r in spark.read.parquet(store.lines_path).collect()) == [2.0, 3.0]
+    assert [r.reason for r in spark.read.parquet(store.quarantine_path).collect()] == ["unparseable"]
     assert [r.monetary_value for r in sfeed.feed_profiles(store).collect()] == [3.0]
+    # An even earlier copy is broken, so the event is no purchase after all.
+    store.ingest(spark.sql(message.format("a", 1, 2, 1, "{")), "fourth")
+    assert store.lines().count() == 0
+    assert sorted(r.event_id for r in store.quarantine().collect()) == ["a", "bad"]
