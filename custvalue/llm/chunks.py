@@ -2,7 +2,8 @@
 
 Both supported pre-tokenizer families start a new pre-token at the first white space after a
 word, and between a letter or digit and a following ``.`` or ``,``.  Encoding the chunks one by
-one therefore gives the ids of the whole text, and most chunks of a corpus repeat.
+one therefore gives the ids of the whole text, and most chunks of a corpus repeat.  Still more do for
+tokenizers that ignore case and white space.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 from struct import pack
 
 import pyarrow as pa
@@ -47,10 +49,11 @@ class Remembering(dict):
 
     def unknown(self, chunks: set[str]) -> list[str]:
         """The chunks that have no value yet."""
-        new = chunks - self.keys()
-        again = new & self.earlier.keys()
-        self.learn(list(again), [self.earlier[c] for c in again])
-        return list(new - again)
+        # Not by set operations with keys(), which go through everything that is remembered.
+        new = [c for c in chunks if c not in self]
+        again = [c for c in new if c in self.earlier]
+        self.learn(again, [self.earlier[c] for c in again])
+        return [c for c in new if c not in self.earlier]
 
     def learn(self, chunks: list[str], values: list) -> None:
         self.update(zip(chunks, values))
@@ -74,6 +77,14 @@ class ChunkEncoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.whole = [*UNCUT, *(t.content for t in added)]
         self.known = Remembering()
+        # Whether all white space counts as one blank between words, and capitals as small letters.
+        blanks = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in UNCUT)
+        plain, odd = f"x {ascii_lowercase} x", f" x{blanks}{ascii_uppercase}{blanks}x{blanks}"
+        self.bare = self._ids([plain]) == self._ids([odd])
+
+    def _chunks(self, text: str) -> list[str]:
+        # Bytes lower A to Z only, which every tokenizer does alike.
+        return text.encode().lower().decode().split() if self.bare else CHUNK.findall(text)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -82,7 +93,7 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         self.known.trim()
         chunked = [
-            None if any(s in t for s in self.whole) else CHUNK.findall(t)
+            None if any(s in t for s in self.whole) else self._chunks(t)
             for t in texts
         ]
         new = self.known.unknown(set().union(*(c for c in chunked if c is not None)))
