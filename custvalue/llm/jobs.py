@@ -126,11 +126,15 @@ def edited_copy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    """What is left of every document without passages of 400 bytes that occur elsewhere.
+
+    ``kept_sha256`` covers the bytes that stay, ``text`` holds them as text.
+    """
     cut = remove_repeats(_documents(spark, data_dir), length=400)
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )
 
 
