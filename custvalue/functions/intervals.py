@@ -18,6 +18,11 @@ class Interval:
     upper: float | None = None
     upper_closed: bool = True
 
+    @property
+    def is_value(self) -> bool:
+        """Whether the interval holds a single value."""
+        return self.lower is not None and self.lower == self.upper and self.lower_closed and self.upper_closed
+
     def contains(self, x: Column) -> Column:
         """Boolean column; NULL when ``x`` is NULL."""
         tests = []

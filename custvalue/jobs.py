@@ -186,8 +186,8 @@ def clv_discount_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simple_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _purchases(spark, data_dir)
-    return va.simple_clv(va.value_customers(lines, AS_OF), 3.0, va.anchor_date(lines).scalar())
+    profile = ws.materialize(customer_profile(spark, data_dir))
+    return va.simple_clv(va.value_profiles(profile), 3.0, va.anchor_of(profile))
 
 
 def retention_clv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from custvalue.operators.lines import valid_lines
+from custvalue.operators.ranking import quantiles, ranked_groups
 
 
 def medians(values: DataFrame, key: str, column: str) -> DataFrame:
@@ -76,7 +77,11 @@ def repeat_interval_by_segment(intervals: DataFrame, scored: DataFrame) -> DataF
         F.count(F.lit(1)).alias("customers"),
         F.avg("median_gap_days").alias("mean_of_median_gap_days"),
     )
-    middle = medians(joined, "cluster_number", "median_gap_days")
-    return means.join(middle, "cluster_number").select(
+    # A segment may hold a third of all customers, so its median comes from distributed ranks.
+    pairs = joined.select(F.col("cluster_number").alias("m"), F.col("median_gap_days").alias("v"))
+    middle = quantiles(ranked_groups(pairs), [0.5]).select(
+        F.col("m").alias("_segment"), F.col("q")[0].alias("median_gap_days")
+    )
+    return means.join(middle, F.col("cluster_number").eqNullSafe(F.col("_segment"))).select(
         "cluster_number", "customers", "median_gap_days", "mean_of_median_gap_days"
     )

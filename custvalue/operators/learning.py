@@ -117,11 +117,8 @@ def _tree(max_depth: int = 20, max_bins: int = 1024, seed: int = 7) -> DecisionT
 
 
 def _split(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    feats = segment_rule_features(scored).join(
-        scored.select("customer_id", F.col("kc_monetary_value").cast("double").alias("label")),
-        "customer_id",
-    )
-    data = materialize(_feature_vector(feats))
+    labelled = scored.withColumn("label", F.col("kc_monetary_value").cast("double"))
+    data = materialize(_feature_vector(segment_rule_features(labelled, "label")))
     even = F.pmod(F.col("customer_id"), F.lit(2)) == 0
     return data.where(even), data.where(~even)
 
@@ -144,9 +141,12 @@ def model_quality_scores(scored: DataFrame) -> DataFrame:
     Predictive power (KI) is the class-weighted one-vs-rest Gini coefficient (2 AUC - 1) on
     held-out customers (odd ids); prediction confidence (KR) is 1 minus the gap between the
     Gini on the training customers and on the held-out ones.  Accuracy is reported too.  The
-    figures quoted beside the shipped model are listed for comparison.
+    figures quoted beside the shipped model are listed for comparison.  Without customers to train on
+    the values are NULL.
     """
     train, test = _split(scored)
+    if train.isEmpty():
+        return _quality_table(scored, None, None, None)
     model = _tree().fit(train)
     scored_sets = {name: materialize(model.transform(df).withColumn(
         "p", vector_to_array("probability"))) for name, df in (("train", train), ("test", test))}
@@ -169,7 +169,13 @@ def model_quality_scores(scored: DataFrame) -> DataFrame:
     accuracy = scored_sets["test"].agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     ki, ki_train = gini["test"], gini["train"]
     kr = 1 - abs(ki_train - ki)
-    rows = [("predictive_power", float(ki), QUOTED_PREDICTIVE_POWER),
-            ("prediction_confidence", float(kr), QUOTED_PREDICTION_CONFIDENCE),
-            ("holdout_accuracy", float(accuracy or 0.0), None)]
+    return _quality_table(scored, float(ki), float(kr), float(accuracy or 0.0))
+
+
+def _quality_table(
+    scored: DataFrame, power: float | None, confidence: float | None, accuracy: float | None
+) -> DataFrame:
+    rows = [("predictive_power", power, QUOTED_PREDICTIVE_POWER),
+            ("prediction_confidence", confidence, QUOTED_PREDICTION_CONFIDENCE),
+            ("holdout_accuracy", accuracy, None)]
     return scored.sparkSession.createDataFrame(rows, "metric STRING, value DOUBLE, quoted DOUBLE")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from custvalue.defaults import PRESET_MODEL_ID
 from custvalue.functions.calendar import calendar_features
-from custvalue.functions.intervals import Interval, first_match, in_ranges
+from custvalue.functions.intervals import Interval, first_match, in_ranges, in_values, or_missing
 
 # Features a rule may test, computed per valued customer.
 FEATURES = (
@@ -96,8 +96,10 @@ class Condition:
         x = features.get(self.feature)
         if x is None:
             return F.lit(bool(self.accepts_null))
-        test = in_ranges(x, self.intervals)
-        return test | x.isNull() if self.accepts_null else test
+        points = [i.lower for i in self.intervals if i.is_value]
+        ranges = [i for i in self.intervals if not i.is_value]
+        test = in_ranges(x, ranges) | in_values(x, points, tol=0.0)
+        return or_missing(test, x) if self.accepts_null else test
 
 
 @dataclass(frozen=True)
@@ -210,8 +212,8 @@ def feature_columns() -> dict[str, Column]:
     return feats
 
 
-def segment_rule_features(valued: DataFrame) -> DataFrame:
-    """The features the segment rules test, one row per valued customer."""
+def segment_rule_features(valued: DataFrame, *carry: str) -> DataFrame:
+    """The features the segment rules test, one row per valued customer, and the columns ``carry``."""
     feats = feature_columns()
     return valued.select(
         "customer_id",
@@ -221,6 +223,7 @@ def segment_rule_features(valued: DataFrame) -> DataFrame:
         feats["avg_revenue"].alias("avg_revenue"),
         *[feats[n].alias(n) for n in ("first_year", "first_month", "first_day", "first_doy",
                                        "last_month", "last_doy")],
+        *carry,
     )
 
 

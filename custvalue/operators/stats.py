@@ -30,19 +30,6 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.count(c).cast("double").alias(f"{c}|count"),
-            F.avg(c).alias(f"{c}|mean"),
-            F.stddev_samp(c).alias(f"{c}|stddev"),
-            F.min(c).cast("double").alias(f"{c}|min"),
-            F.max(c).cast("double").alias(f"{c}|max"),
-        ]
-    return df.agg(*aggs)
-
-
 def approx_table_summary(
     df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS, accuracy: int = 10_000
 ) -> DataFrame:
@@ -78,31 +65,27 @@ def approx_table_summary(
 def table_summary(df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
     """Exact count, mean, sample stddev, min, quartiles and max per numeric column.
 
-    Quartiles interpolate linearly between the values at positions ``p * (count - 1)``; the
-    values there come from exact distributed ranks, not from a single buffer of
-    all values.  The statistics are computed on the cluster; only the final numbers are
-    assembled on the driver.
+    Quartiles interpolate linearly between the values at positions ``p * (count - 1)``.  Everything is
+    taken from the counted distinct values, so the table is scanned once and no buffer holds a whole
+    column; only the final numbers are assembled on the driver.
     """
-    spark = df.sparkSession
-    moments = _moments(df, columns).first()
     ranked = ranked_values(df, {c: c for c in columns})
     quartiles = {r["m"]: r["q"] for r in quantiles(ranked, (0.25, 0.5, 0.75)).collect()}
+    number = F.sum("cnt")
+    moments = {r["m"]: r for r in ranked.groupBy("m").agg(
+        number.cast("double").alias("count"), (F.sum(F.col("v") * F.col("cnt")) / number).alias("mean"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
+    ).collect()}
+    means = F.create_map(*[F.lit(x) for m, r in moments.items() for x in (m, r["mean"])]) if moments else None
+    spreads = {} if means is None else dict(ranked.groupBy("m").agg(F.sqrt(F.try_divide(
+        F.sum(F.pow(F.col("v") - F.element_at(means, F.col("m")), 2) * F.col("cnt")), number - 1
+    ))).collect())
     rows = []
     for c in columns:
-        n = int(moments[f"{c}|count"] or 0)
-        lower, middle, upper = quartiles.get(c, (None, None, None))
-        stats = {
-            "count": float(n),
-            "mean": moments[f"{c}|mean"],
-            "stddev": moments[f"{c}|stddev"],
-            "min": moments[f"{c}|min"],
-            "25%": lower,
-            "50%": middle,
-            "75%": upper,
-            "max": moments[f"{c}|max"],
-        }
-        rows += [(c, s, None if stats[s] is None else float(stats[s])) for s in _STATS]
-    return spark.createDataFrame(rows, _SUMMARY_SCHEMA)
+        stats = {"count": 0.0, **(moments[c].asDict() if c in moments else {}), "stddev": spreads.get(c)}
+        stats |= zip(("25%", "50%", "75%"), quartiles.get(c, ()))
+        rows += [(c, s, stats.get(s)) for s in _STATS]
+    return df.sparkSession.createDataFrame(rows, _SUMMARY_SCHEMA)
 
 
 def approx_purchase_frequency(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:

@@ -55,9 +55,12 @@ def with_recency_at_anchor(profile: DataFrame, anchor: Column | None = None) ->
 
 
 def recency_at_anchor(lines: DataFrame) -> DataFrame:
-    """Per profile group (anonymous included): last purchase, anchor and days between."""
-    profile = customer_profile(lines)
-    anchor = anchor_from_lines(lines)
+    """Per profile group (anonymous included): last purchase, anchor and days between.
+
+    The anchor comes from the written profile, so the lines are scanned once.
+    """
+    profile = materialize(customer_profile(lines))
+    anchor = anchor_of(profile)
     return profile.select(
         "customer_id",
         "dt_last_Invoice",

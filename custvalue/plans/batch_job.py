@@ -19,6 +19,7 @@ from custvalue.operators.report import order_segments, segment_report
 from custvalue.operators.segments import SegmentModel, assign_segments, preset_model
 from custvalue.operators.value import value_customers
 from custvalue.plans.sinks import SCORED_COLUMNS, publish_table, write_parquet
+from custvalue.plans.workspace import temporary_tables
 from custvalue.sources.purchases import require_purchase_columns, scan_purchases
 
 SCORED_DATASET = "Customer_CLV.parquet"
@@ -60,8 +61,9 @@ def value_and_publish(
     as_of = as_of or datetime.date.today()
     spark = lines.sparkSession
     model = preset_model() if model is None else model
-    scored = assign_segments(value_customers(lines, as_of, discount), model).select(*SCORED_COLUMNS)
-    scored_path = write_parquet(scored, _join(output_dir, SCORED_DATASET))
+    with temporary_tables(spark):
+        scored = assign_segments(value_customers(lines, as_of, discount), model).select(*SCORED_COLUMNS)
+        scored_path = write_parquet(scored, _join(output_dir, SCORED_DATASET))
     name = publish_table(spark, database, table, scored_path) if database and table else None
     written = spark.read.parquet(scored_path)
     # The report has one row per reached segment; one ordered file keeps it readable as is.

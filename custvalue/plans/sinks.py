@@ -46,6 +46,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and full folder, as Spark resolves it when writing.  The catalog
+    would look for a relative path in its own warehouse."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(context._jsc.hadoopConfiguration())
+    return system.makeQualified(location).toString()
+
+
 def publish_table(spark: SparkSession, database: str, table: str, path: str) -> str:
     """Register the Parquet data at ``path`` as external table ``database.table``.
 
@@ -56,7 +65,7 @@ def publish_table(spark: SparkSession, database: str, table: str, path: str) ->
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     name = table_name(database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING PARQUET LOCATION {sql_string(path)}")
+    spark.sql(f"CREATE TABLE {name} USING PARQUET LOCATION {sql_string(absolute_path(spark, path))}")
     spark.sql(f"REFRESH TABLE {name}")
     return name
 

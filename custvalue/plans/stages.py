@@ -1,7 +1,7 @@
 """Named stages for SQL users, and segment models as SQL text.
 
 ``register_stages`` exposes the valuation's intermediate tables as temporary views, so
-analysts can query any stage with SQL; the views are lazy plans, not copies.
+analysts can query any stage with SQL; only the profiles are copied, all else is a lazy plan.
 ``model_to_sql`` renders a segment model as a ``CASE`` query over a named view, the form in
 which models can be reviewed and shipped as files; ``score_with_sql_file`` applies such a
 file.
@@ -15,8 +15,9 @@ from custvalue.defaults import AS_OF, DISCOUNT
 from custvalue.operators.lines import valid_lines
 from custvalue.operators.profile import customer_profile
 from custvalue.operators.segments import SegmentModel, assign_segments
-from custvalue.operators.value import value_customers
+from custvalue.operators.value import value_profiles
 from custvalue.plans.sinks import quote_ident
+from custvalue.plans.workspace import materialize
 
 STAGE_VIEWS = ("purchase_lines", "valid_lines", "customer_profiles", "valued_customers",
                "scored_customers")
@@ -25,12 +26,16 @@ STAGE_VIEWS = ("purchase_lines", "valid_lines", "customer_profiles", "valued_cus
 def register_stages(
     lines: DataFrame, model: SegmentModel, prefix: str = "", as_of=AS_OF, discount=DISCOUNT
 ) -> dict[str, str]:
-    """Register every stage as a temporary view; returns stage -> view name."""
-    valued = value_customers(lines, as_of, discount)
+    """Register every stage as a temporary view; returns stage -> view name.
+
+    The profiles are written once, and later stages read them from there.
+    """
+    profile = materialize(customer_profile(lines, as_of))
+    valued = value_profiles(profile, discount)
     stages = {
         "purchase_lines": lines,
         "valid_lines": valid_lines(lines),
-        "customer_profiles": customer_profile(lines, as_of),
+        "customer_profiles": profile,
         "valued_customers": valued,
         "scored_customers": assign_segments(valued, model),
     }

@@ -9,6 +9,9 @@ materialized table instead of re-running the whole plan.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +37,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/custvalue/{name}-{uuid.uuid4().hex}"
 
 
+_to_delete: ContextVar[list[str] | None] = ContextVar("to_delete", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes within this block, once it ends.
+
+    For jobs that have written their results by then: whatever is still computed from these tables
+    later would fail.
+    """
+    written: list[str] = []
+    token = _to_delete.set(written)
+    try:
+        yield
+    finally:
+        _to_delete.reset(token)
+        context = spark.sparkContext
+        for path in written:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from the
     written copy.
@@ -43,5 +68,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if (written := _to_delete.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

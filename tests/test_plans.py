@@ -10,6 +10,8 @@ from custvalue import jobs
 from custvalue.operators.profile import customer_profile
 from custvalue.operators.segments import assign_segments, preset_model
 from custvalue.operators.value import value_customers
+from custvalue.plans import workspace
+from custvalue.plans.batch_job import value_and_publish
 from custvalue.streaming.profile_store import ProfileStore
 from custvalue.streaming.purchases import upsert_daily_batches
 
@@ -68,3 +70,17 @@ def test_a_merge_reads_only_the_purchase_months_it_touches(spark, data_root, scr
     month_of = F.split(F.input_file_name(), "purchase_month=")[1]
     read = {r[0][:10] for r in seen.select(month_of).distinct().collect()}
     assert read == {m.isoformat() for m in touched}
+
+
+def test_each_job_scans_the_lines_once(spark, data_root):
+    """All but the first pass read what that one has written."""
+    for job in (jobs.simple_clv, jobs.recency_at_anchor, jobs.table_summary, jobs.query_named_stage):
+        assert "purchase_lines.parquet" not in plan_of(job(spark, os.path.join(data_root, "sf0.001"))), job
+
+
+def test_a_finished_batch_job_leaves_only_its_outputs(spark, data_root, scratch, monkeypatch):
+    lines = jobs._purchases(spark, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(workspace, "checkpoint_root", lambda _: f"{scratch}/shared")
+    outputs = value_and_publish(lines, f"{scratch}/out", f"{scratch}/report")
+    assert outputs.report(spark).count() > 0
+    assert os.listdir(f"{scratch}/shared/custvalue") == []
