@@ -18,6 +18,7 @@ from custvalue.defaults import AS_OF, PRESET_MODEL_ID
 from custvalue.functions.clv import register_clv_function
 from custvalue.operators import accounts as acc
 from custvalue.operators import backtest as bt
+from custvalue.operators import breakdown as bd
 from custvalue.operators import cadence as cd
 from custvalue.operators import cohorts as co
 from custvalue.operators import forecast as fo
@@ -31,10 +32,12 @@ from custvalue.operators import stats as st
 from custvalue.operators import tiers as tr
 from custvalue.operators import value as va
 from custvalue.plans import batch_job as bj
+from custvalue.plans import curate as cu
 from custvalue.plans import history as hi
 from custvalue.plans import sinks as sk
 from custvalue.plans import snapshots as sn
 from custvalue.plans import stages as stg
+from custvalue.plans import timeline as tl
 from custvalue.plans import workspace as ws
 from custvalue.plans.versioned import VersionedTable
 from custvalue.sources import feed as fd
@@ -545,3 +548,32 @@ def predict_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.forecast_spend(_purchases(spark, data_dir), datetime.datetime(2011, 9, 1), days=90)
+
+
+# Curated tables and breakdowns -------------------------------------------------------
+
+def curate_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = ws.scratch_path(spark, "curated_lines")
+    return cu.curate_purchase_lines(_lines(spark, data_dir), f"{work}/purchase_lines", f"{work}/invalid_lines")
+
+
+def customer_value_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    figures = bd.customer_value_dashboard(
+        _purchases(spark, data_dir), scored(spark, data_dir), _accounts(spark, data_dir)
+    )
+    return spark.read.parquet(sk.write_parquet(figures, ws.scratch_path(spark, "dashboard")))
+
+
+def segment_product_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.segment_product_preferences(_lines(spark, data_dir), scored(spark, data_dir))
+
+
+def customer_segment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline after one run at the end of each month from December 2010 to December 2011."""
+    purchases, model = _purchases(spark, data_dir), preset(spark, data_dir)
+    timeline = VersionedTable(spark, ws.scratch_path(spark, "segment_timeline"))
+    for month in range(13):
+        date = datetime.date(2011 + month // 12, month % 12 + 1, 1)
+        earlier = purchases.where(F.col("InvoiceDate") < F.lit(date.isoformat()).cast("timestamp_ntz"))
+        tl.extend_timeline(timeline, sg.assign_segments(va.value_customers(earlier), model), date)
+    return timeline.current()

@@ -742,3 +742,50 @@ SEGMENT_REPORT_HISTORY_SQL = "\nUNION ALL\n".join(
     _report_of_run(month)
     for month in ("2010-12-01", *(f"2011-{m:02}-01" for m in range(1, 13)), "2012-01-01", "2012-02-01")
 )
+
+
+_TIDY = "nullif(upper(regexp_replace({c}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')), '')"
+
+CURATE_PURCHASE_LINES_SQL = f"""
+SELECT InvoiceNo, StockCode, {_TIDY.format(c="Description")} AS Description, Quantity, InvoiceDate,
+       UnitPrice, CustomerID, {_TIDY.format(c="Country")} AS Country, min(ingested_at) AS ingested_at,
+       CAST({_REV} AS DOUBLE) AS revenue, CAST(date_trunc('month', InvoiceDate) AS DATE) AS purchase_month
+FROM purchase_lines WHERE {_VALID}
+GROUP BY InvoiceNo, StockCode, 3, Quantity, InvoiceDate, UnitPrice, CustomerID, 8"""
+
+CUSTOMER_VALUE_DASHBOARD_SQL = f"""
+WITH {_SCORED_CTE},
+l AS (SELECT CAST(date_trunc('month', v.InvoiceDate) AS DATE) AS month,
+             coalesce(a.Country, 'UNKNOWN') AS country, kc_monetary_value AS cluster_number,
+             v.CustomerID AS c, v.InvoiceDate AS t, rev
+      FROM v JOIN scored ON customer_id = v.CustomerID
+      LEFT JOIN customer_accounts a ON a.CustomerID = v.CustomerID)
+SELECT month, country, cluster_number, count(DISTINCT c) AS customers,
+       count(DISTINCT (c, t)) AS purchases, CAST(round(sum(rev), 2) AS DOUBLE) AS revenue
+FROM l GROUP BY CUBE (month, country, cluster_number) HAVING count(*) > 0"""
+
+SEGMENT_PRODUCT_PREFERENCES_SQL = f"""
+WITH {_SCORED_CTE},
+p AS (SELECT DISTINCT CustomerID, StockCode FROM purchase_lines WHERE {_VALID}),
+b AS (SELECT kc_monetary_value AS s, StockCode, count(*) AS buyers
+      FROM p JOIN scored ON customer_id = CustomerID GROUP BY ALL),
+n AS (SELECT StockCode, max(Description) AS description FROM purchase_lines WHERE {_VALID} GROUP BY 1),
+z AS (SELECT kc_monetary_value AS s, count(*) AS size FROM scored GROUP BY 1)
+SELECT b.s AS cluster_number, b.StockCode AS stock_code, description, buyers,
+       buyers / size AS share_of_segment,
+       buyers / size / (sum(buyers) OVER (PARTITION BY b.StockCode) / (SELECT count(*) FROM scored)) AS lift
+FROM b JOIN z USING (s) JOIN n USING (StockCode)"""
+
+
+def _segments_at(date: str) -> str:
+    return f"""(WITH {scored_cte("", f"InvoiceDate < TIMESTAMP '{date}'")}
+SELECT customer_id, kc_monetary_value AS segment, DATE '{date}' AS cut FROM scored)"""
+
+
+CUSTOMER_SEGMENT_TIMELINE_SQL = f"""
+WITH s AS ({" UNION ALL ".join(_segments_at(f"{2011 + m // 12}-{m % 12 + 1:02}-01") for m in range(13))}),
+changes AS (SELECT *, lag(segment) OVER w IS DISTINCT FROM segment AS starts FROM s
+            WINDOW w AS (PARTITION BY customer_id ORDER BY cut))
+SELECT customer_id, segment, cut AS valid_from,
+       lead(cut) OVER (PARTITION BY customer_id ORDER BY cut) AS valid_to
+FROM changes WHERE starts"""

@@ -85,6 +85,10 @@ CASES = {
     "clv_backtest": (jobs.clv_backtest, sql.CLV_BACKTEST_SQL),
     "estimate_clv_inputs": (jobs.estimate_clv_inputs, sql.ESTIMATE_CLV_INPUTS_SQL),
     "segment_report_history": (jobs.segment_report_history, sql.SEGMENT_REPORT_HISTORY_SQL),
+    "curate_purchase_lines": (jobs.curate_purchase_lines, sql.CURATE_PURCHASE_LINES_SQL),
+    "customer_value_dashboard": (jobs.customer_value_dashboard, sql.CUSTOMER_VALUE_DASHBOARD_SQL),
+    "segment_product_preferences": (jobs.segment_product_preferences, sql.SEGMENT_PRODUCT_PREFERENCES_SQL),
+    "customer_segment_timeline": (jobs.customer_segment_timeline, sql.CUSTOMER_SEGMENT_TIMELINE_SQL),
     "clv_value_concentration": (jobs.clv_value_concentration, sql.CLV_VALUE_CONCENTRATION_SQL),
 }
 
