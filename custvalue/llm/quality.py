@@ -38,7 +38,7 @@ REPEATED = "\n"  # stands for a word that repeats the one before; no word holds
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of words and of their n-grams of 3 and 4 characters, with marked ends, and for each
     bucket the place of its word."""
-    marked = [f"<{w[:40]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, marked), np.int64, len(words)))
     hashes = [np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))]

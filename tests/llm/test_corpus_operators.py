@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from custvalue.llm.chunks import read_tokenizer
 from custvalue.llm.components import connected_components
@@ -14,7 +15,7 @@ from custvalue.llm.embeddings import group_near_vectors
 from custvalue.llm.fingerprints import match_edited
 from custvalue.llm.packing import BestFit, pack_documents
 from custvalue.llm.pieces import decode_pieces, encode_pieces
-from custvalue.llm.quality import keep_good, score_quality, train_quality
+from custvalue.llm.quality import BUCKETS, keep_good, score_quality, subwords, train_quality, words_of
 from custvalue.llm.repeats import remove_repeats
 from custvalue.llm.simhash import group_near_copies, simhash
 from custvalue.llm.suffixes import suffix_array
@@ -163,8 +164,6 @@ def test_near_copies_link_within_the_distance(docs, no_docs):
 
 
 def test_simhash_counts_bits_of_all_shingles():
-    from xxhash import xxh64_intdigest
-
     words = ["b", "c", "d", "b", "c", "d", "b", "É"]
     hashes = [xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in range(5)]
     expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 5)
@@ -281,6 +280,27 @@ def test_classifiers_learn_from_labels_and_keep_the_right_documents(spark, no_do
     assert score_toxicity(no_docs, train_toxicity(no_docs, nothing, "toxic")).count() == 0
 
 
+def test_subwords_cover_whole_words():
+    def ngrams(words):
+        mask, found = (1 << 64) - 1, Counter()
+        for i, word in enumerate(words):
+            found[i, xxh64_intdigest(word) % BUCKETS] += 1
+            marked = f"<{word}>"
+            for n in (3, 4):
+                for at in range(len(marked) - n + 1):
+                    value = n
+                    for c in marked[at : at + n]:
+                        value = (value ^ ord(c)) * 0x9E3779B97F4A7C15 & mask
+                        value ^= value >> 32
+                    found[i, value % BUCKETS] += 1
+        return found
+
+    long = "abcdefgh" * 200
+    words = words_of(f"a é 中文字 !? {long} x x {long[:-1]}z")
+    buckets, owner = subwords(words)
+    assert Counter(zip(owner.tolist(), buckets.tolist())) == ngrams(words)
+
+
 def test_rare_toxic_words_and_phrases_of_ordinary_words_are_learned():
     rnd = random.Random(6)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
