@@ -3,16 +3,18 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from custvalue.llm.chunks import read_tokenizer
 from custvalue.llm.components import connected_components
 from custvalue.llm.embeddings import group_near_vectors
-from custvalue.llm.fingerprints import match_edited
+from custvalue.llm.fingerprints import RUN_WORDS, anchors, firsts, likeness, match_edited, shared_passages
 from custvalue.llm.packing import BestFit, pack_documents
 from custvalue.llm.pieces import decode_pieces, encode_pieces
 from custvalue.llm.quality import BUCKETS, keep_good, score_quality, subwords, train_quality, words_of
@@ -203,6 +205,50 @@ def test_fingerprints_recognise_edited_copies(docs, no_docs):
     assert match_edited(no_docs).count() == 0
 
 
+def anchors_of(text):
+    """Hash and place of every run of words whose smallest word hash stands first or last."""
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+
+    def together(hashes):
+        value = 42
+        for h in hashes:
+            value = xxh64_intdigest((h % (1 << 64)).to_bytes(8, "little"), value)
+        return value >> 33
+
+    words = [signed(xxh64_intdigest(w, 42)) for w in re.findall(r"[^ \t-\r]{1,16}", text)]
+    runs = [(words[i : i + RUN_WORDS], i) for i in range(len(words) - RUN_WORDS + 1)]
+    found = [(together(run), i) for run, i in runs if min(run) in (run[0], run[-1])]
+    return found or [(together(words), 0)]
+
+
+def test_anchors_are_those_runs_whose_smallest_word_is_at_an_edge(docs):
+    packed = by_id(docs.select("doc_id", anchors(F.col("text")).alias("found")))
+    for i, text in enumerate(texts()):
+        expected = anchors_of(text or "")
+        assert packed[i * 3].found == [h << 32 | place for h, place in expected], text
+        places = [place for _, place in expected]
+        assert all(b - a < RUN_WORDS for a, b in zip([0, *places], places))
+
+
+def test_shared_passages_are_found_by_the_places_of_their_anchors(spark):
+    rnd = random.Random(3)
+    made = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    shared, other = made(60), made(30)
+    a = made(4000) + shared + made(700) + other
+    b = other + made(50) + shared + made(5000)
+    rows = [(" ".join(a), " ".join(b)), (" ".join(a), " ".join(a)), ("x " * 900, "x " * 900), (None, "")]
+    df = spark.createDataFrame(rows, "a string, b string").select(
+        *(firsts(anchors(F.col(c))).alias(c) for c in "ab")
+    )
+    found = df.select(shared_passages(F.col("a"), F.col("b")).alias("p"), likeness(F.col("a"), F.col("b")).alias("l"))
+    apart, *equal = found.collect()
+    assert len(apart.p) == 2 and apart.l < 0.05
+    for p, (at, other_at, words) in zip(apart.p, [(4000, 80, 60), (4760, 0, 30)]):
+        assert p.place - p.other_place == at - other_at
+        assert at <= p.place < at + RUN_WORDS and words - 2 * RUN_WORDS < p.words <= words
+    assert [r.l for r in equal] == [1, 1, 1]
+
+
 def test_suffix_array_orders_all_suffixes():
     rnd = random.Random(2)
     for _ in range(500):
