@@ -2,29 +2,30 @@
 
 Both dictionaries hold the same ordinary text.  The one for ordinary text adds more of it, the
 one for toxic text adds passages of toxic documents that are rare elsewhere: words, beginnings of
-words and phrases.  A window of a text that
-compresses better with the second is toxic to the degree of the bytes it saves, and what all
-windows of a document save is compared with thresholds calibrated on labelled documents.
+words and phrases.  A window of a text that compresses better with the second is toxic to the
+degree of the bytes it saves, and what all windows of a document save is compared with thresholds
+calibrated on labelled documents.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from custvalue.llm.chunks import slices, texts_of
 from custvalue.llm.labelled import keep_scored, score_texts, training_sample
+from custvalue.llm.tasks import map_batches
+from custvalue.plans.workspace import materialize, temporary_tables
 
-#: Labelled documents to learn from at most, half of them of each label where there are enough,
-#: and the characters that one of them may add.
+#: Labelled documents to learn from at most, half of them of each label where there are enough.
 TRAINING_DOCS = 5_000
-TRAINING_CHARACTERS = 20_000
 DICTIONARY_BYTES = 2_048
 #: Text of the dictionaries put before each window, so that a short one is compressed at all.
 LEAD_BYTES = 64
@@ -33,6 +34,7 @@ WINDOW_WORDS = 4
 SHORTEST_MATCH = 6
 CHANCE_BYTES = 2
 LEVELS = 32
+CALIBRATION_TASKS = 16
 #: Slots that short strings are counted in, how many times as frequent a string must be in toxic
 #: documents, and how many strings may be expected to pass for such by chance.
 SLOT_BITS = 24
@@ -197,8 +199,8 @@ def toxic_passages(texts: Iterable[bytes], telling: np.ndarray) -> list[bytes]:
     return passages
 
 
-def fit_toxicity(rows: list[tuple[str, int]], seed: int = 7) -> ToxicityModel:
-    """Dictionaries and calibration from texts with their labels."""
+def fit_dictionaries(rows: list[tuple[str, int]], seed: int = 7) -> tuple[bytes, bytes, bytes]:
+    """The ordinary and the toxic dictionary and the lead, from texts with their labels."""
     evidence = Evidence()
     for text, label in rows:
         evidence.add(b"".join(windows(text)), label)
@@ -212,14 +214,7 @@ def fit_toxicity(rows: list[tuple[str, int]], seed: int = 7) -> ToxicityModel:
     size = DICTIONARY_BYTES + len(marked)
     text = b"".join(pool[i] for i in rng.permutation(len(pool))[:size]) or b" "
     base, more = text[:DICTIONARY_BYTES] + b" ", text[DICTIONARY_BYTES:size]
-    lead = base[-LEAD_BYTES:]
-    model = ToxicityModel(more + base, marked + base, lead, np.zeros(LEVELS))
-    savings = Savings(model.ordinary, model.toxic, lead)
-    seen = np.zeros((2, LEVELS))
-    for text_, label in rows:
-        seen[label, savings(text_)] += 1
-    model.chances = _rising(seen[1], seen[0])
-    return model
+    return more + base, marked + base, base[-LEAD_BYTES:]
 
 
 def _rising(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
@@ -239,14 +234,37 @@ def _rising(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str) -> ToxicityModel:
     """Learn the 0 or 1 in column ``label`` of ``labels`` (by ``doc_id``) from texts of ``docs``.
 
-    At most ``TRAINING_DOCS`` documents are used.  Without any of one label, every document gets
-    the share of label 1 that was seen (one half for none).
+    At most ``TRAINING_DOCS`` documents are used, with their whole texts.  Without any of one label,
+    every document gets the share of label 1 that was seen (one half for none).
     """
-    sample = training_sample(docs, labels, label, TRAINING_DOCS // 2)
-    cut = F.substring(F.coalesce("text", F.lit("")), 1, TRAINING_CHARACTERS)
-    rows = sample.select("doc_id", cut.alias("text"), "label").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text, r.label))
-    return fit_toxicity([(r.text, r.label) for r in rows])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(
+            row for part in batches
+            for row in zip(part.column("doc_id").to_pylist(), texts_of(part), part.column("label").to_pylist())
+        )
+        found = fit_dictionaries([(text, label) for _, text, label in rows])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([d], pa.binary()) for d in found], names=["ordinary", "toxic", "lead"]
+        )
+
+    def saved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        savings = Savings(*dictionaries)
+        for part in slices(batches):
+            found = pa.array([savings(t) for t in texts_of(part)], pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column("label"), found], names=["label", "saved"])
+
+    seen = np.zeros((2, LEVELS))
+    with temporary_tables(docs.sparkSession):
+        sample = materialize(training_sample(docs, labels, label, TRAINING_DOCS // 2), "toxicity-sample")
+        # The sample is bounded, so one task can learn from all of it.
+        fitted = map_batches(
+            sample.repartition(1), fit, "ordinary binary, toxic binary, lead binary"
+        ).first()
+        dictionaries = [bytes(d) for d in fitted or fit_dictionaries([])]
+        spread = sample.repartition(CALIBRATION_TASKS, "doc_id")
+        for row in map_batches(spread, saved, "label int, saved int").groupBy("label", "saved").count().collect():
+            seen[row.label, row.saved] = row["count"]
+    return ToxicityModel(*dictionaries, _rising(seen[1], seen[0]))
 
 
 def _scorer(model: ToxicityModel) -> Callable[[list[str]], np.ndarray]:

@@ -23,7 +23,7 @@ from custvalue.llm.simhash import group_near_copies, simhash
 from custvalue.llm.suffixes import suffix_array
 from custvalue.llm.token_counts import count_tokens
 from custvalue.llm.token_files import read_token_files, write_token_files
-from custvalue.llm.toxicity import Savings, drop_toxic, fit_toxicity, score_toxicity, train_toxicity
+from custvalue.llm.toxicity import Savings, drop_toxic, score_toxicity, train_toxicity
 
 ODD = [
     None, "", " ", "\n\n", "a", "a" * 3000, "Same text, twice.", "Same text, twice.", "İ. x\x1cy",
@@ -326,6 +326,16 @@ def test_classifiers_learn_from_labels_and_keep_the_right_documents(spark, no_do
     assert score_toxicity(no_docs, train_toxicity(no_docs, nothing, "toxic")).count() == 0
 
 
+def test_toxic_words_late_in_long_texts_are_learned(spark):
+    rnd = random.Random(9)
+    words = ["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    # A made-up insult after more than 20,000 characters.
+    text = lambda i: " ".join(rnd.choices(words, k=3000) + ["nastyword"] * (i % 2) * 3)
+    made = spark.createDataFrame([(i, text(i), i % 2) for i in range(160)], "doc_id bigint, text string, toxic int")
+    found = score_toxicity(made, train_toxicity(made, made.where("doc_id < 100"), "toxic")).collect()
+    assert np.mean([r.predicted == r.doc_id % 2 for r in found if r.doc_id >= 100]) > 0.95
+
+
 def test_subwords_cover_whole_words():
     def ngrams(words):
         mask, found = (1 << 64) - 1, Counter()
@@ -347,7 +357,7 @@ def test_subwords_cover_whole_words():
     assert Counter(zip(owner.tolist(), buckets.tolist())) == ngrams(words)
 
 
-def test_rare_toxic_words_and_phrases_of_ordinary_words_are_learned():
+def test_rare_toxic_words_and_phrases_of_ordinary_words_are_learned(spark):
     rnd = random.Random(6)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
     # Made-up insults: one in most toxic documents, the others in a twelfth of them each.
@@ -359,7 +369,9 @@ def test_rare_toxic_words_and_phrases_of_ordinary_words_are_learned():
 
     rows = [(document(marks[i % 12]), 1) for i in range(600)]
     rows += [(" ".join(rnd.choices(words, k=63)), 0) for _ in range(600)]
-    model = fit_toxicity(rows)
+    made = [(i, text, label) for i, (text, label) in enumerate(rows)]
+    made = spark.createDataFrame(made, "doc_id bigint, text string, toxic int")
+    model = train_toxicity(made, made, "toxic")
     savings = Savings(model.ordinary, model.toxic, model.lead)
     for mark in marks[-3:]:
         assert np.mean([model.chances[savings(document(mark))] >= 0.5 for _ in range(50)]) > 0.9, mark
