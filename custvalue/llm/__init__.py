@@ -9,7 +9,7 @@ and work partition by partition, so no task or driver ever holds the corpus:
 * ``token_files``   writes and reads compressed token ids with random access
 * ``quality``, ``toxicity``  score documents with models trained on labelled ones
 * ``token_counts``, ``pieces``  count tokens; encode and decode with a SentencePiece model
-* ``fingerprints``  position-aware anchors of a text, for matching edited copies
+* ``fingerprints``  anchors of a text with their places, for matching edited copies and passages
 * ``repeats``       removes long passages that occur elsewhere
 * ``negatives``     finds vectors of other labels that are hard to tell from an anchor's own
 * ``impacts``       finds the vectors with the highest inner products, exactly
