@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from custvalue.llm.chunks import read_tokenizer
 from custvalue.llm.components import connected_components
-from custvalue.llm.embeddings import group_near_vectors
+from custvalue.llm.embeddings import group_near_vectors, link_vectors
 from custvalue.llm.fingerprints import RUN_WORDS, anchors, firsts, likeness, match_edited, shared_passages
 from custvalue.llm.packing import BestFit, pack_documents
 from custvalue.llm.pieces import decode_pieces, encode_pieces
@@ -24,6 +24,7 @@ from custvalue.llm.suffixes import suffix_array
 from custvalue.llm.token_counts import count_tokens
 from custvalue.llm.token_files import read_token_files, write_token_files
 from custvalue.llm.toxicity import Savings, drop_toxic, score_toxicity, train_toxicity
+from custvalue.plans.workspace import materialize
 
 ODD = [
     None, "", " ", "\n\n", "a", "a" * 3000, "Same text, twice.", "Same text, twice.", "İ. x\x1cy",
@@ -191,6 +192,26 @@ def test_vectors_link_by_cosine(spark):
     assert group_near_vectors(df.where("false")).count() == 0
 
 
+def test_vectors_of_several_tiles_meet_without_a_shuffle(spark):
+    rng = np.random.default_rng(6)
+    values = rng.normal(size=(10, 6))[rng.integers(0, 10, 90)] + rng.normal(scale=0.3, size=(90, 6))
+    rows = [(i, 1 + i % 2, v.tolist()) for i, v in enumerate(values)]
+    nodes = spark.createDataFrame(rows, "node bigint, copies bigint, embedding array<double>").repartition(3)
+    found = link_vectors(materialize(nodes), cosine=0.9)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    linked = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.9).tolist() if a != b]
+    expected, counted = Counter(), Counter()
+    for a, b in linked:
+        expected[a] += 1 + b % 2
+    edges = found.collect()
+    for a, _, links in edges:
+        counted[a] += links
+    assert counted == expected and len(edges) > len(expected)
+    nodes = range(len(rows))
+    assert components_of(nodes, [(a, b) for a, b, _ in edges]) == components_of(nodes, linked)
+
+
 def test_fingerprints_recognise_edited_copies(docs, no_docs):
     rows, all_texts = by_id(match_edited(docs)), [t or "" for t in texts()]
     for i, text in enumerate(all_texts):
