@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,17 @@ DUPLICATE_KEY = (
 )
 
 
+def with_copies_together(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lines, shuffled so that those equal in ``keys`` share a task.
+
+    Grouping them needs no further shuffle.  Most lines have no copy, so grouping before the shuffle
+    as well would keep nearly all lines of a file split in memory and save nothing.
+    """
+    # Groups take 0.0 and -0.0 as equal, which the placement by hash wouldn't.
+    exact = [c for c in keys if lines.schema[c].dataType.typeName() not in ("double", "float")]
+    return lines.repartition(*exact)
+
+
 def duplicate_line_audit(lines: DataFrame) -> DataFrame:
     """Per customer: groups of identical lines, their extra copies and the revenue they add.
 
@@ -73,7 +86,9 @@ def duplicate_line_audit(lines: DataFrame) -> DataFrame:
     are valid purchase lines.  The first aggregation is keyed by the whole line, so a customer
     with very many lines is spread over many tasks.
     """
-    groups = lines.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = with_copies_together(lines, DUPLICATE_KEY).groupBy(*DUPLICATE_KEY).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     dup = groups.where(F.col("_copies") > 1).select(
         "CustomerID",
         (F.col("_copies") - 1).alias("_extra"),

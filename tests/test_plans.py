@@ -59,6 +59,20 @@ def test_profile_spreads_a_hot_customer(spark, data_root):
     assert any("CustomerID" in x and "InvoiceDate" in x for x in exchanges)
 
 
+def before_the_shuffle(df) -> list[str]:
+    """What every scan of purchase lines goes through before its first shuffle."""
+    steps = plan_of(df).splitlines()
+    scans = [i for i, step in enumerate(steps) if "FileScan parquet" in step and "purchase_lines" in step]
+    assert scans
+    shuffles = [max(j for j in range(i) if "Exchange" in steps[j]) for i in scans]
+    return [step for first, i in zip(shuffles, scans) for step in steps[first + 1 : i]]
+
+
+def test_the_copy_audit_keeps_no_file_split_in_memory(spark, data_root):
+    steps = before_the_shuffle(jobs.duplicate_line_audit(spark, os.path.join(data_root, "sf0.001")))
+    assert not [s for s in steps if "Aggregate" in s or "Sort" in s]
+
+
 def test_a_merge_reads_only_the_purchase_months_it_touches(spark, data_root, scratch):
     lines = jobs._lines(spark, os.path.join(data_root, "sf0.001"))
     store = ProfileStore(spark, scratch)
