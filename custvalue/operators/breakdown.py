@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from custvalue.functions.columns import cents, line_revenue_rounded
-from custvalue.operators.lines import valid_lines
+from custvalue.operators.lines import valid_lines, with_copies_together
 from custvalue.operators.report import one_account_per_customer
 
 
@@ -44,20 +44,24 @@ def segment_product_preferences(lines: DataFrame, scored: DataFrame) -> DataFram
     product's share of all customers.
 
     Lines shrink to one row per customer and product first.  ``description`` is the last in order among those
-    of the product's valid lines, anonymous ones included.
+    of the product's valid lines, anonymous ones included; it is found apart, from the few distinct ones,
+    because carrying texts along would make every task sort all its lines.
     """
-    pairs = valid_lines(lines).groupBy(F.col("CustomerID").alias("_buyer"), "StockCode").agg(
-        F.max("Description").alias("_name")
-    )
+    valid = valid_lines(lines).withColumnRenamed("StockCode", "stock_code")
+    pairs = with_copies_together(
+        valid.where("CustomerID is not null").select("CustomerID", "stock_code"), ["CustomerID", "stock_code"]
+    ).distinct()
+    # Without the shuffle in between, Spark leaves out the first step, as a maximum doesn't need it.
+    described = valid.select(F.col("stock_code").alias("_named"), "Description").distinct().repartition("_named")
+    names = described.groupBy("_named").agg(F.max("Description").alias("description"))
     members = scored.select("customer_id", F.col("kc_monetary_value").cast("int").alias("cluster_number"))
-    # Purchases of nobody's segment only help to name products.
-    bought = pairs.join(members, F.col("_buyer") == F.col("customer_id"), "left").groupBy(
-        "cluster_number", F.col("StockCode").alias("stock_code")
-    ).agg(F.count("customer_id").alias("buyers"), F.max("_name").alias("_name"))
-    product = Window.partitionBy("stock_code")
-    named = bought.withColumns({
-        "description": F.max("_name").over(product), "_all_buyers": F.sum("buyers").over(product),
-    }).where("buyers > 0")
+    bought = pairs.join(members, F.col("CustomerID") == F.col("customer_id")).groupBy(
+        "cluster_number", "stock_code"
+    ).agg(F.count(F.lit(1)).alias("buyers"))
+    all_buyers = F.sum("buyers").over(Window.partitionBy("stock_code"))
+    named = bought.withColumn("_all_buyers", all_buyers).join(
+        names, F.col("stock_code").eqNullSafe(F.col("_named"))
+    )
     sizes = members.groupBy(F.col("cluster_number").alias("_segment")).agg(F.count(F.lit(1)).alias("_size"))
     share = F.col("buyers") / F.col("_size")
     everyone = members.agg(F.count(F.lit(1))).scalar()

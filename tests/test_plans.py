@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from custvalue import jobs
+from custvalue.operators.breakdown import segment_product_preferences
 from custvalue.operators.profile import customer_profile
 from custvalue.operators.segments import assign_segments, preset_model
 from custvalue.operators.value import value_customers
@@ -73,6 +74,12 @@ def test_the_copy_audit_keeps_no_file_split_in_memory(spark, data_root):
     assert not [s for s in steps if "Aggregate" in s or "Sort" in s]
 
 
+def test_product_preferences_sort_no_lines(spark, data_root):
+    lines = jobs._lines(spark, os.path.join(data_root, "sf0.001"))
+    members = spark.createDataFrame([(1, 3)], "customer_id bigint, kc_monetary_value int")
+    assert not [s for s in before_the_shuffle(segment_product_preferences(lines, members)) if "Sort" in s]
+
+
 def test_a_merge_reads_only_the_purchase_months_it_touches(spark, data_root, scratch):
     lines = jobs._lines(spark, os.path.join(data_root, "sf0.001"))
     store = ProfileStore(spark, scratch)
