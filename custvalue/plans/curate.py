@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custvalue.functions.columns import is_valid_line, line_revenue_rounded, validity_reason
+from custvalue.operators.lines import with_copies_together
 from custvalue.plans.sinks import write_parquet
 
 
@@ -19,7 +20,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     that landed first."""
     tidied = lines.withColumns({c: tidy(c) for c in ("Description", "Country")})
     keys = [c for c in lines.columns if c != "ingested_at"]
-    return tidied.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at")).select(*lines.columns)
+    first = with_copies_together(tidied, keys).groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at"))
+    return first.select(*lines.columns)
 
 
 def curate_purchase_lines(lines: DataFrame, curated_dir: str, invalid_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from custvalue.operators.segments import assign_segments, preset_model
 from custvalue.operators.value import value_customers
 from custvalue.plans import workspace
 from custvalue.plans.batch_job import value_and_publish
+from custvalue.plans.curate import distinct_lines
 from custvalue.streaming.profile_store import ProfileStore
 from custvalue.streaming.purchases import upsert_daily_batches
 
@@ -80,6 +81,11 @@ def test_product_preferences_sort_no_lines(spark, data_root):
     assert not [s for s in before_the_shuffle(segment_product_preferences(lines, members)) if "Sort" in s]
 
 
+def test_curation_keeps_no_file_split_in_memory(spark, data_root):
+    steps = before_the_shuffle(distinct_lines(jobs._lines(spark, os.path.join(data_root, "sf0.001"))))
+    assert not [s for s in steps if "Aggregate" in s or "Sort" in s]
+
+
 def test_a_merge_reads_only_the_purchase_months_it_touches(spark, data_root, scratch):
     lines = jobs._lines(spark, os.path.join(data_root, "sf0.001"))
     store = ProfileStore(spark, scratch)
